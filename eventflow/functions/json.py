@@ -92,3 +92,34 @@ def single_line_json(text: Column | str) -> Column:
     white space between tokens; replacing them keeps the value exactly (key
     order, number spelling and repeated keys included)."""
     return F.trim(F.regexp_replace(_col(text), r"[\r\n]+", " "))
+
+
+def _unicode_escape(code: Column) -> Column:
+    return F.concat(F.lit("\\u"), F.lpad(F.lower(F.hex(code)), 4, "0"))
+
+
+def _ascii_char(c: Column) -> Column:
+    code = F.ascii(c)
+    astral = code - F.lit(0x10000)
+    return (
+        F.when(code < 128, c)
+        .when(code < 0x10000, _unicode_escape(code))
+        .otherwise(
+            F.concat(
+                _unicode_escape(F.floor(astral / 1024) + F.lit(0xD800)),
+                _unicode_escape(astral % 1024 + F.lit(0xDC00)),
+            )
+        )
+    )
+
+
+def ascii_json(text: Column | str) -> Column:
+    """A valid JSON text with every non-ASCII character written as a \\u
+    escape (UTF-16 surrogate pairs beyond the basic plane).
+
+    In valid JSON such characters occur only inside strings, where the escape
+    stands for the same character, so the value is unchanged.  Text that is
+    already ASCII is passed through without splitting."""
+    t = _col(text)
+    escaped = F.array_join(F.transform(F.split(t, ""), _ascii_char), "")
+    return F.when(t.rlike(r"[^\x00-\x7F]"), escaped).otherwise(t)
