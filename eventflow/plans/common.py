@@ -69,16 +69,6 @@ def commits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, COMMITS)
 
 
-def group_positions(commit_table: DataFrame, group_id: str, topic: str = TOPIC) -> DataFrame:
-    """Per partition, the largest offset committed by ``group_id``: the next
-    offset the group will read.  One row per log partition."""
-    return (
-        commit_table.filter((F.col("group_id") == group_id) & (F.col("topic") == topic))
-        .groupBy("partition")
-        .agg(F.max("committed_offset").alias("start_offset"))
-    )
-
-
 def messages_from(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Messages at or after their partition's start offset; partitions
     without a position start at their first message.

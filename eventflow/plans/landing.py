@@ -24,7 +24,8 @@ from eventflow.functions.json import STRICT_JSON, ascii_json, is_json_value, pay
 from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import decode_landed, decode_messages, json_objects
 from eventflow.plans import common
-from eventflow.schemas import COMMIT_SCHEMA, DRAIN_GROUP, LANDED_SCHEMA, TOPIC
+from eventflow.schemas import DRAIN_GROUP, LANDED_SCHEMA, TOPIC
+from eventflow.sources.commits import commit_offsets, group_positions, own_commits, positions_of
 from eventflow.session import run_folder
 from eventflow.sources.landing import write_json_lines
 from eventflow.sources.topic import Topic, read_topic, write_topic
@@ -37,13 +38,6 @@ RECORDS_PER_FILE = 1_000_000
 # ---------------------------------------------------------------- draining
 
 
-def positions_of(commit_table: DataFrame, group_id: str, topic: str = TOPIC) -> dict[int, int]:
-    """Committed position of ``group_id`` per log partition.  The result has
-    one entry per partition of the topic, so it is small by construction."""
-    rows = common.group_positions(commit_table, group_id, topic).collect()
-    return {r["partition"]: r["start_offset"] for r in rows}
-
-
 def log_ends(spark: SparkSession, topic: Topic, starting: dict[int, int] | None) -> dict[int, int]:
     """One past the last offset of each partition (from ``starting``)."""
     msgs = read_topic(spark, topic, starting=starting)
@@ -78,17 +72,11 @@ def drain_topic(
     bad = messages.filter(~valid).select("partition", "offset", text.alias("value_text"))
     write_json_lines(landed, "record", landing_path, records_per_file)
     append_version(bad, quarantine_root)
-    if commit_root is not None and ends:
-        now = dt.datetime.now(dt.timezone.utc)
-        commits = [(group_id, topic.name, p, int(o), now) for p, o in sorted(ends.items())]
-        append_version(spark.createDataFrame(commits, COMMIT_SCHEMA), commit_root)
+    if commit_root is not None:
+        commit_offsets(spark, commit_root, group_id, topic.name, ends)
     return landed
 
 
-def own_commits(spark: SparkSession, commit_root: str) -> DataFrame:
-    return read_versioned(spark, commit_root, COMMIT_SCHEMA)
-
-
 def land_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the log into a fresh landing folder, resuming after the drain
     group's commits (from the deployment's commit table and this job's own
@@ -333,7 +321,7 @@ def redact_landed_personal_data(spark: SparkSession, tables_dir: str) -> DataFra
 def reconcile_topic_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pin id, records the drain consumed from the log against records
     found in the landing bucket; only ids whose counts differ."""
-    positions = common.group_positions(common.commits(spark, tables_dir), DRAIN_GROUP)
+    positions = group_positions(common.commits(spark, tables_dir), DRAIN_GROUP)
     msgs = common.log_messages(spark, tables_dir).join(F.broadcast(positions), "partition")
     drained = msgs.filter(F.col("offset") < F.col("start_offset"))
     from_topic = decode_messages(drained, keep=()).select("unique_id", F.lit(1).alias("t"), F.lit(0).alias("l"))

@@ -18,6 +18,7 @@ from eventflow.operators.snapshot import latest_per_key
 from eventflow.plans import common
 from eventflow.schemas import CLEAN_FIELDS, NO_TAGS_TEXT, STREAM_GROUP, TOPIC, WIRE_FIELDS
 from eventflow.session import run_folder
+from eventflow.sources.commits import group_positions
 from eventflow.sources.versioned import read_versioned, write_version
 
 # Offsets per block when scanning a log partition in order.
@@ -317,6 +318,6 @@ def resume_clean_rows(spark: SparkSession, tables_dir: str, group_id: str = STRE
     """Clean rows of the messages at or after ``group_id``'s committed
     position in each partition (partitions without a commit start at their
     first message)."""
-    positions = common.group_positions(common.commits(spark, tables_dir), group_id)
+    positions = group_positions(common.commits(spark, tables_dir), group_id)
     messages = common.messages_from(common.log_messages(spark, tables_dir), positions)
     return clean_pins(decode_messages(messages, keep=()))

@@ -12,6 +12,7 @@ import pytest
 from eventflow.operators.decode import json_objects
 from eventflow.plans import common
 from eventflow.plans import landing as ld
+from eventflow.sources.commits import own_commits, positions_of
 from tests import model
 from tests.conftest import read_rows
 
@@ -63,10 +64,10 @@ def test_drain_rerun_lands_nothing(spark, tables, messages, scratch):
     landing = f"{scratch}/landing"
 
     def run():
-        history = common.commits(spark, tables).unionByName(ld.own_commits(spark, commit_root))
+        history = common.commits(spark, tables).unionByName(own_commits(spark, commit_root))
         return ld.drain_topic(
             spark, topic, landing, f"{scratch}/quarantine",
-            starting=ld.positions_of(history, "pins-batch-drain"), commit_root=commit_root,
+            starting=positions_of(history, "pins-batch-drain"), commit_root=commit_root,
         ).collect()
 
     first = run()
