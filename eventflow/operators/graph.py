@@ -43,11 +43,16 @@ def connected_components(
     raise RuntimeError(f"components did not converge in {max_rounds} rounds")
 
 
+# Largest rank vector (one row per node) shipped to every task instead of
+# shuffled; the node count is checked against it before each run.
+BROADCAST_NODES = 2_000_000
+
+
 def pagerank(
     weighted_edges: DataFrame,
     nodes: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-10,
     max_rounds: int = 500,
     check_every: int = 10,
 ) -> DataFrame:
@@ -59,10 +64,14 @@ def pagerank(
     proportional to the fixed point of x = (1 - d) / N + d * P^T x, which
     needs no global sum per round; the ranks are normalised once at the end.
     Iteration stops when the largest relative change over ``check_every``
-    rounds is below ``tolerance``."""
+    rounds is below ``tolerance``.  When the node count is at most
+    ``BROADCAST_NODES`` the rank vector is broadcast, so a round costs one
+    shuffle (the sum per target node); above it, rounds use shuffle joins."""
+    nodes = nodes.select("node").checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node"), F.lit(0.0).alias("rank"))
+    ship = F.broadcast if n <= BROADCAST_NODES else (lambda df: df)
     out_w = weighted_edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     trans = (
         weighted_edges.join(out_w, "src")
@@ -74,17 +83,18 @@ def pagerank(
     previous = ranks
     for round_no in range(1, max_rounds + 1):
         contrib = (
-            trans.join(ranks.withColumnRenamed("node", "src"), "src")
+            trans.join(ship(ranks.withColumnRenamed("node", "src")), "src")
             .groupBy("dst")
             .agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
+            .withColumnRenamed("dst", "node")
         )
-        ranks = ranks.select("node").join(contrib.withColumnRenamed("dst", "node"), "node", "left").select(
+        ranks = nodes.join(ship(contrib), "node", "left").select(
             "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")
         )
         if round_no % check_every == 0 or round_no == max_rounds:
             ranks = ranks.checkpoint()
             delta = (
-                ranks.join(previous.withColumnRenamed("x", "_prev"), "node")
+                ranks.join(ship(previous.withColumnRenamed("x", "_prev")), "node")
                 .agg(F.max(F.abs(F.col("x") - F.col("_prev")) / F.col("x")).alias("d"))
                 .first()["d"]
             )
