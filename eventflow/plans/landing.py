@@ -373,3 +373,10 @@ def read_landed_inferred(spark: SparkSession, path: str) -> DataFrame:
     lower = [f.name.lower() for f in inferred.fields]
     kept = [f for f in inferred.fields if lower.count(f.name.lower()) == 1 or f.name == f.name.lower()]
     return spark.read.schema(T.StructType(kept)).option("recursiveFileLookup", "true").json(path)
+
+
+# Reference SQL (DuckDB) stating what purge_landed_json returns.
+PURGE_LANDED_JSON_SQL = """
+SELECT object_name, created_at FROM pin_landed
+WHERE content_type = 'application/json' AND created_at <= TIMESTAMPTZ '2026-02-15 12:00:00+00'
+"""

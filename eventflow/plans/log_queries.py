@@ -321,3 +321,53 @@ def resume_clean_rows(spark: SparkSession, tables_dir: str, group_id: str = STRE
     positions = group_positions(common.commits(spark, tables_dir), group_id)
     messages = common.messages_from(common.log_messages(spark, tables_dir), positions)
     return clean_pins(decode_messages(messages, keep=()))
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what the
+# log-health jobs return.
+
+HOURLY_MESSAGE_VOLUME_SQL = """
+SELECT "partition", date_trunc('hour', "timestamp") AS hour, count(*) AS messages,
+       sum(coalesce(octet_length(value), 0)) AS value_bytes
+FROM pin_messages WHERE topic = 'Pins'
+GROUP BY "partition", date_trunc('hour', "timestamp")
+"""
+
+OFFSET_GAPS_SQL = """
+SELECT "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM (
+  SELECT "partition", "offset", lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS prev
+  FROM pin_messages WHERE topic = 'Pins'
+)
+WHERE "offset" > prev + 1
+"""
+
+LATE_MESSAGES_SQL = """
+SELECT "partition", "offset", "timestamp", (epoch_us(latest) - epoch_us("timestamp")) / 1000000.0 AS lateness_seconds
+FROM (
+  SELECT "partition", "offset", "timestamp",
+         max("timestamp") OVER (PARTITION BY "partition" ORDER BY "offset"
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM pin_messages WHERE topic = 'Pins'
+)
+WHERE epoch_us(latest) - epoch_us("timestamp") > 3600000000
+"""
+
+CONSUMER_LAG_SQL = """
+WITH pos AS (
+  SELECT group_id, "partition", max(committed_offset) AS committed_offset
+  FROM offset_commits WHERE topic = 'Pins' GROUP BY group_id, "partition"
+), m AS (SELECT "partition", "offset" FROM pin_messages WHERE topic = 'Pins')
+SELECT p.group_id, p."partition", p.committed_offset,
+       (SELECT max(m."offset") + 1 FROM m WHERE m."partition" = p."partition") AS end_offset,
+       (SELECT count(*) FROM m WHERE m."partition" = p."partition" AND m."offset" >= p.committed_offset) AS pending
+FROM pos p
+"""
+
+REPLAYED_PAYLOADS_SQL = """
+SELECT first("partition" ORDER BY "timestamp", "partition", "offset") AS first_partition,
+       first("offset" ORDER BY "timestamp", "partition", "offset") AS first_offset,
+       decode(value) AS value_text, count(*) AS copies
+FROM pin_messages WHERE topic = 'Pins' AND value IS NOT NULL
+GROUP BY value HAVING count(*) >= 2
+"""

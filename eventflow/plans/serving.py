@@ -129,3 +129,11 @@ def resume_stream_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return resume_from_commits(
         spark, common.log_topic(tables_dir), common.commits(spark, tables_dir), f"{run}/serving", f"{run}/commits"
     )
+
+
+# Reference SQL (DuckDB) stating what dedupe_serving_table returns.
+DEDUPE_SERVING_TABLE_SQL = """
+SELECT DISTINCT "index", unique_id, title, description, follower_count, tag_list, is_image_or_video,
+       image_src, save_location, category, downloaded
+FROM pin_serving
+"""
