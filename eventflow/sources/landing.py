@@ -55,3 +55,47 @@ def write_json_lines(
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Records of JSON-lines files written by :func:`write_json_lines`."""
     return spark.read.text(path).withColumnRenamed("value", "record")
+
+
+def read_landed(spark: SparkSession, path: str, schema=None, glob: str | None = None) -> DataFrame:
+    """Scan JSON files of a landing folder (searched recursively).
+
+    With ``schema`` (for example the wire schema) no inference pass runs and
+    an empty folder gives zero rows; without it the schema is inferred from
+    the data.  ``multiLine`` is on, so each file is one JSON document (an
+    object or an array of objects), pretty-printed or not."""
+    reader = spark.read.option("recursiveFileLookup", "true").option("multiLine", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)
+
+
+def read_new_landed_stream(
+    spark: SparkSession,
+    path: str,
+    schema,
+    glob: str = "*.json",
+    clean_source: str = "off",
+    archive_dir: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Landed JSON files as a stream: each file is read once, the query's
+    checkpoint remembering which files were consumed (run it with an
+    ``availableNow`` trigger for a consume-once batch).
+
+    ``clean_source`` is Spark's own post-commit clean-up of consumed files:
+    'off' (default), 'archive' (moved to ``archive_dir``) or 'delete'."""
+    reader = (
+        spark.readStream.schema(schema)
+        .option("multiLine", "true")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .option("cleanSource", clean_source)
+    )
+    if archive_dir:
+        reader = reader.option("sourceArchiveDir", archive_dir)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.json(path)
