@@ -72,14 +72,28 @@ def first_copies(messages: DataFrame) -> DataFrame:
     )
 
 
+def later_copies(messages: DataFrame) -> DataFrame:
+    """(partition, offset) of every message whose payload bytes an earlier
+    message already carried (earliest by timestamp, then partition, then
+    offset).  Only digests and positions are shuffled."""
+    keyed = messages.filter(F.col("value").isNotNull()).select(
+        _payload_digest(F.col("value")).alias("digest"), "timestamp", "partition", "offset"
+    )
+    groups = first_copies(messages).filter(F.col("copies") >= 2)
+    repeated = keyed.join(groups.select("digest", "first_partition", "first_offset"), "digest")
+    is_first = (F.col("partition") == F.col("first_partition")) & (F.col("offset") == F.col("first_offset"))
+    return repeated.filter(~is_first).select("partition", "offset")
+
+
 def dedup_replayed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean the log counting byte-identical replays once: of the messages
-    with equal payload bytes only the earliest is decoded and cleaned."""
+    with equal payload bytes only the earliest is decoded and cleaned.
+
+    The later copies are a small set (replays are rare), removed with an
+    anti join that adaptive execution can turn into a broadcast once it has
+    measured them; the log itself is not shuffled for it then."""
     messages = common.log_messages(spark, tables_dir)
-    keepers = first_copies(messages).select(
-        F.col("first_partition").alias("partition"), F.col("first_offset").alias("offset")
-    )
-    kept = messages.join(keepers, ["partition", "offset"], "left_semi")
+    kept = messages.join(later_copies(messages), ["partition", "offset"], "left_anti")
     return clean_pins(decode_messages(kept, keep=()))
 
 

@@ -90,14 +90,30 @@ def pin_tags(snap: DataFrame) -> DataFrame:
     return snap.select("unique_id", "category", F.explode(normalized_tags("tag_list")).alias("tag"))
 
 
+# Sub-groups a category's tags are split into before ranking, so a category
+# with a huge vocabulary is ranked by many tasks.
+TOP_K_SALT = 64
+
+
+def top_k_per_group(counts: DataFrame, group: str, item: str, score: str, k: int) -> DataFrame:
+    """The ``k`` best items per group by ``score`` desc, then ``item`` asc,
+    with ``rank``.  Each group is first cut into ``TOP_K_SALT`` sub-groups
+    by a hash of the item; only each sub-group's own top ``k`` survive to
+    the final per-group ranking, so no group is ranked whole in one task."""
+    order = [F.col(score).desc(), F.col(item).asc()]
+    salted = counts.withColumn("_salt", F.pmod(F.xxhash64(item), F.lit(TOP_K_SALT)))
+    local = salted.withColumn("_r", F.row_number().over(Window.partitionBy(group, "_salt").orderBy(*order)))
+    survivors = local.filter(F.col("_r") <= k).drop("_salt", "_r")
+    ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy(group).orderBy(*order)))
+    return ranked.filter(F.col("rank") <= k)
+
+
 def top_tags_per_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` tags carried by most pins in each category (ties by tag)."""
     counts = pin_tags(latest_snapshot(spark, tables_dir)).groupBy("category", "tag").agg(
         F.count(F.lit(1)).alias("pins")
     )
-    w = Window.partitionBy("category").orderBy(F.col("pins").desc(), F.col("tag").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    return ranked.select("category", "rank", "tag", "pins")
+    return top_k_per_group(counts, "category", "tag", "pins", k).select("category", "rank", "tag", "pins")
 
 
 def tag_pairs(snap: DataFrame) -> DataFrame:
