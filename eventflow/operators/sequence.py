@@ -120,3 +120,43 @@ def gap_sessions(df: DataFrame, keys: list[str], ts: str, gap_seconds: int) -> D
         F.max("_hi").alias("last_ts"),
         F.sum("_n").alias("records"),
     ).drop("_sid")
+
+
+# Largest number of hot keys whose bucket widths are broadcast; above it the
+# widths are joined by a shuffle instead.
+BROADCAST_HOT_KEYS = 1_000_000
+
+
+def adaptive_time_bucket(
+    df: DataFrame,
+    key: str,
+    ts: str,
+    out: str,
+    default_seconds: int,
+    target_rows: int = 1_000_000,
+) -> DataFrame:
+    """Add ``out``: a time bucket index per row whose width adapts to the key.
+
+    Keys with at most ``target_rows`` rows use ``default_seconds``-wide
+    buckets.  A hotter key gets buckets narrow enough to hold about
+    ``target_rows`` rows each (its time span divided by its rows over the
+    target), so an ordered scan per (key, bucket) stays bounded however many
+    rows one key holds.  There are at most total_rows / target_rows hot
+    keys; their widths are broadcast when that count is under
+    ``BROADCAST_HOT_KEYS`` and shuffled otherwise."""
+    us = F.unix_micros(F.col(ts))
+    stats = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(us).alias("_lo"), F.max(us).alias("_hi")
+    )
+    hot = stats.filter(F.col("_n") > target_rows).select(
+        key,
+        F.greatest(
+            F.lit(1),
+            F.floor((F.col("_hi") - F.col("_lo") + 1) / F.ceil(F.col("_n") / F.lit(target_rows))),
+        ).alias("_width"),
+    )
+    hot = hot.checkpoint()
+    ship = F.broadcast if hot.count() <= BROADCAST_HOT_KEYS else (lambda d: d)
+    joined = df.join(ship(hot), key, "left")
+    width = F.coalesce(F.col("_width"), F.lit(default_seconds * 1_000_000))
+    return joined.withColumn(out, F.floor(us / width)).drop("_width")

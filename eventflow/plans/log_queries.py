@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.cleaning import follower_count_value, is_informative, repair_split_text
 from eventflow.functions.json import json_shape, payload_text
-from eventflow.functions.time import epoch_bucket, utc_day, utc_hour
+from eventflow.functions.time import utc_day, utc_hour
 from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import decode_messages
-from eventflow.operators.sequence import gap_sessions, running_max_before, sequence_neighbors
+from eventflow.operators.sequence import adaptive_time_bucket, gap_sessions, running_max_before, sequence_neighbors
 from eventflow.operators.snapshot import latest_per_key
 from eventflow.plans import common
 from eventflow.schemas import CLEAN_FIELDS, NO_TAGS_TEXT, STREAM_GROUP, TOPIC, WIRE_FIELDS
@@ -23,8 +23,10 @@ from eventflow.sources.versioned import read_versioned, write_version
 
 # Offsets per block when scanning a log partition in order.
 OFFSET_BLOCK = 1 << 20
-# Width of the time buckets that split a pin's history for ordered scans.
+# Width of the time buckets that split a pin's history for ordered scans, and
+# the rows a bucket of a very active pin is sized for.
 HISTORY_BUCKET_SECONDS = 3600
+HISTORY_BUCKET_ROWS = 1_000_000
 
 
 def decode_topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,18 +263,20 @@ def pin_activity_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int
     )
 
 
-def history_versions(rows: DataFrame, bucket_seconds: int = HISTORY_BUCKET_SECONDS) -> DataFrame:
+def history_versions(
+    rows: DataFrame, bucket_seconds: int = HISTORY_BUCKET_SECONDS, target_rows: int = HISTORY_BUCKET_ROWS
+) -> DataFrame:
     """Distinct consecutive versions of each pin with validity intervals.
 
     ``rows`` are clean rows with ``timestamp, partition, offset, pos``.  A
     version starts where a row differs from the previous row of the same pin
-    (NULLs equal).  Ordered scans run per (pin, time bucket), so a pin with
-    a huge history is spread over many tasks."""
+    (NULLs equal).  Ordered scans run per (pin, time bucket); a pin with
+    more than ``target_rows`` rows gets narrower buckets, so a pin with a
+    huge history is spread over many tasks."""
     order = ["timestamp", "partition", "offset", "pos"]
     content = F.struct(*[F.col(c) for c in CLEAN_FIELDS])
-    base = rows.filter(F.col("unique_id").isNotNull()).select(
-        *order, "unique_id", content.alias("content"), epoch_bucket("timestamp", bucket_seconds).alias("_b")
-    )
+    rows = rows.filter(F.col("unique_id").isNotNull()).select(*order, "unique_id", content.alias("content"))
+    base = adaptive_time_bucket(rows, "unique_id", "timestamp", "_b", bucket_seconds, target_rows)
     seq = sequence_neighbors(base, ["unique_id"], "_b", order, "content", with_prev=True, with_ordinal=True)
     starts = seq.filter(
         F.col("prev_content").isNull() | ~F.col("content").eqNullSafe(F.col("prev_content"))

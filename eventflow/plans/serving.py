@@ -10,7 +10,6 @@ never overwrite the files they read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.functions.time import utc_day

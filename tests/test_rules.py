@@ -146,3 +146,28 @@ def test_history_versions_treat_nulls_as_equal(spark):
     rows = [row(0, None), row(90, None), row(200, 5), row(300, None)]
     got = sorted((r["valid_from"], r["records"]) for r in history_versions(spark.createDataFrame(rows, schema), 3600).collect())
     assert [n for _, n in got] == [2, 1, 1]
+
+
+def test_history_versions_with_hot_pin_buckets(spark):
+    import datetime as dt
+
+    from eventflow.operators.sequence import adaptive_time_bucket
+    from eventflow.plans.log_queries import history_versions
+    from eventflow.schemas import CLEAN_SCHEMA
+
+    base = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+    schema = T.StructType([T.StructField("timestamp", T.TimestampType()), T.StructField("partition", T.IntegerType()),
+                           T.StructField("offset", T.LongType()), T.StructField("pos", T.IntegerType()),
+                           *CLEAN_SCHEMA.fields])
+    rows = []
+    for i in range(60):
+        fc = i // 3  # every three rows the follower count changes
+        rows.append((base + dt.timedelta(seconds=37 * i), 0, i, 0, 1, "hot", "t", "d", fc, None, None, None, None, None, True))
+    rows.append((base, 1, 0, 0, 2, "cold", "t", "d", 1, None, None, None, None, None, False))
+    df = spark.createDataFrame(rows, schema)
+    # With a tiny row target the hot pin is split into many narrow buckets.
+    buckets = adaptive_time_bucket(df, "unique_id", "timestamp", "b", 3600, target_rows=5)
+    assert buckets.filter("unique_id = 'hot'").select("b").distinct().count() > 5
+    got = sorted((r["unique_id"], r["follower_count"], r["records"]) for r in history_versions(df, 3600, target_rows=5).collect())
+    want = sorted([("hot", k, 3) for k in range(20)] + [("cold", 1, 1)])
+    assert got == want
