@@ -41,10 +41,31 @@ RECORDS_PER_FILE = 1_000_000
 def log_ends(spark: SparkSession, topic: Topic, starting: dict[int, int] | None) -> dict[int, int]:
     """One past the last offset of each partition (from ``starting``)."""
     msgs = read_topic(spark, topic, starting=starting)
-    rows = msgs.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()
+    return _ends_of(msgs)
+
+
+def _ends_of(messages: DataFrame) -> dict[int, int]:
+    rows = messages.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()
     return {r["partition"]: r["end"] for r in rows}
 
 
+def bounded_read(
+    spark: SparkSession, topic: Topic, starting: dict[int, int] | None
+) -> tuple[DataFrame, dict[int, int]]:
+    """The messages from ``starting`` to the current log end, and that end
+    per partition, consistent with each other.
+
+    For a file log the end comes from a scan of the offset column alone and
+    the read is bounded by it.  A broker resolves 'latest' anew on every
+    read, so its messages are read once into a reliable checkpoint and the
+    end is taken from that copy."""
+    if topic.format == "kafka":
+        messages = read_topic(spark, topic, starting=starting).checkpoint()
+        return messages, _ends_of(messages)
+    ends = log_ends(spark, topic, starting)
+    return read_topic(spark, topic, starting=starting, ending=ends), ends
+
+
 def drain_topic(
     spark: SparkSession,
     topic: Topic,
@@ -64,8 +85,7 @@ def drain_topic(
     end offsets are then committed for ``group_id``, so the next run starts
     after them.  Returns the landed records with their partition and offset
     (fixed to this run's offset range)."""
-    ends = log_ends(spark, topic, starting)
-    messages = read_topic(spark, topic, starting=starting, ending=ends)
+    messages, ends = bounded_read(spark, topic, starting)
     text = payload_text("value")
     valid = is_json_value(text)
     landed = messages.filter(valid).select("partition", "offset", single_line_json(text).alias("record"))

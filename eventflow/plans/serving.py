@@ -17,11 +17,11 @@ from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import decode_messages
 from eventflow.plans import common
 from eventflow.plans.log_queries import latest_snapshot
-from eventflow.plans.landing import log_ends
+from eventflow.plans.landing import bounded_read
 from eventflow.schemas import CLEAN_FIELDS, CLEAN_SCHEMA, STREAM_GROUP
 from eventflow.session import run_folder
 from eventflow.sources.commits import commit_offsets, own_commits, positions_of
-from eventflow.sources.topic import Topic, read_topic
+from eventflow.sources.topic import Topic
 from eventflow.sources.versioned import append_version, read_versioned, write_version
 
 
@@ -113,9 +113,8 @@ def resume_from_commits(
     nothing, however late their timestamps.  A second restart with no new
     messages appends nothing.  Returns the appended rows."""
     history = commit_history.unionByName(own_commits(spark, commit_root))
-    starting = positions_of(history, group_id, topic.name)
-    ends = log_ends(spark, topic, starting)
-    rows = clean_pins(decode_messages(read_topic(spark, topic, starting=starting, ending=ends), keep=()))
+    messages, ends = bounded_read(spark, topic, positions_of(history, group_id, topic.name))
+    rows = clean_pins(decode_messages(messages, keep=()))
     append_version(rows, table_root)
     commit_offsets(spark, commit_root, group_id, topic.name, ends)
     return rows

@@ -60,14 +60,19 @@ def read_topic(
     topic: Topic,
     starting: dict[int, int] | None = None,
     ending: dict[int, int] | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The messages of a topic as a bounded DataFrame.
 
     ``starting`` maps partitions to the first offset to read (partitions not
-    named start at the earliest message); ``ending`` maps partitions to the
-    first offset not read (default: the log end when the job starts)."""
+    named start at the earliest message; with Kafka, name every partition and
+    use -2 for earliest); ``ending`` maps partitions to the first offset not
+    read (default: the log end when the job starts).  ``min_partitions``
+    splits large log partitions over more Spark tasks."""
     if topic.format == "kafka":
         reader = spark.read.format("kafka").options(**topic.options).option("subscribe", topic.name)
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         reader = reader.option(
             "startingOffsets", _kafka_offsets(topic.name, starting) if starting else "earliest"
         )
@@ -92,10 +97,12 @@ def read_topic_stream(
     spark: SparkSession,
     topic: Topic,
     max_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """The messages of a topic as an unbounded stream from the earliest
     offset; progress is kept by the query's checkpoint, so a restarted query
-    resumes after its last committed batch."""
+    resumes after its last committed batch.  ``max_per_trigger`` bounds a
+    micro-batch; ``min_partitions`` splits log partitions over more tasks."""
     if topic.format == "kafka":
         reader = (
             spark.readStream.format("kafka")
@@ -103,6 +110,8 @@ def read_topic_stream(
             .option("subscribe", topic.name)
             .option("startingOffsets", "earliest")
         )
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         if max_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
         return reader.load()
