@@ -65,17 +65,21 @@ def pagerank(
     needs no global sum per round; the ranks are normalised once at the end.
     Iteration stops when the largest relative change over ``check_every``
     rounds is below ``tolerance``.  When the node count is at most
-    ``BROADCAST_NODES`` the rank vector is broadcast, so a round costs one
-    shuffle (the sum per target node); above it, rounds use shuffle joins."""
+    ``BROADCAST_NODES`` the rank vector is broadcast and, with the
+    transitions partitioned by target, a round needs no shuffle; above it,
+    rounds use shuffle joins."""
     nodes = nodes.select("node").checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node"), F.lit(0.0).alias("rank"))
     ship = F.broadcast if n <= BROADCAST_NODES else (lambda df: df)
     out_w = weighted_edges.groupBy("src").agg(F.sum("weight").alias("_out"))
+    # Partitioned by target once: with the rank vector broadcast, each round's
+    # sum per target then runs without any shuffle.
     trans = (
         weighted_edges.join(out_w, "src")
         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
+        .repartition("dst")
         .checkpoint()
     )
     base = (1.0 - damping) / n

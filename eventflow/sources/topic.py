@@ -44,15 +44,13 @@ def _kafka_offsets(topic: str, offsets: dict[int, int]) -> str:
     return json.dumps({topic: {str(p): int(o) for p, o in offsets.items()}})
 
 
-def _start_filter(starts: DataFrame | dict[int, int] | None) -> Column | None:
-    if starts is None or isinstance(starts, DataFrame):
-        return None
-    cond = None
+def _start_filter(starts: dict[int, int]) -> Column:
+    """Messages at or after their partition's start; partitions without a
+    start are read from their first message."""
+    cond = ~F.col("partition").isin(list(starts))
     for p, o in starts.items():
-        c = (F.col("partition") == p) & (F.col("offset") >= o)
-        cond = c if cond is None else cond | c
-    other = ~F.col("partition").isin(list(starts)) if starts else F.lit(True)
-    return other if cond is None else cond | other
+        cond = cond | ((F.col("partition") == p) & (F.col("offset") >= o))
+    return cond
 
 
 def read_topic(
@@ -84,9 +82,8 @@ def read_topic(
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
     df = reader.parquet(topic.path).filter(F.col("topic") == topic.name)
-    cond = _start_filter(starting)
-    if cond is not None:
-        df = df.filter(cond)
+    if starting:
+        df = df.filter(_start_filter(starting))
     if ending:
         for p, o in ending.items():
             df = df.filter((F.col("partition") != p) | (F.col("offset") < o))
