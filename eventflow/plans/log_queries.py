@@ -389,3 +389,11 @@ SELECT first("partition" ORDER BY "timestamp", "partition", "offset") AS first_p
 FROM pin_messages WHERE topic = 'Pins' AND value IS NOT NULL
 GROUP BY value HAVING count(*) >= 2
 """
+
+
+def write_latest_snapshot(spark: SparkSession, tables_dir: str, table_root: str) -> DataFrame:
+    """Materialise the latest clean record of each pin as a new version of
+    the snapshot table at ``table_root``, so the per-pin reports of a day
+    read it instead of decoding the log again; returns the table."""
+    write_version(latest_snapshot(spark, tables_dir), table_root)
+    return read_versioned(spark, table_root)

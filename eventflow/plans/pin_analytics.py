@@ -1,6 +1,10 @@
 """Daily analysis of clean pins: category trends, per-pin summaries, tag
 statistics and sketches.  Per-pin questions read the latest record of each
-pin; volume questions read every clean row."""
+pin; volume questions read every clean row.
+
+Each per-pin report is a function of a snapshot frame (one row per pin), so
+a deployment can materialise the snapshot once and run every report from
+it; the ``(spark, tables_dir)`` functions build the snapshot from the log."""
 
 from __future__ import annotations
 
@@ -37,15 +41,18 @@ def category_share_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.select("day", "category", (F.col("rows") / total).cast("double").alias("share"))
 
 
+def media_mix(snap: DataFrame) -> DataFrame:
+    """Pins per category and media type of a snapshot (one row per pin)."""
+    return snap.groupBy("category", "is_image_or_video").agg(F.count(F.lit(1)).alias("pins"))
+
+
 def category_media_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pins per category and media type, from each pin's latest record."""
-    snap = latest_snapshot(spark, tables_dir)
-    return snap.groupBy("category", "is_image_or_video").agg(F.count(F.lit(1)).alias("pins"))
+    return media_mix(latest_snapshot(spark, tables_dir))
 
 
-def download_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Share of pins marked downloaded per category, from latest records."""
-    snap = latest_snapshot(spark, tables_dir)
+def download_rate(snap: DataFrame) -> DataFrame:
+    """Pins, downloaded pins and their share per category of a snapshot."""
     agg = snap.groupBy("category").agg(
         F.count(F.lit(1)).alias("pins"),
         F.count(F.when(F.col("downloaded"), 1)).alias("downloaded_pins"),
@@ -53,10 +60,14 @@ def download_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame
     return agg.withColumn("share", (F.col("downloaded_pins") / F.col("pins")).cast("double"))
 
 
-def follower_count_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per category: pins, pins with a follower count, and the minimum,
-    maximum and exact mean of those counts."""
-    snap = latest_snapshot(spark, tables_dir)
+def download_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of pins marked downloaded per category, from latest records."""
+    return download_rate(latest_snapshot(spark, tables_dir))
+
+
+def follower_stats(snap: DataFrame) -> DataFrame:
+    """Per category of a snapshot: pins, pins with a follower count, and the
+    minimum, maximum and exact mean of those counts."""
     return snap.groupBy("category").agg(
         F.count(F.lit(1)).alias("pins"),
         F.count("follower_count").alias("counted"),
@@ -66,25 +77,39 @@ def follower_count_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def follower_bucket_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pins by the number of decimal digits of their follower count (absolute
-    value; NULL counts form the NULL bucket)."""
-    snap = latest_snapshot(spark, tables_dir)
+def follower_count_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category: pins, pins with a follower count, and the minimum,
+    maximum and exact mean of those counts, from latest records."""
+    return follower_stats(latest_snapshot(spark, tables_dir))
+
+
+def follower_digits(snap: DataFrame) -> DataFrame:
+    """Pins of a snapshot by the number of decimal digits of their follower
+    count (absolute value; NULL counts form the NULL bucket)."""
     digits = F.length(F.abs(F.col("follower_count").cast("bigint")).cast("string")).cast("int")
     return snap.groupBy(digits.alias("digits")).agg(F.count(F.lit(1)).alias("pins"))
 
 
-def top_pins_by_followers(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` pins with the most followers (ties by pin id), ranked.
+def follower_bucket_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histogram of pins by follower-count digits, from latest records."""
+    return follower_digits(latest_snapshot(spark, tables_dir))
+
 
-    ``orderBy().limit()`` plans as a per-partition top-k merged once, so no
-    task sorts the whole snapshot."""
-    snap = latest_snapshot(spark, tables_dir).filter(F.col("follower_count").isNotNull())
-    top = snap.orderBy(F.col("follower_count").desc(), F.col("unique_id").asc()).limit(k)
+def top_followed(snap: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` pins of a snapshot with the most followers (ties by pin
+    id), ranked.  ``orderBy().limit()`` plans as a per-partition top-k
+    merged once, so no task sorts the whole snapshot."""
+    counted = snap.filter(F.col("follower_count").isNotNull())
+    top = counted.orderBy(F.col("follower_count").desc(), F.col("unique_id").asc()).limit(k)
     rank = F.row_number().over(Window.orderBy(F.col("follower_count").desc(), F.col("unique_id").asc()))
     return top.select(rank.alias("rank"), "unique_id", "follower_count", "category", "title")
 
 
+def top_pins_by_followers(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """The ``k`` pins with the most followers, from latest records."""
+    return top_followed(latest_snapshot(spark, tables_dir), k)
+
+
 def pin_tags(snap: DataFrame) -> DataFrame:
     """One row per (pin, tag) of the snapshot, tags normalised."""
     return snap.select("unique_id", "category", F.explode(normalized_tags("tag_list")).alias("tag"))
@@ -108,14 +133,18 @@ def top_k_per_group(counts: DataFrame, group: str, item: str, score: str, k: int
     return ranked.filter(F.col("rank") <= k)
 
 
-def top_tags_per_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` tags carried by most pins in each category (ties by tag)."""
-    counts = pin_tags(latest_snapshot(spark, tables_dir)).groupBy("category", "tag").agg(
-        F.count(F.lit(1)).alias("pins")
-    )
+def top_tags(snap: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` tags carried by most pins of a snapshot in each category
+    (ties by tag)."""
+    counts = pin_tags(snap).groupBy("category", "tag").agg(F.count(F.lit(1)).alias("pins"))
     return top_k_per_group(counts, "category", "tag", "pins", k).select("category", "rank", "tag", "pins")
 
 
+def top_tags_per_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ten most used tags per category, from latest records."""
+    return top_tags(latest_snapshot(spark, tables_dir), k)
+
+
 def tag_pairs(snap: DataFrame) -> DataFrame:
     """One row per unordered pair of distinct tags on a pin (smaller tag
     first); a pin with t tags gives t(t-1)/2 rows."""
@@ -132,14 +161,18 @@ def tag_pairs(snap: DataFrame) -> DataFrame:
     return snap.select("unique_id", F.explode(pairs).alias("p")).select("unique_id", "p.tag_a", "p.tag_b")
 
 
-def tag_pair_counts(spark: SparkSession, tables_dir: str, min_pins: int = 5) -> DataFrame:
-    """Pins carrying each pair of tags together, pairs with at least
-    ``min_pins`` pins."""
-    pairs = tag_pairs(latest_snapshot(spark, tables_dir))
-    counts = pairs.groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("pins"))
+def frequent_tag_pairs(snap: DataFrame, min_pins: int = 5) -> DataFrame:
+    """Pins of a snapshot carrying each pair of tags together, pairs with at
+    least ``min_pins`` pins."""
+    counts = tag_pairs(snap).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("pins"))
     return counts.filter(F.col("pins") >= min_pins)
 
 
+def tag_pair_counts(spark: SparkSession, tables_dir: str, min_pins: int = 5) -> DataFrame:
+    """Frequent tag pairs for related-tag suggestions, from latest records."""
+    return frequent_tag_pairs(latest_snapshot(spark, tables_dir), min_pins)
+
+
 def approx_distinct_pins_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct pins per UTC day from a HyperLogLog++ sketch."""
     rows = common.clean_log(spark, tables_dir, keep=("timestamp",)).filter(F.col("unique_id").isNotNull())
@@ -148,21 +181,26 @@ def approx_distinct_pins_daily(spark: SparkSession, tables_dir: str) -> DataFram
     )
 
 
-def approx_distinct_tags_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of different tags used in each category."""
-    snap = latest_snapshot(spark, tables_dir)
+def approx_distinct_tags(snap: DataFrame) -> DataFrame:
+    """Estimated number of different tags per category of a snapshot."""
     tags = snap.select("category", F.explode_outer(normalized_tags("tag_list")).alias("tag"))
     return tags.groupBy("category").agg(
         F.approx_count_distinct("tag", DISTINCT_RSD).cast("bigint").alias("distinct_tags")
     )
 
 
-def approx_follower_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Median, 90th and 99th percentile follower count per category, from a
-    mergeable quantile sketch (values returned are observed counts)."""
-    snap = latest_snapshot(spark, tables_dir).filter(F.col("follower_count").isNotNull())
+def approx_distinct_tags_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated number of different tags used in each category."""
+    return approx_distinct_tags(latest_snapshot(spark, tables_dir))
+
+
+def follower_quantiles(snap: DataFrame) -> DataFrame:
+    """Median, 90th and 99th percentile follower count per category of a
+    snapshot, from a mergeable quantile sketch (values returned are observed
+    counts)."""
+    counted = snap.filter(F.col("follower_count").isNotNull())
     q = F.percentile_approx("follower_count", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    agg = snap.groupBy("category").agg(q.alias("q"))
+    agg = counted.groupBy("category").agg(q.alias("q"))
     return agg.select(
         "category",
         F.col("q")[0].cast("int").alias("p50"),
@@ -171,6 +209,11 @@ def approx_follower_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     )
 
 
+def approx_follower_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follower-count percentiles per category, from latest records."""
+    return follower_quantiles(latest_snapshot(spark, tables_dir))
+
+
 def heavy_hitter_pins(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Pins holding at least ``share`` of all clean rows, with their counts.
 
@@ -185,11 +228,15 @@ def heavy_hitter_pins(spark: SparkSession, tables_dir: str, share: float = 0.01)
     ).select("unique_id", F.col("approx_rows").cast("bigint").alias("approx_rows"))
 
 
-def stratified_sample_pins(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Each pin of the snapshot kept independently with probability
+def sample_pins(snap: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Each pin of a snapshot kept independently with probability
     ``fraction``.  The draw is a seeded hash of the pin id, so it does not
     depend on partitioning and a recomputed task draws the same pins."""
-    snap = latest_snapshot(spark, tables_dir)
     scale = 1_000_000
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col("unique_id")), F.lit(scale))
     return snap.filter(draw < F.lit(int(fraction * scale)))
+
+
+def stratified_sample_pins(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """A one-percent random sample of pins within each category, for review."""
+    return sample_pins(latest_snapshot(spark, tables_dir), fraction, seed)
