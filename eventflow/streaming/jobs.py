@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventflow.functions.json import is_json_value, payload_text, single_line_json
 from eventflow.operators.clean import clean_pins
-from eventflow.operators.decode import decode_messages
+from eventflow.operators.decode import decode_messages, explode_records
 from eventflow.operators.encode import encode_records
 from eventflow.operators.validate import accepted_posts, rejected_posts, validate_posts
 from eventflow.schemas import POST_SCHEMA
@@ -219,3 +220,56 @@ def ingest_stream(
 
     return deliver(posts, write, checkpoint, trigger)
 
+
+
+def landing_writer(landing: str, quarantine: str) -> BatchWriter:
+    """A micro-batch writer that lands messages as single-line JSON records
+    under ``landing/batch_id=n`` and quarantines the others (with their text)
+    under ``quarantine/batch_id=n``; a replayed batch replaces its output."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        text = payload_text("value")
+        valid = is_json_value(text)
+        batch.filter(valid).select(single_line_json(text).alias("value")).write.mode("overwrite").text(
+            f"{landing}/batch_id={batch_id}"
+        )
+        batch.filter(~valid).select("partition", "offset", text.alias("value_text")).write.mode(
+            "overwrite"
+        ).parquet(f"{quarantine}/batch_id={batch_id}")
+
+    return write
+
+
+def scheduled_daily_batch(
+    spark: SparkSession,
+    topic: Topic,
+    landing: str,
+    sink: str,
+    checkpoint_root: str,
+    schedule: str | None = "1 day",
+) -> tuple[StreamingQuery, StreamingQuery]:
+    """The daily batch job as two scheduled streaming queries.
+
+    The first lands new log messages in the landing folder (offsets kept in
+    its checkpoint); the second reads landing files no earlier run consumed,
+    cleans their records and appends them to the sink.  ``schedule`` is the
+    processing-time interval ('1 day' by default); None runs each query once
+    over what is available and stops.  Start the second after the first
+    finishes its run so a run cleans what it landed."""
+    trigger = {"processingTime": schedule} if schedule else {"availableNow": True}
+    messages = read_topic_stream(spark, topic)
+    land = deliver(
+        messages, landing_writer(f"{landing}/records", f"{landing}/quarantine"), f"{checkpoint_root}/land", trigger
+    )
+    if not schedule:
+        run_to_end(land)
+    records = (
+        spark.readStream.format("text").option("recursiveFileLookup", "true").load(f"{landing}/records")
+    )
+    rows = clean_pins(explode_landed_records(records))
+    clean = deliver(rows, batch_folder_writer(sink), f"{checkpoint_root}/clean", trigger)
+    return land, clean
+
+
+def explode_landed_records(lines: DataFrame) -> DataFrame:
+    """Decode landed JSON-lines records (one JSON document per line)."""
+    return explode_records(lines, "value")
