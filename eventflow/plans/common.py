@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import decode_messages
 from eventflow.schemas import CLEAN_FIELDS, TOPIC
-from eventflow.sources.tables import read_table
+from eventflow.sources.tables import read_table, spread
 from eventflow.sources.topic import Topic, read_topic
 
 MESSAGES = "pin_messages"
@@ -29,7 +29,7 @@ def log_topic(tables_dir: str) -> Topic:
 
 def log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All messages of the log (bounded read from the earliest offset)."""
-    return read_topic(spark, log_topic(tables_dir))
+    return spread(read_topic(spark, log_topic(tables_dir)))
 
 
 def decoded_log(
@@ -54,11 +54,11 @@ def clean_only(df: DataFrame) -> DataFrame:
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, POSTS)
+    return spread(read_table(spark, tables_dir, POSTS))
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, LANDED)
+    return spread(read_table(spark, tables_dir, LANDED))
 
 
 def serving(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,3 +13,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the table ``name`` from ``tables_dir``; filters and projections
     applied afterwards reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over at least the cluster's default parallelism.
+
+    Large inputs already scan as many more splits than there are cores, and
+    are returned as they are.  A small input stored as one file or one row
+    group scans as a single task; it is redistributed round-robin so that the
+    decoding after it uses every core.  Filters and column pruning still
+    reach the scan below the redistribution."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
