@@ -23,5 +23,10 @@ def spread(df: DataFrame) -> DataFrame:
     group scans as a single task; it is redistributed round-robin so that the
     decoding after it uses every core.  Filters and column pruning still
     reach the scan below the redistribution."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDD plan keep the scan as is.
+        return df
+    return df.repartition(target) if splits < target else df
