@@ -18,14 +18,17 @@ def explode_records(
     an optional column with the record's position inside its payload.  Rows
     whose payload gives no record disappear (a generator, not a join, so the
     plan stays a single narrow stage).
+
+    The outer generator is deliberate: for an inner one the optimizer infers
+    a "non-empty array" filter and pushes it below the projection, which
+    would decode every payload twice.  Payloads without records give one row
+    with a NULL position, and those rows are dropped instead; a null element
+    of an array keeps its position and becomes an all-NULL record.
     """
+    pos = pos_col or "_pos"
     recs = df.select(*keep, decode_records(F.col(text_col), WIRE_SCHEMA).alias("_recs"))
-    if pos_col:
-        exploded = recs.select(*keep, F.posexplode("_recs").alias(pos_col, "_rec"))
-        lead = [*keep, pos_col]
-    else:
-        exploded = recs.select(*keep, F.explode("_recs").alias("_rec"))
-        lead = list(keep)
+    exploded = recs.select(*keep, F.posexplode_outer("_recs").alias(pos, "_rec")).filter(F.col(pos).isNotNull())
+    lead = [*keep, pos_col] if pos_col else list(keep)
     return exploded.select(*lead, *[F.col("_rec")[f].alias(f) for f in WIRE_FIELDS])
 
 

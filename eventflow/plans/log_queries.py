@@ -13,6 +13,7 @@ from eventflow.functions.json import json_shape, payload_text
 from eventflow.functions.time import utc_day, utc_hour
 from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import decode_messages
+from eventflow.operators.generate import explode_computed
 from eventflow.operators.sequence import adaptive_time_bucket, gap_sessions, running_max_before, sequence_neighbors
 from eventflow.operators.snapshot import latest_per_key
 from eventflow.plans import common
@@ -215,9 +216,9 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(shape == "object", F.array(text))
         .when(shape == "array", F.from_json(text, "array<string>"))
     )
-    objs = m.select("partition", "offset", F.explode(elements).alias("obj"))
-    keys = objs.select(
-        "partition", "offset", F.explode(F.array_distinct(F.json_object_keys("obj"))).alias("key_name")
+    objs = explode_computed(m, elements, "obj", keep=["partition", "offset"])
+    keys = explode_computed(
+        objs, F.array_distinct(F.json_object_keys("obj")), "key_name", keep=["partition", "offset"]
     )
     unknown = keys.filter(~F.col("key_name").isin(list(WIRE_FIELDS)))
     return unknown.groupBy("key_name").agg(

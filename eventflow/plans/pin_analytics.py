@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.tags import normalized_tags
 from eventflow.functions.time import utc_day
+from eventflow.operators.generate import explode_computed
 from eventflow.plans import common
 from eventflow.plans.log_queries import latest_snapshot
 
@@ -112,7 +113,7 @@ def top_pins_by_followers(spark: SparkSession, tables_dir: str, k: int = 100) ->
 
 def pin_tags(snap: DataFrame) -> DataFrame:
     """One row per (pin, tag) of the snapshot, tags normalised."""
-    return snap.select("unique_id", "category", F.explode(normalized_tags("tag_list")).alias("tag"))
+    return explode_computed(snap, normalized_tags("tag_list"), "tag", keep=["unique_id", "category"])
 
 
 # Sub-groups a category's tags are split into before ranking, so a category
@@ -158,7 +159,7 @@ def tag_pairs(snap: DataFrame) -> DataFrame:
             ),
         )
     )
-    return snap.select("unique_id", F.explode(pairs).alias("p")).select("unique_id", "p.tag_a", "p.tag_b")
+    return explode_computed(snap, pairs, "p", keep=["unique_id"]).select("unique_id", "p.tag_a", "p.tag_b")
 
 
 def frequent_tag_pairs(snap: DataFrame, min_pins: int = 5) -> DataFrame:
