@@ -16,3 +16,14 @@ def explode_computed(df: DataFrame, array: Column, alias: str, keep: list[str] |
     outer generator gets no inferred filter; its placeholder rows for empty
     arrays are dropped afterwards."""
     return df.select(*keep, F.explode_outer(array).alias(alias)).filter(F.col(alias).isNotNull())
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """The same rows and columns, behind a one-row-per-row generator.
+
+    Filters written after an expensive projection (parsing, validation) are
+    normally pushed below it with the expressions copied in, so each row
+    would be parsed once for the filter and again for the projection.  A
+    filter on a generator's output cannot move below the generator, so the
+    projection under it is evaluated once per row."""
+    return df.select(F.inline_outer(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

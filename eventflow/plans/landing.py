@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from eventflow.functions.json import STRICT_JSON, ascii_json, is_json_value, payload_text, single_line_json
 from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import decode_landed, decode_messages, json_objects
+from eventflow.operators.generate import computed_once
 from eventflow.plans import common
 from eventflow.schemas import DRAIN_GROUP, LANDED_SCHEMA, TOPIC
 from eventflow.sources.commits import commit_offsets, group_positions, own_commits, positions_of
@@ -313,7 +314,7 @@ def redacted_records(objects: DataFrame, key: str = "poster_name") -> DataFrame:
         F.when((first == "{") & F.coalesce(obj_hit, F.lit(False)), _without_key(as_map, key))
         .when((first == "[") & F.coalesce(arr_hit, F.lit(False)), arr_json)
     )
-    out = docs.select(F.col("object_name").alias("source_object"), record.alias("record"))
+    out = computed_once(docs.select(F.col("object_name").alias("source_object"), record.alias("record")))
     return out.filter(F.col("record").isNotNull())
 
 
