@@ -138,11 +138,16 @@ def latest_by_key(batches: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def windowed_category_counts(
-    spark: SparkSession, topic: Topic, folder: str, checkpoint: str, trigger: dict | None = None
+    spark: SparkSession,
+    topic: Topic,
+    folder: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Hourly counts per category, emitted as updates every micro-batch;
     window state lives in the checkpoint and late messages still count."""
-    rows = clean_stream(read_topic_stream(spark, topic), keep=("timestamp",))
+    rows = clean_stream(read_topic_stream(spark, topic, max_per_trigger), keep=("timestamp",))
     return deliver(
         windowed_counts(rows), batch_folder_writer(folder, with_batch_id=True), checkpoint, trigger, "update"
     )
@@ -155,10 +160,11 @@ def watermarked_category_counts(
     checkpoint: str,
     trigger: dict | None = None,
     watermark: str = "2 hours",
+    max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Hourly counts per category emitted once, when the watermark passes
     the end of the window; messages later than the watermark are dropped."""
-    rows = clean_stream(read_topic_stream(spark, topic), keep=("timestamp",))
+    rows = clean_stream(read_topic_stream(spark, topic, max_per_trigger), keep=("timestamp",))
     return deliver(windowed_counts(rows, watermark=watermark), batch_folder_writer(folder), checkpoint, trigger)
 
 

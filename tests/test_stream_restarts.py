@@ -88,3 +88,51 @@ def test_scheduled_daily_batch_once(spark, split_log, scratch):
     land, clean = jobs.scheduled_daily_batch(spark, topic, landing, sink, ck, schedule=None)
     jobs.run_to_end(clean)
     assert _bag(spark.read.parquet(sink)) == _clean_bag(messages)
+
+
+
+def _late_log(spark, scratch):
+    """A log folder of three files, made up for the test and read in three
+    micro-batches: 10:00 and 14:00, then 14:30, then 10:30, which arrives
+    after the stream has moved four hours past it."""
+    import datetime as dt
+    import time
+
+    def msg(offset, hour, minute):
+        ts = dt.datetime(2026, 2, 1, hour, minute, tzinfo=dt.timezone.utc)
+        value = b'{"title": "t", "description": "d", "category": "art"}'
+        return (None, bytearray(value), "Pins", 0, offset, ts, 0)
+
+    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
+    log = os.path.join(scratch, "late_log")
+    for rows in ([msg(0, 10, 0), msg(1, 14, 0)], [msg(2, 14, 30)], [msg(3, 10, 30)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(log)
+        time.sleep(1.1)
+    return Topic.files(log)
+
+
+def _hour_counts(rows):
+    import datetime as dt
+
+    return {(r["window_start"].replace(tzinfo=dt.timezone.utc).hour, r["category"]): r["rows"] for r in rows}
+
+
+def test_window_counts_take_late_messages(spark, scratch):
+    topic = _late_log(spark, scratch)
+    out, ck = os.path.join(scratch, "w"), os.path.join(scratch, "wck")
+    jobs.run_to_end(jobs.windowed_category_counts(spark, topic, out, ck, ONCE, max_per_trigger=1))
+    batches = spark.read.parquet(out)
+    assert batches.select("batch_id").distinct().count() == 3
+    latest = jobs.latest_by_key(batches, ["window_start", "category"]).collect()
+    assert _hour_counts(latest) == {(10, "art"): 2, (14, "art"): 2}
+
+
+def test_watermark_drops_too_late_messages(spark, scratch):
+    topic = _late_log(spark, scratch)
+    out, ck = os.path.join(scratch, "wm"), os.path.join(scratch, "wmck")
+    jobs.run_to_end(jobs.watermarked_category_counts(spark, topic, out, ck, ONCE, max_per_trigger=1))
+    # The 10:00 window is emitted once the watermark (two hours behind the
+    # latest message) passes 11:00; the 10:30 message arrives after that and
+    # is dropped.  The 14:00 window is still open when the input ends.
+    got = _hour_counts(spark.read.parquet(out).collect())
+    assert got == {(10, "art"): 1}
