@@ -70,8 +70,7 @@ def bounded_read(
 def drain_topic(
     spark: SparkSession,
     topic: Topic,
-    landing_path: str,
-    quarantine_root: str,
+    landing_root: str,
     starting: dict[int, int] | None = None,
     commit_root: str | None = None,
     group_id: str = DRAIN_GROUP,
@@ -80,22 +79,44 @@ def drain_topic(
     """Land the messages from ``starting`` (earliest when None) to the
     current log end as single-line JSON records.
 
-    Payloads that are exactly one JSON value are appended as JSON-lines files
-    under ``landing_path`` (many records per file); the others go to the
-    quarantine table with their original text.  With ``commit_root`` the new
-    end offsets are then committed for ``group_id``, so the next run starts
-    after them.  Returns the landed records with their partition and offset
-    (fixed to this run's offset range)."""
+    One pass over the messages writes JSON-lines files under
+    ``landing_root``: payloads that are exactly one JSON value go to
+    ``kind=landed`` (the value on one line, many records per file), the
+    others to ``kind=quarantine`` (partition, offset and original text).
+    With ``commit_root`` the new end offsets are then committed for
+    ``group_id``, so the next run starts after them.  Returns the landed
+    records with their partition and offset (fixed to this run's range)."""
     messages, ends = bounded_read(spark, topic, starting)
     text = payload_text("value")
     valid = is_json_value(text)
-    landed = messages.filter(valid).select("partition", "offset", single_line_json(text).alias("record"))
-    bad = messages.filter(~valid).select("partition", "offset", text.alias("value_text"))
-    write_json_lines(landed, "record", landing_path, records_per_file)
-    append_version(bad, quarantine_root)
+    quarantined = F.to_json(F.struct("partition", "offset", text.alias("value_text")), {"ignoreNullFields": "false"})
+    out = messages.select(
+        F.when(valid, F.lit(LANDED_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias("kind"),
+        F.when(valid, single_line_json(text)).otherwise(quarantined).alias("value"),
+    )
+    (
+        out.write.mode("append")
+        .option("maxRecordsPerFile", records_per_file)
+        .partitionBy("kind")
+        .text(landing_root)
+    )
     if commit_root is not None:
         commit_offsets(spark, commit_root, group_id, topic.name, ends)
-    return landed
+    return messages.filter(valid).select("partition", "offset", single_line_json(text).alias("record"))
+
+
+LANDED_KIND = "landed"
+QUARANTINE_KIND = "quarantine"
+
+
+def landed_folder(landing_root: str) -> str:
+    """Where a drain puts the landed JSON-lines records."""
+    return f"{landing_root.rstrip('/')}/kind={LANDED_KIND}"
+
+
+def quarantine_folder(landing_root: str) -> str:
+    """Where a drain puts payloads that are not JSON, with their text."""
+    return f"{landing_root.rstrip('/')}/kind={QUARANTINE_KIND}"
 
 
 def land_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +130,6 @@ def land_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark,
         common.log_topic(tables_dir),
         f"{run}/landing",
-        f"{run}/quarantine",
         starting=positions_of(history, DRAIN_GROUP),
         commit_root=commit_root,
     )
@@ -119,7 +139,7 @@ def land_all_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every message of the log from the earliest offset into a fresh
     raw landing folder, without reading or writing commits."""
     run = run_folder(spark, "land_all")
-    return drain_topic(spark, common.log_topic(tables_dir), f"{run}/landing", f"{run}/quarantine")
+    return drain_topic(spark, common.log_topic(tables_dir), f"{run}/landing")
 
 
 # ---------------------------------------------------------------- scanning
@@ -208,15 +228,8 @@ def run_daily_batch(
     landing = f"{work_root}/landing"
     commit_root = f"{work_root}/commits"
     history = commit_history.unionByName(own_commits(spark, commit_root))
-    drain_topic(
-        spark,
-        topic,
-        landing,
-        f"{work_root}/quarantine",
-        starting=positions_of(history, DRAIN_GROUP),
-        commit_root=commit_root,
-    )
-    objects = json_objects(bucket).unionByName(jsonl_objects(spark, landing))
+    drain_topic(spark, topic, landing, starting=positions_of(history, DRAIN_GROUP), commit_root=commit_root)
+    objects = json_objects(bucket).unionByName(jsonl_objects(spark, landed_folder(landing)))
     return consume_new(spark, objects, f"{work_root}/consumed", sink_root)
 
 

@@ -66,19 +66,20 @@ def test_drain_rerun_lands_nothing(spark, tables, messages, scratch):
     def run():
         history = common.commits(spark, tables).unionByName(own_commits(spark, commit_root))
         return ld.drain_topic(
-            spark, topic, landing, f"{scratch}/quarantine",
-            starting=positions_of(history, "pins-batch-drain"), commit_root=commit_root,
+            spark, topic, landing, starting=positions_of(history, "pins-batch-drain"), commit_root=commit_root,
         ).collect()
 
     first = run()
     assert len(first) > 0
     assert run() == []
-    lines = spark.read.text(landing).count()
-    assert lines == len(first)
-    quarantined = spark.read.parquet(f"{scratch}/quarantine").count()
+    lines = spark.read.text(ld.landed_folder(landing)).collect()
+    assert Counter(json.dumps(json.loads(r["value"]), sort_keys=True) for r in lines) == Counter(
+        json.dumps(json.loads(r["record"]), sort_keys=True) for r in first
+    )
+    quarantined = spark.read.json(ld.quarantine_folder(landing)).collect()
     pos = _drain_positions(tables)
     bad = [m for m in messages if (m["partition"] not in pos or m["offset"] >= pos[m["partition"]]) and not _valid(m["value"])]
-    assert quarantined == len(bad)
+    assert sorted((r["partition"], r["offset"]) for r in quarantined) == sorted((m["partition"], m["offset"]) for m in bad)
 
 
 def _clean_of_objects(objs):
