@@ -29,6 +29,7 @@ from eventflow.schemas import DRAIN_GROUP, LANDED_SCHEMA, TOPIC
 from eventflow.sources.commits import commit_offsets, group_positions, own_commits, positions_of
 from eventflow.session import run_folder
 from eventflow.sources.landing import write_json_lines
+from eventflow.sources.tables import path_exists
 from eventflow.sources.topic import Topic, read_topic, write_topic
 from eventflow.sources.versioned import append_version, read_versioned, write_version
 
@@ -147,7 +148,10 @@ def land_all_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def jsonl_objects(spark: SparkSession, path: str) -> DataFrame:
     """Records of landed JSON-lines files as a landing frame: one object per
-    line, named by its file (the unit a scan consumes)."""
+    line, named by its file (the unit a scan consumes).  A folder no drain
+    has written yet holds no objects."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LANDED_SCHEMA)
     lines = spark.read.text(path)
     return lines.select(
         F.col("_metadata.file_path").alias("object_name"),

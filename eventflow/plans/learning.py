@@ -48,6 +48,9 @@ def train_and_label(pins: DataFrame, is_test: F.Column) -> DataFrame:
     others with a training label (``unique_id, predicted_category``)."""
     train = pins.filter(~is_test)
     test = pins.filter(is_test)
+    if train.limit(1).count() == 0:
+        # No labelled training pins: nothing can be predicted.
+        return test.select("unique_id", F.lit(None).cast("string").alias("predicted_category")).limit(0)
     fitted = category_model().fit(train)
     labels = fitted.stages[0].labels
     predicted = fitted.transform(test)

@@ -10,15 +10,40 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventflow.plans import common
-from eventflow.schemas import CLEAN_FIELDS, ENVELOPE_SCHEMA
+from eventflow.schemas import CLEAN_FIELDS, CLEAN_SCHEMA, CONTRACT_FIELDS, ENVELOPE_SCHEMA
 from eventflow.session import run_folder
+from eventflow.sources.tables import read_parquet_or_empty
 from eventflow.sources.topic import Topic
 from eventflow.streaming import jobs
 
 ONCE = {"availableNow": True}
 
+# Result schemas, for streams that received no input.
+WINDOW_COUNTS = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("category", T.StringType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+WINDOW_BATCHES = T.StructType([*WINDOW_COUNTS.fields, T.StructField("batch_id", T.LongType())])
+PEAK_BATCHES = T.StructType(
+    [
+        T.StructField("unique_id", T.StringType()),
+        T.StructField("peak_follower_count", T.IntegerType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+ACCEPTED_SCHEMA = T.StructType(
+    [T.StructField("post_id", T.LongType())]
+    + [T.StructField(f, T.LongType() if f in ("index", "downloaded") else T.StringType()) for f in CONTRACT_FIELDS]
+)
+
 
 def _stream_run(spark: SparkSession, job: str) -> tuple[str, str]:
     run = run_folder(spark, job)
@@ -29,14 +54,15 @@ def stream_pins_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the log into the serving table and return the appended rows."""
     out, ck = _stream_run(spark, "stream_to_table")
     jobs.run_to_end(jobs.stream_to_table(spark, common.log_topic(tables_dir), out, ck, ONCE))
-    return spark.read.parquet(out).select(*CLEAN_FIELDS)
+    return read_parquet_or_empty(spark, out, CLEAN_SCHEMA).select(*CLEAN_FIELDS)
 
 
 def deliver_clean_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream clean rows to a folder tagged with their micro-batch id."""
     out, ck = _stream_run(spark, "deliver")
     jobs.run_to_end(jobs.deliver_tagged(spark, common.log_topic(tables_dir), out, ck, ONCE))
-    return spark.read.parquet(out).select(*CLEAN_FIELDS, "batch_id")
+    tagged = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    return read_parquet_or_empty(spark, out, tagged).select(*CLEAN_FIELDS, "batch_id")
 
 
 def scan_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,14 +70,14 @@ def scan_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     message once, envelope unchanged."""
     out, ck = _stream_run(spark, "scan_topic")
     jobs.run_to_end(jobs.mirror_messages(spark, common.log_topic(tables_dir), out, ck, ONCE))
-    return spark.read.schema(ENVELOPE_SCHEMA).parquet(out)
+    return read_parquet_or_empty(spark, out, ENVELOPE_SCHEMA)
 
 
 def windowed_category_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final hourly counts per category after the stream caught up."""
     out, ck = _stream_run(spark, "windowed_counts")
     jobs.run_to_end(jobs.windowed_category_counts(spark, common.log_topic(tables_dir), out, ck, ONCE))
-    latest = jobs.latest_by_key(spark.read.parquet(out), ["window_start", "category"])
+    latest = jobs.latest_by_key(read_parquet_or_empty(spark, out, WINDOW_BATCHES), ["window_start", "category"])
     return latest.select("window_start", "window_end", "category", F.col("rows").cast("bigint").alias("rows"))
 
 
@@ -60,21 +86,21 @@ def watermarked_category_counts_stream(spark: SparkSession, tables_dir: str) ->
     passed their window (windows still open at the end are not emitted)."""
     out, ck = _stream_run(spark, "watermarked_counts")
     jobs.run_to_end(jobs.watermarked_category_counts(spark, common.log_topic(tables_dir), out, ck, ONCE))
-    return spark.read.parquet(out).select("window_start", "window_end", "category", "rows")
+    return read_parquet_or_empty(spark, out, WINDOW_COUNTS).select("window_start", "window_end", "category", "rows")
 
 
 def stream_dedup_pins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One clean row per pin: the first one the stream saw."""
     out, ck = _stream_run(spark, "dedup")
     jobs.run_to_end(jobs.first_record_per_pin(spark, common.log_topic(tables_dir), out, ck, ONCE))
-    return spark.read.parquet(out).select(*CLEAN_FIELDS)
+    return read_parquet_or_empty(spark, out, CLEAN_SCHEMA).select(*CLEAN_FIELDS)
 
 
 def pin_peak_followers_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pin, the highest follower count and the clean rows seen."""
     out, ck = _stream_run(spark, "peak_followers")
     jobs.run_to_end(jobs.peak_followers(spark, common.log_topic(tables_dir), out, ck, ONCE))
-    latest = jobs.latest_by_key(spark.read.parquet(out), ["unique_id"])
+    latest = jobs.latest_by_key(read_parquet_or_empty(spark, out, PEAK_BATCHES), ["unique_id"])
     return latest.select("unique_id", "peak_follower_count", F.col("rows").cast("bigint").alias("rows"))
 
 
@@ -87,4 +113,4 @@ def ingest_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, posts, Topic.files(f"{run}/log"), f"{run}/accepted", f"{run}/rejects", f"{run}/checkpoint", ONCE
     )
     jobs.run_to_end(query)
-    return spark.read.parquet(f"{run}/accepted").drop("batch_id")
+    return read_parquet_or_empty(spark, f"{run}/accepted", ACCEPTED_SCHEMA).drop("batch_id")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,3 +31,22 @@ def spread(df: DataFrame) -> DataFrame:
         # Sessions without access to the underlying RDD plan keep the scan as is.
         return df
     return df.repartition(target) if splits < target else df
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Parquet data at ``path``, or no rows of ``schema`` when nothing was
+    written there (a stream that received no input)."""
+    if path_exists(spark, path):
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException:
+            # The folder exists but holds no data files (only sink metadata).
+            pass
+    return spark.createDataFrame([], schema)
