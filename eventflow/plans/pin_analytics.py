@@ -241,3 +241,24 @@ def sample_pins(snap: DataFrame, fraction: float = 0.01, seed: int = 17) -> Data
 def stratified_sample_pins(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """A one-percent random sample of pins within each category, for review."""
     return sample_pins(latest_snapshot(spark, tables_dir), fraction, seed)
+
+
+def category_spellings(snap: DataFrame) -> DataFrame:
+    """Category spellings of a snapshot that share a normalised form
+    (trimmed, lower-case) with another spelling: the normalised category,
+    the raw spelling and its pins.  Spellings alone in their form are not
+    listed."""
+    norm = F.lower(F.regexp_replace(F.col("category"), r"(?U)^\s+|\s+$", ""))
+    counts = snap.filter(F.col("category").isNotNull()).groupBy(norm.alias("normalized"), "category").agg(
+        F.count(F.lit(1)).alias("pins")
+    )
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
+    listed = counts.withColumn("_spellings", spellings).filter(F.col("_spellings") > 1)
+    return listed.select("normalized", F.col("category").alias("spelling"), "pins")
+
+
+def category_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories written several ways (case, surrounding white space), from
+    each pin's latest record, so producers can be fixed before reports split
+    one category in two."""
+    return category_spellings(latest_snapshot(spark, tables_dir))

@@ -196,3 +196,14 @@ def test_stratified_sample_pins(spark, tables, snap):
         assert abs(kept[cat] - 0.01 * n) <= 4 * math.sqrt(0.01 * n) + 1
     again = {r["unique_id"] for r in pa.stratified_sample_pins(spark, tables).collect()}
     assert again == set(ids)
+
+
+def test_category_spelling_report(spark, tables, snap):
+    per = {}
+    for c in snap:
+        if c["category"] is None:
+            continue
+        per.setdefault(c["category"].strip().lower(), Counter())[c["category"]] += 1
+    want = {(n, s): k for n, sp in per.items() if len(sp) > 1 for s, k in sp.items()}
+    got = {(r["normalized"], r["spelling"]): r["pins"] for r in pa.category_spelling_report(spark, tables).collect()}
+    assert got == want
