@@ -125,42 +125,35 @@ def _as_messages(df: DataFrame, topic: Topic) -> DataFrame:
     return df.select(key.alias("key"), F.col("value").cast("binary").alias("value"), F.lit(topic.name).alias("topic"))
 
 
-def write_topic(df: DataFrame, topic: Topic) -> None:
+def file_envelope(df: DataFrame, topic: Topic) -> DataFrame:
+    """Messages in the full envelope of the file stand-in: null partition and
+    offset (a file log assigns none) and the write time as create time."""
+    return _as_messages(df, topic).select(
+        "key",
+        "value",
+        "topic",
+        F.lit(None).cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+
+
+def write_topic(df: DataFrame, topic: Topic, mode: str = "append", path: str | None = None) -> None:
     """Publish ``value`` (and ``key``, when present) to the topic.
 
     Kafka assigns partitions and offsets; a failed send fails the job.  The
-    file stand-in appends the messages with null partition and offset and
-    the write time as create time."""
-    msgs = _as_messages(df, topic)
+    file stand-in writes the messages in the envelope of
+    :func:`file_envelope` (appended by default, or to ``path`` under the log
+    folder with another ``mode``)."""
     if topic.format == "kafka":
-        msgs.write.format("kafka").options(**topic.options).save()
+        _as_messages(df, topic).write.format("kafka").options(**topic.options).save()
         return
-    (
-        msgs.select(
-            "key",
-            "value",
-            "topic",
-            F.lit(None).cast("int").alias("partition"),
-            F.lit(None).cast("bigint").alias("offset"),
-            F.current_timestamp().alias("timestamp"),
-            F.lit(0).alias("timestampType"),
-        )
-        .write.mode("append")
-        .parquet(topic.path)
-    )
+    file_envelope(df, topic).write.mode(mode).parquet(path or topic.path)
 
 
 def topic_stream_writer(df: DataFrame, topic: Topic):
     """A ``DataStreamWriter`` that publishes a streaming frame to the topic."""
-    msgs = _as_messages(df, topic)
     if topic.format == "kafka":
-        return msgs.writeStream.format("kafka").options(**topic.options)
-    return msgs.select(
-        "key",
-        "value",
-        "topic",
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"),
-        F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    ).writeStream.format("parquet").option("path", topic.path)
+        return _as_messages(df, topic).writeStream.format("kafka").options(**topic.options)
+    return file_envelope(df, topic).writeStream.format("parquet").option("path", topic.path)

@@ -20,7 +20,7 @@ from eventflow.operators.decode import decode_messages, explode_records
 from eventflow.operators.encode import encode_records
 from eventflow.operators.validate import accepted_posts, rejected_posts, validate_posts
 from eventflow.schemas import POST_SCHEMA
-from eventflow.sources.topic import Topic, read_topic_stream
+from eventflow.sources.topic import Topic, read_topic_stream, write_topic
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -210,6 +210,7 @@ def ingest_stream(
     once; accepted records are published to the topic (as JSON messages
     under the batch id, so a replayed batch replaces its own output) and
     kept, rejects are written with their reasons."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         validated = validate_posts(batch).persist()
         try:
@@ -218,20 +219,20 @@ def ingest_stream(
             rejected_posts(validated).write.mode("overwrite").parquet(f"{rejects_folder}/batch_id={batch_id}")
             messages = encode_records(accepted, keep=())
             if topic.format == "kafka":
-                messages.write.format("kafka").options(**topic.options).option("topic", topic.name).save()
+                write_topic(messages, topic)
             else:
-                messages.write.mode("overwrite").parquet(f"{topic.path}/batch_id={batch_id}")
+                write_topic(messages, topic, mode="overwrite", path=f"{topic.path}/batch_id={batch_id}")
         finally:
             validated.unpersist()
 
     return deliver(posts, write, checkpoint, trigger)
 
 
-
 def landing_writer(landing: str, quarantine: str) -> BatchWriter:
     """A micro-batch writer that lands messages as single-line JSON records
     under ``landing/batch_id=n`` and quarantines the others (with their text)
     under ``quarantine/batch_id=n``; a replayed batch replaces its output."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         text = payload_text("value")
         valid = is_json_value(text)
