@@ -413,7 +413,7 @@ def read_landed_inferred(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(T.StructType(kept)).option("recursiveFileLookup", "true").json(path)
 
 
-# Reference SQL (DuckDB) stating what purge_landed_json returns.
+# SQL (DuckDB, tables as views under their names) stating what purge_landed_json returns.
 PURGE_LANDED_JSON_SQL = """
 SELECT object_name, created_at FROM pin_landed
 WHERE content_type = 'application/json' AND created_at <= TIMESTAMPTZ '2026-02-15 12:00:00+00'

@@ -342,7 +342,7 @@ def resume_clean_rows(spark: SparkSession, tables_dir: str, group_id: str = STRE
     return clean_pins(decode_messages(messages, keep=()))
 
 
-# Reference SQL (DuckDB, tables as views under their names) stating what the
+# SQL (DuckDB, tables as views under their names) stating what the
 # log-health jobs return.
 
 HOURLY_MESSAGE_VOLUME_SQL = """

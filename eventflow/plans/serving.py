@@ -129,7 +129,7 @@ def resume_stream_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) stating what dedupe_serving_table returns.
+# SQL (DuckDB, tables as views under their names) stating what dedupe_serving_table returns.
 DEDUPE_SERVING_TABLE_SQL = """
 SELECT DISTINCT "index", unique_id, title, description, follower_count, tag_list, is_image_or_video,
        image_src, save_location, category, downloaded
