@@ -398,3 +398,107 @@ def write_latest_snapshot(spark: SparkSession, tables_dir: str, table_root: str)
     read it instead of decoding the log again; returns the table."""
     write_version(latest_snapshot(spark, tables_dir), table_root)
     return read_versioned(spark, table_root)
+
+# SQL (DuckDB) for the records decoded from the log and their clean rows,
+# shared by the statements below and by the analytics SQL.  DuckDB's JSON
+# reader takes the first of repeated keys where the jobs take the last, so
+# these state the results for payloads without repeated keys.
+LOG_RECORDS_SQL = r"""
+WITH docs AS (
+  SELECT "partition", "offset", "timestamp", decode(value) AS t
+  FROM pin_messages
+  WHERE topic = 'Pins' AND value IS NOT NULL AND json_valid(decode(value))
+), lists AS (
+  SELECT "partition", "offset", "timestamp",
+    CASE json_type(t)
+      WHEN 'OBJECT' THEN [json(t)]
+      WHEN 'ARRAY' THEN CASE
+        WHEN list_bool_and(list_transform(json_extract(t, '$[*]'), lambda x: json_type(x) IN ('OBJECT', 'NULL')))
+        THEN json_extract(t, '$[*]') END
+    END AS l
+  FROM docs
+), elems AS (
+  SELECT "partition", "offset", "timestamp", unnest(l) AS e, generate_subscripts(l, 1) AS pos FROM lists
+), recs AS (
+  SELECT "partition", "offset", "timestamp", pos,
+    CASE WHEN json_type(e, '$.index') IN ('BIGINT', 'UBIGINT')
+          AND TRY_CAST(json_extract_string(e, '$.index') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(json_extract_string(e, '$.index') AS INTEGER) END AS "index",
+    json_extract_string(e, '$.unique_id') AS unique_id,
+    json_extract_string(e, '$.title') AS title,
+    json_extract_string(e, '$.description') AS description,
+    json_extract_string(e, '$.poster_name') AS poster_name,
+    json_extract_string(e, '$.follower_count') AS follower_count,
+    json_extract_string(e, '$.tag_list') AS tag_list,
+    json_extract_string(e, '$.is_image_or_video') AS is_image_or_video,
+    json_extract_string(e, '$.image_src') AS image_src,
+    CASE WHEN json_type(e, '$.downloaded') IN ('BIGINT', 'UBIGINT')
+          AND TRY_CAST(json_extract_string(e, '$.downloaded') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(json_extract_string(e, '$.downloaded') AS INTEGER) END AS downloaded,
+    json_extract_string(e, '$.save_location') AS save_location,
+    json_extract_string(e, '$.category') AS category
+  FROM elems
+), kept AS (
+  SELECT *,
+    TRY_CAST(NULLIF(regexp_extract(replace(replace(follower_count, 'k', '000'), 'M', '000000'),
+                                   '^\s*([+-]?[0-9]+)(\.[0-9]*)?\s*$', 1), '') AS INTEGER) AS clean_followers
+  FROM recs
+  WHERE (title IS NOT NULL AND title <> 'No Title Data Available')
+     OR (description IS NOT NULL AND description <> 'No description available Story format')
+), clean AS (
+  SELECT "partition", "offset", "timestamp", pos, "index", unique_id, title, description,
+         clean_followers AS follower_count,
+         replace(tag_list, 'N,o, ,T,a,g,s, ,A,v,a,i,l,a,b,l,e', 'No Tags Available') AS tag_list,
+         is_image_or_video, image_src,
+         replace(save_location, 'Local save in', '') AS save_location,
+         category,
+         coalesce(downloaded = 1, false) AS downloaded
+  FROM kept
+), snapshot AS (
+  SELECT unnest(arg_max(struct_pack("index", unique_id, title, description, follower_count, tag_list,
+                                    is_image_or_video, image_src, save_location, category, downloaded),
+                        struct_pack("timestamp", "partition", "offset", pos)))
+  FROM clean WHERE unique_id IS NOT NULL GROUP BY unique_id
+)
+"""
+
+DECODED_LOG_RECORDS_SQL = LOG_RECORDS_SQL + """
+SELECT "partition", "offset", "index", unique_id, title, description, poster_name, follower_count, tag_list,
+       is_image_or_video, image_src, downloaded, save_location, category
+FROM recs
+"""
+
+CLEAN_LOG_PINS_SQL = LOG_RECORDS_SQL + """
+SELECT "index", unique_id, title, description, follower_count, tag_list, is_image_or_video, image_src,
+       save_location, category, downloaded
+FROM clean
+"""
+
+LATEST_PIN_SNAPSHOT_SQL = LOG_RECORDS_SQL + "SELECT * FROM snapshot"
+
+PIN_REPOST_COUNTS_SQL = LOG_RECORDS_SQL + """
+SELECT unique_id, count(*) AS records, count(DISTINCT ("partition", "offset")) AS messages,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM recs WHERE unique_id IS NOT NULL GROUP BY unique_id
+"""
+
+PERSONAL_DATA_AUDIT_SQL = LOG_RECORDS_SQL + """
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, count(DISTINCT ("partition", "offset")) AS messages,
+       count(*) AS records
+FROM recs WHERE trim(poster_name) <> '' GROUP BY 1
+"""
+
+UNPARSED_FOLLOWER_VALUES_SQL = LOG_RECORDS_SQL + """
+SELECT follower_count AS raw_follower_count, count(*) AS "rows"
+FROM kept WHERE clean_followers IS NULL GROUP BY follower_count
+"""
+
+CLEAN_DROP_REPORT_SQL = LOG_RECORDS_SQL + """
+SELECT r.category, count(*) AS decoded_rows,
+       count(k.pos) AS kept_rows,
+       count(k.pos) FILTER (WHERE k.clean_followers IS NULL) AS null_followers,
+       count(k.pos) FILTER (WHERE contains(replace(k.tag_list, 'N,o, ,T,a,g,s, ,A,v,a,i,l,a,b,l,e',
+                                                  'No Tags Available'), 'No Tags Available')) AS no_tags
+FROM recs r LEFT JOIN kept k USING ("partition", "offset", pos)
+GROUP BY r.category
+"""

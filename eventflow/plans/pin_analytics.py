@@ -15,7 +15,7 @@ from eventflow.functions.tags import normalized_tags
 from eventflow.functions.time import utc_day
 from eventflow.operators.generate import explode_computed
 from eventflow.plans import common
-from eventflow.plans.log_queries import latest_snapshot
+from eventflow.plans.log_queries import LOG_RECORDS_SQL, latest_snapshot
 
 # Relative standard deviation of the distinct-count sketches (1%: a 5% error
 # bound is five standard deviations).
@@ -262,3 +262,56 @@ def category_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     each pin's latest record, so producers can be fixed before reports split
     one category in two."""
     return category_spellings(latest_snapshot(spark, tables_dir))
+
+
+# SQL (DuckDB, tables as views under their names) stating what the reports
+# return, built on the decoded-log statement beside the log jobs.
+DAILY_CATEGORY_COUNTS_SQL = LOG_RECORDS_SQL + """
+SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, category, count(*) AS "rows",
+       count(DISTINCT unique_id) AS distinct_pins
+FROM clean GROUP BY 1, 2
+"""
+
+CATEGORY_SHARE_TREND_SQL = LOG_RECORDS_SQL + """
+SELECT day, category, "rows" / sum("rows") OVER (PARTITION BY day) AS share
+FROM (SELECT CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS day, category, count(*) AS "rows" FROM clean GROUP BY 1, 2)
+"""
+
+CATEGORY_MEDIA_MIX_SQL = LOG_RECORDS_SQL + """
+SELECT category, is_image_or_video, count(*) AS pins FROM snapshot GROUP BY 1, 2
+"""
+
+DOWNLOAD_RATE_BY_CATEGORY_SQL = LOG_RECORDS_SQL + """
+SELECT category, count(*) AS pins, count(*) FILTER (WHERE downloaded) AS downloaded_pins,
+       count(*) FILTER (WHERE downloaded) / count(*) AS share
+FROM snapshot GROUP BY category
+"""
+
+FOLLOWER_COUNT_STATS_SQL = LOG_RECORDS_SQL + """
+SELECT category, count(*) AS pins, count(follower_count) AS counted, min(follower_count) AS min_count,
+       max(follower_count) AS max_count, avg(follower_count) AS mean_count
+FROM snapshot GROUP BY category
+"""
+
+FOLLOWER_BUCKET_HISTOGRAM_SQL = LOG_RECORDS_SQL + """
+SELECT CAST(length(CAST(abs(CAST(follower_count AS BIGINT)) AS VARCHAR)) AS INTEGER) AS digits, count(*) AS pins
+FROM snapshot GROUP BY 1
+"""
+
+TOP_PINS_BY_FOLLOWERS_SQL = LOG_RECORDS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY follower_count DESC, unique_id) AS INTEGER) AS "rank",
+       unique_id, follower_count, category, title
+FROM snapshot WHERE follower_count IS NOT NULL
+ORDER BY follower_count DESC, unique_id LIMIT 100
+"""
+
+TOP_TAGS_PER_CATEGORY_SQL = LOG_RECORDS_SQL + """
+, tags AS (
+  SELECT DISTINCT unique_id, category, lower(trim(tag)) AS tag
+  FROM (SELECT unique_id, category, unnest(string_split(coalesce(tag_list, ''), ',')) AS tag FROM snapshot)
+  WHERE lower(trim(tag)) NOT IN ('', 'no tags available')
+), counts AS (SELECT category, tag, count(*) AS pins FROM tags GROUP BY 1, 2)
+SELECT category, CAST("rank" AS INTEGER) AS "rank", tag, pins FROM (
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY pins DESC, tag) AS "rank" FROM counts
+) WHERE "rank" <= 10
+"""
