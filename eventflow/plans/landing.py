@@ -25,6 +25,7 @@ from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import decode_landed, decode_messages, json_objects
 from eventflow.operators.generate import computed_once
 from eventflow.plans import common
+from eventflow.plans.log_queries import records_sql
 from eventflow.schemas import DRAIN_GROUP, LANDED_SCHEMA, TOPIC
 from eventflow.sources.commits import commit_offsets, group_positions, own_commits, positions_of
 from eventflow.session import run_folder
@@ -418,3 +419,22 @@ PURGE_LANDED_JSON_SQL = """
 SELECT object_name, created_at FROM pin_landed
 WHERE content_type = 'application/json' AND created_at <= TIMESTAMPTZ '2026-02-15 12:00:00+00'
 """
+
+# SQL (DuckDB) stating the clean rows of landed '.json' objects, with the
+# decoding and cleaning statement beside the log jobs.
+_LANDED_DOCS_SQL = """SELECT 0 AS "partition", 0 AS "offset", created_at AS "timestamp", data AS t
+FROM pin_landed WHERE object_name LIKE '%.json'"""
+
+CLEAN_LANDED_PINS_SQL = records_sql(_LANDED_DOCS_SQL) + """
+SELECT "index", unique_id, title, description, follower_count, tag_list, is_image_or_video, image_src,
+       save_location, category, downloaded
+FROM clean
+"""
+
+CONSUME_NEW_LANDED_FILES_SQL = records_sql(
+    _LANDED_DOCS_SQL + " AND created_at > TIMESTAMPTZ '2026-02-10 00:30:00+00'"
+) + """
+SELECT "index", unique_id, title, description, follower_count, tag_list, is_image_or_video, image_src,
+       save_location, category, downloaded
+FROM clean
+"""

@@ -403,11 +403,15 @@ def write_latest_snapshot(spark: SparkSession, tables_dir: str, table_root: str)
 # shared by the statements below and by the analytics SQL.  DuckDB's JSON
 # reader takes the first of repeated keys where the jobs take the last, so
 # these state the results for payloads without repeated keys.
-LOG_RECORDS_SQL = r"""
+def records_sql(docs: str) -> str:
+    """The decoding and cleaning statement over ``docs``, a query giving
+    ``partition, offset, timestamp, t`` (the JSON text) per document."""
+    return _RECORDS_SQL.replace("{docs}", docs)
+
+
+_RECORDS_SQL = r"""
 WITH docs AS (
-  SELECT "partition", "offset", "timestamp", decode(value) AS t
-  FROM pin_messages
-  WHERE topic = 'Pins' AND value IS NOT NULL AND json_valid(decode(value))
+  SELECT "partition", "offset", "timestamp", t FROM ({docs}) WHERE t IS NOT NULL AND json_valid(t)
 ), lists AS (
   SELECT "partition", "offset", "timestamp",
     CASE json_type(t)
@@ -462,6 +466,10 @@ WITH docs AS (
 )
 """
 
+LOG_RECORDS_SQL = records_sql(
+    """SELECT "partition", "offset", "timestamp", decode(value) AS t FROM pin_messages WHERE topic = 'Pins'"""
+)
+
 DECODED_LOG_RECORDS_SQL = LOG_RECORDS_SQL + """
 SELECT "partition", "offset", "index", unique_id, title, description, poster_name, follower_count, tag_list,
        is_image_or_video, image_src, downloaded, save_location, category
@@ -502,3 +510,43 @@ SELECT r.category, count(*) AS decoded_rows,
 FROM recs r LEFT JOIN kept k USING ("partition", "offset", pos)
 GROUP BY r.category
 """
+
+_SHAPE_SQL = """
+CASE WHEN value IS NULL THEN 'null'
+     WHEN octet_length(value) = 0 THEN 'empty'
+     WHEN NOT json_valid(decode(value)) THEN 'invalid'
+     WHEN json_type(decode(value)) = 'OBJECT' THEN 'object'
+     WHEN json_type(decode(value)) = 'ARRAY' THEN 'array'
+     ELSE 'other' END
+"""
+
+PAYLOAD_SHAPE_COUNTS_SQL = f"""
+SELECT "partition", {_SHAPE_SQL} AS shape, count(*) AS messages
+FROM pin_messages WHERE topic = 'Pins' GROUP BY 1, 2
+"""
+
+PAYLOAD_QUARANTINE_SQL = f"""
+SELECT "partition", "offset", decode(value) AS value_text
+FROM pin_messages WHERE topic = 'Pins' AND {_SHAPE_SQL} IN ('null', 'empty', 'invalid')
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = """
+WITH docs AS (
+  SELECT "partition", "offset", decode(value) AS t FROM pin_messages
+  WHERE topic = 'Pins' AND value IS NOT NULL AND json_valid(decode(value))
+), lists AS (
+  SELECT "partition", "offset",
+         CASE json_type(t) WHEN 'OBJECT' THEN [json(t)] WHEN 'ARRAY' THEN json_extract(t, '$[*]') END AS l
+  FROM docs
+), objs AS (
+  SELECT "partition", "offset", unnest(l) AS o, generate_subscripts(l, 1) AS i FROM lists
+), keys AS (
+  SELECT "partition", "offset", i, unnest(list_distinct(json_keys(o))) AS key_name
+  FROM objs WHERE json_type(o) = 'OBJECT'
+)
+SELECT key_name, count(*) AS objects, count(DISTINCT ("partition", "offset")) AS messages
+FROM keys
+WHERE key_name NOT IN ('index', 'unique_id', 'title', 'description', 'poster_name', 'follower_count', 'tag_list',
+                       'is_image_or_video', 'image_src', 'downloaded', 'save_location', 'category')
+GROUP BY key_name
+"""

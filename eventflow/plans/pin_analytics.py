@@ -315,3 +315,20 @@ SELECT category, CAST("rank" AS INTEGER) AS "rank", tag, pins FROM (
   SELECT *, row_number() OVER (PARTITION BY category ORDER BY pins DESC, tag) AS "rank" FROM counts
 ) WHERE "rank" <= 10
 """
+
+TAG_PAIR_COUNTS_SQL = LOG_RECORDS_SQL + """
+, tags AS (
+  SELECT DISTINCT unique_id, lower(trim(tag)) AS tag
+  FROM (SELECT unique_id, unnest(string_split(coalesce(tag_list, ''), ',')) AS tag FROM snapshot)
+  WHERE lower(trim(tag)) NOT IN ('', 'no tags available')
+)
+SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS pins
+FROM tags a JOIN tags b ON a.unique_id = b.unique_id AND a.tag < b.tag
+GROUP BY 1, 2 HAVING count(*) >= 5
+"""
+
+HEAVY_HITTER_PINS_SQL = LOG_RECORDS_SQL + """
+SELECT unique_id, count(*) AS approx_rows FROM clean
+WHERE unique_id IS NOT NULL GROUP BY unique_id
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean)
+"""
