@@ -438,3 +438,20 @@ SELECT "index", unique_id, title, description, follower_count, tag_list, is_imag
        save_location, category, downloaded
 FROM clean
 """
+
+
+_DRAINED_DOCS_SQL = """SELECT m."partition", m."offset", m."timestamp", decode(m.value) AS t
+FROM pin_messages m JOIN (
+  SELECT "partition", max(committed_offset) AS start_offset FROM offset_commits
+  WHERE group_id = 'pins-batch-drain' AND topic = 'Pins' GROUP BY "partition") c USING ("partition")
+WHERE m.topic = 'Pins' AND m."offset" < c.start_offset"""
+
+# Records per pin id drained from the log and found in the bucket, computed
+# by the shared decoding statement over each source, then compared.
+RECONCILE_TOPIC_LANDING_SQL = """
+SELECT unique_id, sum(t) AS topic_rows, sum(l) AS landed_rows FROM (
+  SELECT unique_id, 1 AS t, 0 AS l FROM (""" + records_sql(_DRAINED_DOCS_SQL) + """ SELECT unique_id FROM recs)
+  UNION ALL
+  SELECT unique_id, 0 AS t, 1 AS l FROM (""" + records_sql(_LANDED_DOCS_SQL) + """ SELECT unique_id FROM recs)
+) GROUP BY unique_id HAVING sum(t) <> sum(l)
+"""

@@ -550,3 +550,58 @@ WHERE key_name NOT IN ('index', 'unique_id', 'title', 'description', 'poster_nam
                        'is_image_or_video', 'image_src', 'downloaded', 'save_location', 'category')
 GROUP BY key_name
 """
+
+_CLEAN_COLUMNS_SQL = """ "index", unique_id, title, description, follower_count, tag_list, is_image_or_video,
+       image_src, save_location, category, downloaded """
+
+DEDUP_REPLAYED_MESSAGES_SQL = records_sql(
+    """SELECT "partition", "offset", "timestamp", decode(value) AS t FROM (
+         SELECT *, row_number() OVER (PARTITION BY value ORDER BY "timestamp", "partition", "offset") AS copy
+         FROM pin_messages WHERE topic = 'Pins' AND value IS NOT NULL) WHERE copy = 1"""
+) + f"SELECT {_CLEAN_COLUMNS_SQL} FROM clean"
+
+RESUME_STREAM_AFTER_STOP_SQL = records_sql(
+    """SELECT m."partition", m."offset", m."timestamp", decode(m.value) AS t
+       FROM pin_messages m LEFT JOIN (
+         SELECT "partition", max(committed_offset) AS start_offset FROM offset_commits
+         WHERE group_id = 'pins-stream-sink' AND topic = 'Pins' GROUP BY "partition") c USING ("partition")
+       WHERE m.topic = 'Pins' AND (c.start_offset IS NULL OR m."offset" >= c.start_offset)"""
+) + f"SELECT {_CLEAN_COLUMNS_SQL} FROM clean"
+
+PIN_ACTIVITY_SESSIONS_SQL = LOG_RECORDS_SQL + """
+, marked AS (
+  SELECT unique_id, "timestamp" AS ts,
+         CASE WHEN lag("timestamp") OVER w IS NULL OR "timestamp" - lag("timestamp") OVER w >= INTERVAL 30 MINUTE
+              THEN 1 ELSE 0 END AS starts
+  FROM recs WHERE unique_id IS NOT NULL
+  WINDOW w AS (PARTITION BY unique_id ORDER BY "timestamp")
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY unique_id ORDER BY ts, starts DESC ROWS UNBOUNDED PRECEDING) AS sid
+  FROM marked
+)
+SELECT unique_id, min(ts) AS session_start, max(ts) + INTERVAL 30 MINUTE AS session_end, count(*) AS records
+FROM numbered GROUP BY unique_id, sid
+"""
+
+PIN_HISTORY_VERSIONS_SQL = LOG_RECORDS_SQL + """
+, ordered AS (
+  SELECT unique_id, "timestamp", "partition", "offset", pos,
+         struct_pack("index", unique_id, title, description, follower_count, tag_list, is_image_or_video,
+                     image_src, save_location, category, downloaded) AS content
+  FROM clean WHERE unique_id IS NOT NULL
+), marked AS (
+  SELECT *, CASE WHEN lag(content) OVER w IS NOT DISTINCT FROM content THEN 0 ELSE 1 END AS starts
+  FROM ordered WINDOW w AS (PARTITION BY unique_id ORDER BY "timestamp", "partition", "offset", pos)
+), numbered AS (
+  SELECT *, sum(starts) OVER (PARTITION BY unique_id ORDER BY "timestamp", "partition", "offset", pos
+                              ROWS UNBOUNDED PRECEDING) AS vid
+  FROM marked
+), versions AS (
+  SELECT unique_id, vid, arg_min(content, struct_pack("timestamp", "partition", "offset", pos)) AS content,
+         min("timestamp") AS valid_from, count(*) AS records
+  FROM numbered GROUP BY unique_id, vid
+)
+SELECT unnest(content), valid_from,
+       lead(valid_from) OVER (PARTITION BY unique_id ORDER BY vid) AS valid_to, records
+FROM versions
+"""

@@ -332,3 +332,12 @@ SELECT unique_id, count(*) AS approx_rows FROM clean
 WHERE unique_id IS NOT NULL GROUP BY unique_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM clean)
 """
+
+CATEGORY_SPELLING_REPORT_SQL = LOG_RECORDS_SQL + """
+, spellings AS (
+  SELECT lower(trim(category)) AS normalized, category AS spelling, count(*) AS pins
+  FROM snapshot WHERE category IS NOT NULL GROUP BY 1, 2
+)
+SELECT normalized, spelling, pins FROM spellings
+WHERE normalized IN (SELECT normalized FROM spellings GROUP BY normalized HAVING count(*) > 1)
+"""

@@ -16,7 +16,7 @@ from eventflow.functions.time import utc_day
 from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import decode_messages
 from eventflow.plans import common
-from eventflow.plans.log_queries import latest_snapshot
+from eventflow.plans.log_queries import LOG_RECORDS_SQL, latest_snapshot
 from eventflow.plans.landing import bounded_read
 from eventflow.schemas import CLEAN_FIELDS, CLEAN_SCHEMA, STREAM_GROUP
 from eventflow.session import run_folder
@@ -135,3 +135,18 @@ SELECT DISTINCT "index", unique_id, title, description, follower_count, tag_list
        image_src, save_location, category, downloaded
 FROM pin_serving
 """
+
+UPSERT_SERVING_TABLE_SQL = LOG_RECORDS_SQL + """
+SELECT * FROM snapshot
+UNION ALL
+SELECT "index", unique_id, title, description, follower_count, tag_list, is_image_or_video, image_src,
+       save_location, category, downloaded
+FROM pin_serving s
+WHERE s.unique_id IS NULL OR s.unique_id NOT IN (SELECT unique_id FROM snapshot)
+"""
+
+EXPORT_CLEAN_PARTITIONED_SQL = LOG_RECORDS_SQL + """
+SELECT "index", unique_id, title, description, follower_count, tag_list, is_image_or_video, image_src,
+       save_location, category, downloaded, CAST("timestamp" AT TIME ZONE 'UTC' AS DATE) AS event_date
+FROM clean
+"""

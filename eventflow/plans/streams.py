@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.plans import common
+from eventflow.plans.log_queries import LOG_RECORDS_SQL
 from eventflow.schemas import CLEAN_FIELDS, CLEAN_SCHEMA, CONTRACT_FIELDS, ENVELOPE_SCHEMA
 from eventflow.session import run_folder
 from eventflow.sources.tables import read_parquet_or_empty
@@ -114,3 +115,27 @@ def ingest_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     jobs.run_to_end(query)
     return read_parquet_or_empty(spark, f"{run}/accepted", ACCEPTED_SCHEMA).drop("batch_id")
+
+
+# SQL (DuckDB, tables as views under their names) stating the final results
+# of the streams whose result does not depend on how input was batched.
+STREAM_PINS_TO_TABLE_SQL = LOG_RECORDS_SQL + """
+SELECT "index", unique_id, title, description, follower_count, tag_list, is_image_or_video, image_src,
+       save_location, category, downloaded
+FROM clean
+"""
+
+SCAN_TOPIC_STREAM_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", "timestampType" FROM pin_messages WHERE topic = 'Pins'
+"""
+
+WINDOWED_CATEGORY_COUNTS_STREAM_SQL = LOG_RECORDS_SQL + """
+SELECT date_trunc('hour', "timestamp") AS window_start, date_trunc('hour', "timestamp") + INTERVAL 1 HOUR AS window_end,
+       category, count(*) AS "rows"
+FROM clean GROUP BY 1, 2, 3
+"""
+
+PIN_PEAK_FOLLOWERS_STREAM_SQL = LOG_RECORDS_SQL + """
+SELECT unique_id, max(follower_count) AS peak_follower_count, count(*) AS "rows"
+FROM clean WHERE unique_id IS NOT NULL GROUP BY unique_id
+"""
