@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.operators.graph import connected_components, pagerank
-from eventflow.plans.log_queries import latest_snapshot
+from eventflow.plans.log_queries import LOG_RECORDS_SQL, latest_snapshot
 from eventflow.plans.pin_analytics import tag_pairs, pin_tags
 
 
@@ -55,3 +55,27 @@ def tag_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     nodes = pin_tags(snap).select(F.col("tag").alias("node")).distinct()
     ranks = pagerank(edges, nodes)
     return ranks.select(F.col("node").alias("tag"), "rank")
+
+
+# SQL (DuckDB, tables as views under their names) stating the clusters: pins
+# linked through shared keys, components by recursive reachability (fine for
+# checking, quadratic in a component's size).
+REPOST_CLUSTERS_SQL = LOG_RECORDS_SQL + r"""
+, titled AS (
+  SELECT unique_id, image_src, lower(regexp_replace(trim(title), '\s+', ' ', 'g')) AS nt FROM snapshot
+), links AS (
+  SELECT unique_id AS node, 'image:' || image_src AS k FROM titled WHERE starts_with(image_src, 'http')
+  UNION ALL
+  SELECT unique_id, 'title:' || nt FROM titled
+  WHERE nt IS NOT NULL AND nt <> '' AND len(string_split(nt, ' ')) >= 3 AND nt <> 'no title data available'
+), edges AS (
+  SELECT DISTINCT a.node AS a, b.node AS b FROM links a JOIN links b ON a.k = b.k
+), reach(node, comp) AS (
+  SELECT unique_id, unique_id FROM snapshot
+  UNION
+  SELECT e.b, r.comp FROM reach r JOIN edges e ON r.node = e.a
+), comps AS (
+  SELECT node, min(comp) AS cluster_id FROM reach GROUP BY node
+)
+SELECT node AS unique_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM comps
+"""

@@ -455,3 +455,23 @@ SELECT unique_id, sum(t) AS topic_rows, sum(l) AS landed_rows FROM (
   SELECT unique_id, 0 AS t, 1 AS l FROM (""" + records_sql(_LANDED_DOCS_SQL) + """ SELECT unique_id FROM recs)
 ) GROUP BY unique_id HAVING sum(t) <> sum(l)
 """
+
+_UNDRAINED_DOCS_SQL = """SELECT m."partition", m."offset", m."timestamp", decode(m.value) AS t
+FROM pin_messages m LEFT JOIN (
+  SELECT "partition", max(committed_offset) AS start_offset FROM offset_commits
+  WHERE group_id = 'pins-batch-drain' AND topic = 'Pins' GROUP BY "partition") c USING ("partition")
+WHERE m.topic = 'Pins' AND (c.start_offset IS NULL OR m."offset" >= c.start_offset)"""
+
+# The daily batch's output: clean rows of the bucket's '.json' objects and of
+# the messages it drains (each drained record decodes as its payload does).
+DAILY_BATCH_CLEAN_SQL = (
+    "SELECT * FROM ("
+    + records_sql(_LANDED_DOCS_SQL)
+    + """ SELECT "index", unique_id, title, description, follower_count, tag_list, is_image_or_video,
+                 image_src, save_location, category, downloaded FROM clean)
+UNION ALL
+SELECT * FROM ("""
+    + records_sql(_UNDRAINED_DOCS_SQL)
+    + """ SELECT "index", unique_id, title, description, follower_count, tag_list, is_image_or_video,
+                 image_src, save_location, category, downloaded FROM clean)"""
+)

@@ -410,7 +410,7 @@ def records_sql(docs: str) -> str:
 
 
 _RECORDS_SQL = r"""
-WITH docs AS (
+WITH RECURSIVE docs AS (
   SELECT "partition", "offset", "timestamp", t FROM ({docs}) WHERE t IS NOT NULL AND json_valid(t)
 ), lists AS (
   SELECT "partition", "offset", "timestamp",
