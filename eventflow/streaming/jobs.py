@@ -280,3 +280,20 @@ def scheduled_daily_batch(
 def explode_landed_records(lines: DataFrame) -> DataFrame:
     """Decode landed JSON-lines records (one JSON document per line)."""
     return explode_records(lines, "value")
+
+
+def stream_to_jdbc(
+    spark: SparkSession,
+    topic: Topic,
+    options: dict[str, str],
+    checkpoint: str,
+    trigger: dict | None = None,
+    batch_size: int = 10_000,
+) -> StreamingQuery:
+    """The streaming job with a relational serving table: decode and clean
+    each micro-batch of the log and append it over JDBC (``options`` as
+    built by :func:`eventflow.sources.jdbc.jdbc_options`).  A failed insert
+    fails the query; after a restart the batch is appended again, so
+    delivery is at least once."""
+    rows = clean_stream(read_topic_stream(spark, topic))
+    return deliver(rows, jdbc_writer(options, batch_size), checkpoint, trigger)
