@@ -300,3 +300,16 @@ def test_resume_clean_rows(spark, tables, messages):
     kept = [m for m in messages if m["partition"] not in pos or m["offset"] >= pos[m["partition"]]]
     want = Counter(tuple(c[f] for f in model.CLEAN) for _, _, c in model.clean_rows(kept))
     assert _bag(lq.resume_clean_rows(spark, tables)) == want
+
+
+def test_history_versions_split_hot_pins(spark, tables, messages):
+    """With a tiny bucket target the hottest pins are cut into many narrow
+    time buckets; the versions must not change."""
+    from eventflow.plans import common
+
+    rows = common.clean_log(spark, tables, keep=common.MESSAGE_ID, pos_col="pos")
+    split = Counter(tuple(r) for r in lq.history_versions(rows, target_rows=50).collect())
+    whole = Counter(tuple(r) for r in lq.history_versions(rows, target_rows=10**9).collect())
+    assert split == whole
+    per_pin = Counter(c["unique_id"] for _, _, c in model.clean_rows(messages))
+    assert max(per_pin.values()) > 50
