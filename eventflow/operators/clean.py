@@ -31,6 +31,13 @@ def drop_placeholders(df: DataFrame) -> DataFrame:
     return df.filter(is_informative("title", "description"))
 
 
+def replace_flag_column(df: DataFrame, col: str = "downloaded") -> DataFrame:
+    """Swap the integer flag for its boolean (true exactly when 1, never
+    NULL); the column moves to the end."""
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, flag_to_bool(col).alias(col))
+
+
 def drop_personal(df: DataFrame, cols: tuple[str, ...] = PERSONAL_FIELDS) -> DataFrame:
     """Drop personal-data columns; absent columns are ignored."""
     return df.drop(*cols)

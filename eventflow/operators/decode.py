@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventflow.functions.json import decode_records, payload_text
+from eventflow.functions.json import decode_records, is_json_value, payload_text, single_line_json
 from eventflow.schemas import WIRE_FIELDS, WIRE_SCHEMA
 
 
@@ -54,3 +54,16 @@ def decode_landed(
 def json_objects(landed: DataFrame) -> DataFrame:
     """Landed objects whose name marks them as JSON ('.json' suffix)."""
     return landed.filter(F.col("object_name").endswith(".json"))
+
+
+def normalize_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split messages by payload: ``parsed`` has each payload that is
+    exactly one JSON value rewritten on one line (``partition, offset,
+    record``), keeping unknown keys and the value itself; ``rejected`` has
+    the others with their original text (``partition, offset,
+    value_text``)."""
+    text = payload_text("value")
+    valid = is_json_value(text)
+    parsed = messages.filter(valid).select("partition", "offset", single_line_json(text).alias("record"))
+    rejected = messages.filter(~valid).select("partition", "offset", text.alias("value_text"))
+    return parsed, rejected

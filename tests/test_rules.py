@@ -171,3 +171,25 @@ def test_history_versions_with_hot_pin_buckets(spark):
     got = sorted((r["unique_id"], r["follower_count"], r["records"]) for r in history_versions(df, 3600, target_rows=5).collect())
     want = sorted([("hot", k, 3) for k in range(20)] + [("cold", 1, 1)])
     assert got == want
+
+
+def test_replace_flag_column_moves_flag_last(spark):
+    from eventflow.operators.clean import replace_flag_column
+
+    df = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c")], "downloaded int, title string")
+    out = replace_flag_column(df)
+    assert out.columns == ["title", "downloaded"]
+    assert [r["downloaded"] for r in out.collect()] == [True, False, False]
+
+
+def test_normalize_messages_splits_payloads(spark):
+    from eventflow.operators.decode import normalize_messages
+
+    # Payloads made up for the test: pretty-printed, scalar, truncated, empty.
+    rows = [(0, 1, bytearray(b'{\n "a": 1,\n "x": [1, 2]\n}')), (0, 2, bytearray(b"5")),
+            (1, 3, bytearray(b'{"a": ')), (1, 4, bytearray(b""))]
+    df = spark.createDataFrame(rows, "partition int, offset long, value binary")
+    parsed, rejected = normalize_messages(df)
+    got = {r["offset"]: json.loads(r["record"]) for r in parsed.collect()}
+    assert got == {1: {"a": 1, "x": [1, 2]}, 2: 5}
+    assert sorted(r["offset"] for r in rejected.collect()) == [3, 4]
