@@ -44,6 +44,36 @@ def _kafka_offsets(topic: str, offsets: dict[int, int]) -> str:
     return json.dumps({topic: {str(p): int(o) for p, o in offsets.items()}})
 
 
+def kafka_read_options(
+    topic: Topic,
+    starting: dict[int, int] | None = None,
+    ending: dict[int, int] | None = None,
+    min_partitions: int | None = None,
+) -> dict[str, str]:
+    """Options of a bounded Kafka read of ``topic`` between offsets."""
+    opts = {
+        **topic.options,
+        "subscribe": topic.name,
+        "startingOffsets": _kafka_offsets(topic.name, starting) if starting else "earliest",
+        "endingOffsets": _kafka_offsets(topic.name, ending) if ending else "latest",
+    }
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    return opts
+
+
+def kafka_stream_options(
+    topic: Topic, max_per_trigger: int | None = None, min_partitions: int | None = None
+) -> dict[str, str]:
+    """Options of a Kafka stream of ``topic`` from the earliest offset."""
+    opts = {**topic.options, "subscribe": topic.name, "startingOffsets": "earliest"}
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    if max_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_per_trigger)
+    return opts
+
+
 def _start_filter(starts: dict[int, int]) -> Column:
     """Messages at or after their partition's start; partitions without a
     start are read from their first message."""
@@ -68,16 +98,8 @@ def read_topic(
     read (default: the log end when the job starts).  ``min_partitions``
     splits large log partitions over more Spark tasks."""
     if topic.format == "kafka":
-        reader = spark.read.format("kafka").options(**topic.options).option("subscribe", topic.name)
-        if min_partitions:
-            reader = reader.option("minPartitions", str(min_partitions))
-        reader = reader.option(
-            "startingOffsets", _kafka_offsets(topic.name, starting) if starting else "earliest"
-        )
-        reader = reader.option(
-            "endingOffsets", _kafka_offsets(topic.name, ending) if ending else "latest"
-        )
-        return reader.load()
+        opts = kafka_read_options(topic, starting, ending, min_partitions)
+        return spark.read.format("kafka").options(**opts).load()
     reader = spark.read.schema(ENVELOPE_SCHEMA)
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)
@@ -101,17 +123,8 @@ def read_topic_stream(
     resumes after its last committed batch.  ``max_per_trigger`` bounds a
     micro-batch; ``min_partitions`` splits log partitions over more tasks."""
     if topic.format == "kafka":
-        reader = (
-            spark.readStream.format("kafka")
-            .options(**topic.options)
-            .option("subscribe", topic.name)
-            .option("startingOffsets", "earliest")
-        )
-        if min_partitions:
-            reader = reader.option("minPartitions", str(min_partitions))
-        if max_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
-        return reader.load()
+        opts = kafka_stream_options(topic, max_per_trigger, min_partitions)
+        return spark.readStream.format("kafka").options(**opts).load()
     reader = spark.readStream.schema(ENVELOPE_SCHEMA)
     if topic.glob:
         reader = reader.option("pathGlobFilter", topic.glob)

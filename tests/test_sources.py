@@ -104,3 +104,20 @@ def test_kafka_options():
     assert t.format == "kafka" and t.name == "Pins"
     opts = jdbc_options("jdbc:postgresql://db/pins", "pins", user="u", password="p", driver="org.postgresql.Driver")
     assert opts["dbtable"] == "pins" and opts["driver"] == "org.postgresql.Driver"
+
+
+def test_kafka_read_and_stream_options():
+    import json as _json
+
+    from eventflow.sources.topic import kafka_read_options, kafka_stream_options
+
+    t = Topic.kafka("broker:9092")
+    opts = kafka_read_options(t, starting={0: 5, 1: -2}, ending={0: 9, 1: 7}, min_partitions=64)
+    assert opts["kafka.bootstrap.servers"] == "broker:9092" and opts["subscribe"] == "Pins"
+    assert _json.loads(opts["startingOffsets"]) == {"Pins": {"0": 5, "1": -2}}
+    assert _json.loads(opts["endingOffsets"]) == {"Pins": {"0": 9, "1": 7}}
+    assert opts["minPartitions"] == "64"
+    assert kafka_read_options(t)["startingOffsets"] == "earliest"
+    assert kafka_read_options(t)["endingOffsets"] == "latest"
+    stream = kafka_stream_options(t, max_per_trigger=1000)
+    assert stream["startingOffsets"] == "earliest" and stream["maxOffsetsPerTrigger"] == "1000"
