@@ -54,7 +54,7 @@ def pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_rounds: int = 500,
-    check_every: int = 10,
+    check_every: int = 5,
 ) -> DataFrame:
     """PageRank of a weighted directed graph with uniform teleport; nodes
     without out-links spread their rank uniformly.  Ranks sum to 1.
