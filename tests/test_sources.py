@@ -121,3 +121,13 @@ def test_kafka_read_and_stream_options():
     assert kafka_read_options(t)["endingOffsets"] == "latest"
     stream = kafka_stream_options(t, max_per_trigger=1000)
     assert stream["startingOffsets"] == "earliest" and stream["maxOffsetsPerTrigger"] == "1000"
+
+
+def test_console_preview_prints_rows(spark, capsys):
+    from eventflow.sources.console import preview
+
+    # Rows made up for the test.
+    df = spark.createDataFrame([("pin-a", 3), ("pin-b", 5)], "unique_id string, follower_count int")
+    preview(df, n=1)
+    out = capsys.readouterr().out
+    assert "unique_id" in out and "pin-a" in out and "pin-b" not in out
