@@ -136,3 +136,19 @@ def test_watermark_drops_too_late_messages(spark, scratch):
     # is dropped.  The 14:00 window is still open when the input ends.
     got = _hour_counts(spark.read.parquet(out).collect())
     assert got == {(10, "art"): 1}
+
+
+def test_batch_and_stream_paths_agree(spark, data_root, scratch):
+    """The daily batch (drain, land, scan, clean) and the stream job (decode
+    and clean per micro-batch) give the same clean rows for one log."""
+    from eventflow.plans import landing
+    from eventflow.schemas import COMMIT_SCHEMA, LANDED_SCHEMA
+
+    tables = os.path.join(data_root, "sf0.01")
+    topic = common.log_topic(tables)
+    no_commits = spark.createDataFrame([], COMMIT_SCHEMA)
+    empty_bucket = spark.createDataFrame([], LANDED_SCHEMA)
+    batch = landing.run_daily_batch(spark, topic, no_commits, empty_bucket, f"{scratch}/state", f"{scratch}/sink")
+    out, ck = os.path.join(scratch, "table"), os.path.join(scratch, "ck")
+    jobs.run_to_end(jobs.stream_to_table(spark, topic, out, ck, ONCE))
+    assert _bag(batch) == _bag(spark.read.parquet(out))
