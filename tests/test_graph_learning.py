@@ -59,7 +59,8 @@ def test_repost_clusters(spark, tables, snap):
 
 
 def test_connected_components_chain(spark):
-    # A chain a-b-c-d through distinct keys plus an isolated node e.
+    # Links made up for the test: a chain a-b-c-d through distinct keys plus
+    # an isolated node e.
     links = spark.createDataFrame(
         [("d", "k1"), ("c", "k1"), ("c", "k2"), ("b", "k2"), ("b", "k3"), ("a", "k3")], "node string, key string"
     )
@@ -104,6 +105,7 @@ def test_tag_graph_rank(spark, tables, snap):
 
 
 def test_pagerank_with_dangling_node(spark):
+    # A graph made up for the test; d has no links at all.
     edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("b", "c", 2.0)], "src string, dst string, weight double")
     nodes = spark.createDataFrame([(n,) for n in "abcd"], "node string")
     got = {r["node"]: r["rank"] for r in pagerank(edges, nodes).collect()}

@@ -15,6 +15,7 @@ from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import explode_records
 from tests import model
 
+# Raw follower counts made up for the test, with the cleaned value of each.
 FOLLOWERS = [
     ("25k", 25000), ("3M", 3000000), ("742", 742), (" 42 ", 42), ("-3k", -3000), ("1.5k", 1), ("2.5M", 2),
     ("k", 0), ("1kk", 1000000), ("2147M", 2147000000), ("3000M", None), ("10K", None), ("1,200", None),
@@ -35,6 +36,7 @@ def test_follower_count_rule(spark):
 
 
 def test_marker_and_placeholder_repair(spark):
+    # Values made up for the test.
     saves = ["Local save in /data/art", "/a/Local save in/b", "local save in /x", None]
     got = [r[0] for r in _one_col(spark, saves).select(cleaning.remove_marker("v")).collect()]
     assert got == [" /data/art", "/a//b", "local save in /x", None]
@@ -142,7 +144,8 @@ def test_history_versions_treat_nulls_as_equal(spark):
     def row(minutes, fc):
         return (base + dt.timedelta(minutes=minutes), 0, minutes, 0, None, "p", None, "d", fc, None, None, None, None, None, False)
 
-    # Same content (with nulls) twice, a change, then back: three versions.
+    # Rows made up for the test: the same content (with nulls) twice, a
+    # change, then back: three versions.
     rows = [row(0, None), row(90, None), row(200, 5), row(300, None)]
     got = sorted((r["valid_from"], r["records"]) for r in history_versions(spark.createDataFrame(rows, schema), 3600).collect())
     assert [n for _, n in got] == [2, 1, 1]
@@ -159,6 +162,7 @@ def test_history_versions_with_hot_pin_buckets(spark):
     schema = T.StructType([T.StructField("timestamp", T.TimestampType()), T.StructField("partition", T.IntegerType()),
                            T.StructField("offset", T.LongType()), T.StructField("pos", T.IntegerType()),
                            *CLEAN_SCHEMA.fields])
+    # Rows made up for the test: one hot pin with 60 rows, one cold pin.
     rows = []
     for i in range(60):
         fc = i // 3  # every three rows the follower count changes

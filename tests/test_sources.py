@@ -70,6 +70,7 @@ def test_new_landed_stream_reads_each_file_once(spark, scratch):
 
 def test_topic_stand_in_round_trip(spark, scratch):
     topic = Topic.files(os.path.join(scratch, "log"))
+    # Payloads made up for the test.
     msgs = spark.createDataFrame([(b'{"a": 1}',), (b"[]",)], "value binary")
     write_topic(msgs, topic)
     got = read_topic(spark, topic).collect()
@@ -79,6 +80,7 @@ def test_topic_stand_in_round_trip(spark, scratch):
 
 def test_read_topic_offsets(spark, scratch):
     topic = Topic.files(os.path.join(scratch, "log"))
+    # Messages made up for the test: five offsets in each of two partitions.
     rows = [(None, b"x", "Pins", p, o, None, 0) for p in (0, 1) for o in range(5)]
     df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int")
     df.write.parquet(topic.path)
@@ -99,6 +101,7 @@ def test_versioned_table(spark, scratch):
 
 
 def test_kafka_options():
+    # Broker address, database URL and credentials are made up for the test.
     t = Topic.kafka("broker:9092", **{"kafka.security.protocol": "SSL"})
     assert t.options == {"kafka.bootstrap.servers": "broker:9092", "kafka.security.protocol": "SSL"}
     assert t.format == "kafka" and t.name == "Pins"
@@ -111,6 +114,7 @@ def test_kafka_read_and_stream_options():
 
     from eventflow.sources.topic import kafka_read_options, kafka_stream_options
 
+    # Broker address made up for the test.
     t = Topic.kafka("broker:9092")
     opts = kafka_read_options(t, starting={0: 5, 1: -2}, ending={0: 9, 1: 7}, min_partitions=64)
     assert opts["kafka.bootstrap.servers"] == "broker:9092" and opts["subscribe"] == "Pins"
