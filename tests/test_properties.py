@@ -1,5 +1,6 @@
 """Property tests on generated rows: exact round trips and agreement with
-the brute-force model."""
+the brute-force model.  Every record, body and count text here is made up by
+the generators for the test."""
 
 from __future__ import annotations
 
