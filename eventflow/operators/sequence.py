@@ -40,6 +40,9 @@ def sequence_neighbors(
         rows = rows.withColumn("_next_in", F.lead(value).over(w_in))
 
     ordered = F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))
+    # A partial aggregate of the input: each map task sends one summary row
+    # per (key, bucket).  Callers whose input is expensive to compute pass a
+    # materialised frame.
     summary = df.groupBy(*keys, bucket).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(ordered).alias("_first"),

@@ -276,7 +276,9 @@ def history_versions(
     huge history is spread over many tasks."""
     order = ["timestamp", "partition", "offset", "pos"]
     content = F.struct(*[F.col(c) for c in CLEAN_FIELDS])
-    rows = rows.filter(F.col("unique_id").isNotNull()).select(*order, "unique_id", content.alias("content"))
+    # Materialised once: the bucket statistics and both ordered scans read
+    # this copy instead of decoding the log again.
+    rows = rows.filter(F.col("unique_id").isNotNull()).select(*order, "unique_id", content.alias("content")).checkpoint()
     base = adaptive_time_bucket(rows, "unique_id", "timestamp", "_b", bucket_seconds, target_rows)
     seq = sequence_neighbors(base, ["unique_id"], "_b", order, "content", with_prev=True, with_ordinal=True)
     starts = seq.filter(
