@@ -54,7 +54,10 @@ def upsert_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge each pin's latest clean record of the log into the serving
     table, written as a new version in a fresh table folder."""
     root = run_folder(spark, "serving_upsert")
-    return upsert_latest(common.serving(spark, tables_dir), latest_snapshot(spark, tables_dir), root)
+    # The snapshot is both the new rows and the anti-join keys; it is
+    # materialised once so the log is decoded once.
+    latest = latest_snapshot(spark, tables_dir).checkpoint()
+    return upsert_latest(common.serving(spark, tables_dir), latest, root)
 
 
 def dedupe_rows(current: DataFrame, table_root: str) -> DataFrame:
