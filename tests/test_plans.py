@@ -50,3 +50,14 @@ def test_scan_reads_only_needed_columns(spark, data_root):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<value:binary,topic:string,timestamp:timestamp>" in plan
     assert "EqualTo(topic,Pins)" in plan
+
+
+# Jobs that decode two sources (the log and the landing bucket).
+TWO_SOURCES = {"reconcile_topic_landing"}
+
+
+@pytest.mark.parametrize("job", BATCH_JOBS, ids=[j.__name__ for j in BATCH_JOBS])
+def test_each_source_is_decoded_once(spark, data_root, job):
+    plan = _plan(job(spark, f"{data_root}/sf0.001"))
+    allowed = 2 if job.__name__ in TWO_SOURCES else 1
+    assert plan.count("from_json(ArrayType") <= allowed
