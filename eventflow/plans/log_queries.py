@@ -60,12 +60,16 @@ def _payload_digest(value) -> F.Column:
     return F.concat(F.sha2(value, 256), F.lit(":"), F.length(value).cast("string"))
 
 
-def first_copies(messages: DataFrame) -> DataFrame:
-    """Per distinct non-null payload: copies and the (partition, offset) of
-    the copy with the earliest timestamp (ties: partition, then offset)."""
-    keyed = messages.filter(F.col("value").isNotNull()).select(
+def payload_digests(messages: DataFrame) -> DataFrame:
+    """Digest, time and position of every message with a payload."""
+    return messages.filter(F.col("value").isNotNull()).select(
         _payload_digest(F.col("value")).alias("digest"), "timestamp", "partition", "offset"
     )
+
+
+def first_copies_of(keyed: DataFrame) -> DataFrame:
+    """Per digest: copies and the (partition, offset) of the copy with the
+    earliest timestamp (ties: partition, then offset)."""
     first = F.min(F.struct("timestamp", "partition", "offset"))
     return keyed.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), first.alias("_first")).select(
         "digest",
@@ -75,14 +79,20 @@ def first_copies(messages: DataFrame) -> DataFrame:
     )
 
 
+def first_copies(messages: DataFrame) -> DataFrame:
+    """Per distinct non-null payload: copies and the (partition, offset) of
+    the copy with the earliest timestamp (ties: partition, then offset)."""
+    return first_copies_of(payload_digests(messages))
+
+
 def later_copies(messages: DataFrame) -> DataFrame:
     """(partition, offset) of every message whose payload bytes an earlier
     message already carried (earliest by timestamp, then partition, then
-    offset).  Only digests and positions are shuffled."""
-    keyed = messages.filter(F.col("value").isNotNull()).select(
-        _payload_digest(F.col("value")).alias("digest"), "timestamp", "partition", "offset"
-    )
-    groups = first_copies(messages).filter(F.col("copies") >= 2)
+    offset).  Payloads are hashed once: the digest rows are checkpointed and
+    both the groups and the join read them; only digests and positions are
+    shuffled."""
+    keyed = payload_digests(messages).checkpoint()
+    groups = first_copies_of(keyed).filter(F.col("copies") >= 2)
     repeated = keyed.join(groups.select("digest", "first_partition", "first_offset"), "digest")
     is_first = (F.col("partition") == F.col("first_partition")) & (F.col("offset") == F.col("first_offset"))
     return repeated.filter(~is_first).select("partition", "offset")
