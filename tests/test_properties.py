@@ -25,7 +25,9 @@ RECORD = st.fixed_dictionaries(
     {f: (INT32 if f in ("index", "downloaded") else TEXT) for f in CONTRACT_FIELDS}
 )
 
-SETTINGS = settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+SETTINGS = settings(
+    max_examples=25, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture]
+)
 
 
 @SETTINGS
