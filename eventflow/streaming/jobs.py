@@ -228,20 +228,22 @@ def ingest_stream(
     return deliver(posts, write, checkpoint, trigger)
 
 
-def landing_writer(landing: str, quarantine: str) -> BatchWriter:
-    """A micro-batch writer that lands messages as single-line JSON records
-    under ``landing/batch_id=n`` and quarantines the others (with their text)
-    under ``quarantine/batch_id=n``; a replayed batch replaces its output."""
+def landing_writer(landing: str) -> BatchWriter:
+    """A micro-batch writer that lands messages in one pass under
+    ``landing/batch_id=n``: payloads that are exactly one JSON value as
+    single-line records in ``kind=landed``, the others with their partition,
+    offset and text in ``kind=quarantine``.  A replayed batch replaces its
+    own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         text = payload_text("value")
         valid = is_json_value(text)
-        batch.filter(valid).select(single_line_json(text).alias("value")).write.mode("overwrite").text(
-            f"{landing}/batch_id={batch_id}"
+        quarantined = F.to_json(F.struct("partition", "offset", text.alias("value_text")), {"ignoreNullFields": "false"})
+        out = batch.select(
+            F.when(valid, F.lit("landed")).otherwise(F.lit("quarantine")).alias("kind"),
+            F.when(valid, single_line_json(text)).otherwise(quarantined).alias("value"),
         )
-        batch.filter(~valid).select("partition", "offset", text.alias("value_text")).write.mode(
-            "overwrite"
-        ).parquet(f"{quarantine}/batch_id={batch_id}")
+        out.write.mode("overwrite").partitionBy("kind").text(f"{landing}/batch_id={batch_id}")
 
     return write
 
@@ -264,14 +266,10 @@ def scheduled_daily_batch(
     finishes its run so a run cleans what it landed."""
     trigger = {"processingTime": schedule} if schedule else {"availableNow": True}
     messages = read_topic_stream(spark, topic)
-    land = deliver(
-        messages, landing_writer(f"{landing}/records", f"{landing}/quarantine"), f"{checkpoint_root}/land", trigger
-    )
+    land = deliver(messages, landing_writer(landing), f"{checkpoint_root}/land", trigger)
     if not schedule:
         run_to_end(land)
-    records = (
-        spark.readStream.format("text").option("recursiveFileLookup", "true").load(f"{landing}/records")
-    )
+    records = spark.readStream.format("text").load(f"{landing}/batch_id=*/kind=landed")
     rows = clean_pins(explode_landed_records(records))
     clean = deliver(rows, batch_folder_writer(sink), f"{checkpoint_root}/clean", trigger)
     return land, clean
