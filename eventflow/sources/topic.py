@@ -76,8 +76,9 @@ def kafka_stream_options(
 
 def _start_filter(starts: dict[int, int]) -> Column:
     """Messages at or after their partition's start; partitions without a
-    start are read from their first message."""
-    cond = ~F.col("partition").isin(list(starts))
+    start (and messages a file log wrote without a partition) are read from
+    their first message."""
+    cond = F.col("partition").isNull() | ~F.col("partition").isin(list(starts))
     for p, o in starts.items():
         cond = cond | ((F.col("partition") == p) & (F.col("offset") >= o))
     return cond

@@ -135,3 +135,10 @@ def test_console_preview_prints_rows(spark, capsys):
     preview(df, n=1)
     out = capsys.readouterr().out
     assert "unique_id" in out and "pin-a" in out and "pin-b" not in out
+
+
+def test_start_filter_keeps_messages_without_partition(spark, scratch):
+    topic = Topic.files(os.path.join(scratch, "log"))
+    # Payloads made up for the test, written without partition or offset.
+    write_topic(spark.createDataFrame([(b'{"a": 1}',)], "value binary"), topic)
+    assert read_topic(spark, topic, starting={0: 10}).count() == 1
