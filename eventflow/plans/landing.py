@@ -48,7 +48,8 @@ def log_ends(spark: SparkSession, topic: Topic, starting: dict[int, int] | None)
 
 
 def _ends_of(messages: DataFrame) -> dict[int, int]:
-    rows = messages.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()
+    positioned = messages.filter(F.col("partition").isNotNull() & F.col("offset").isNotNull())
+    rows = positioned.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()
     return {r["partition"]: r["end"] for r in rows}
 
 

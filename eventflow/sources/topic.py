@@ -109,7 +109,7 @@ def read_topic(
         df = df.filter(_start_filter(starting))
     if ending:
         for p, o in ending.items():
-            df = df.filter((F.col("partition") != p) | (F.col("offset") < o))
+            df = df.filter(F.col("partition").isNull() | (F.col("partition") != p) | (F.col("offset") < o))
     return df
 
 
