@@ -67,3 +67,22 @@ def normalize_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     parsed = messages.filter(valid).select("partition", "offset", single_line_json(text).alias("record"))
     rejected = messages.filter(~valid).select("partition", "offset", text.alias("value_text"))
     return parsed, rejected
+
+
+LANDED_KIND = "landed"
+QUARANTINE_KIND = "quarantine"
+
+
+def landing_lines(messages: DataFrame) -> DataFrame:
+    """One JSON line per message, tagged with its ``kind``: a payload that is
+    exactly one JSON value becomes that value on one line (``landed``); any
+    other payload becomes its partition, offset and original text
+    (``quarantine``).  Written partitioned by kind, one pass lands and
+    quarantines a batch."""
+    text = payload_text("value")
+    valid = is_json_value(text)
+    quarantined = F.to_json(F.struct("partition", "offset", text.alias("value_text")), {"ignoreNullFields": "false"})
+    return messages.select(
+        F.when(valid, F.lit(LANDED_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias("kind"),
+        F.when(valid, single_line_json(text)).otherwise(quarantined).alias("value"),
+    )

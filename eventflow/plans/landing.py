@@ -22,7 +22,14 @@ from pyspark.sql import types as T
 
 from eventflow.functions.json import STRICT_JSON, ascii_json, is_json_value, payload_text, single_line_json
 from eventflow.operators.clean import clean_pins
-from eventflow.operators.decode import decode_landed, decode_messages, json_objects
+from eventflow.operators.decode import (
+    LANDED_KIND,
+    QUARANTINE_KIND,
+    decode_landed,
+    decode_messages,
+    json_objects,
+    landing_lines,
+)
 from eventflow.operators.generate import computed_once
 from eventflow.plans import common
 from eventflow.plans.log_queries import records_sql
@@ -90,26 +97,17 @@ def drain_topic(
     ``group_id``, so the next run starts after them.  Returns the landed
     records with their partition and offset (fixed to this run's range)."""
     messages, ends = bounded_read(spark, topic, starting)
-    text = payload_text("value")
-    valid = is_json_value(text)
-    quarantined = F.to_json(F.struct("partition", "offset", text.alias("value_text")), {"ignoreNullFields": "false"})
-    out = messages.select(
-        F.when(valid, F.lit(LANDED_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias("kind"),
-        F.when(valid, single_line_json(text)).otherwise(quarantined).alias("value"),
-    )
     (
-        out.write.mode("append")
+        landing_lines(messages)
+        .write.mode("append")
         .option("maxRecordsPerFile", records_per_file)
         .partitionBy("kind")
         .text(landing_root)
     )
     if commit_root is not None:
         commit_offsets(spark, commit_root, group_id, topic.name, ends)
-    return messages.filter(valid).select("partition", "offset", single_line_json(text).alias("record"))
-
-
-LANDED_KIND = "landed"
-QUARANTINE_KIND = "quarantine"
+    text = payload_text("value")
+    return messages.filter(is_json_value(text)).select("partition", "offset", single_line_json(text).alias("record"))
 
 
 def landed_folder(landing_root: str) -> str:

@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventflow.functions.json import is_json_value, payload_text, single_line_json
 from eventflow.operators.clean import clean_pins
-from eventflow.operators.decode import decode_messages, explode_records
+from eventflow.operators.decode import LANDED_KIND, decode_messages, explode_records, landing_lines
 from eventflow.operators.encode import encode_records
 from eventflow.operators.validate import accepted_posts, rejected_posts, validate_posts
 from eventflow.schemas import POST_SCHEMA
@@ -236,14 +235,7 @@ def landing_writer(landing: str) -> BatchWriter:
     own folder."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        text = payload_text("value")
-        valid = is_json_value(text)
-        quarantined = F.to_json(F.struct("partition", "offset", text.alias("value_text")), {"ignoreNullFields": "false"})
-        out = batch.select(
-            F.when(valid, F.lit("landed")).otherwise(F.lit("quarantine")).alias("kind"),
-            F.when(valid, single_line_json(text)).otherwise(quarantined).alias("value"),
-        )
-        out.write.mode("overwrite").partitionBy("kind").text(f"{landing}/batch_id={batch_id}")
+        landing_lines(batch).write.mode("overwrite").partitionBy("kind").text(f"{landing}/batch_id={batch_id}")
 
     return write
 
@@ -269,7 +261,7 @@ def scheduled_daily_batch(
     land = deliver(messages, landing_writer(landing), f"{checkpoint_root}/land", trigger)
     if not schedule:
         run_to_end(land)
-    records = spark.readStream.format("text").load(f"{landing}/batch_id=*/kind=landed")
+    records = spark.readStream.format("text").load(f"{landing}/batch_id=*/kind={LANDED_KIND}")
     rows = clean_pins(explode_landed_records(records))
     clean = deliver(rows, batch_folder_writer(sink), f"{checkpoint_root}/clean", trigger)
     return land, clean
