@@ -54,18 +54,22 @@ def clean_only(df: DataFrame) -> DataFrame:
 
 
 def posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received request bodies."""
     return spread(read_table(spark, tables_dir, POSTS))
 
 
 def landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects of the landing bucket (listing table)."""
     return spread(read_table(spark, tables_dir, LANDED))
 
 
 def serving(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The serving table as loaded so far."""
     return read_table(spark, tables_dir, SERVING)
 
 
 def commits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumer progress on the log."""
     return read_table(spark, tables_dir, COMMITS)
 
 
