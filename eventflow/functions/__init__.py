@@ -12,6 +12,7 @@ from eventflow.functions.cleaning import (
 from eventflow.functions.json import (
     ASCII_JSON,
     STRICT_JSON,
+    ascii_json,
     decode_records,
     is_json_value,
     json_shape,
@@ -24,6 +25,7 @@ from eventflow.functions.time import epoch_bucket, utc_day, utc_hour
 __all__ = [
     "ASCII_JSON",
     "STRICT_JSON",
+    "ascii_json",
     "decode_records",
     "epoch_bucket",
     "expand_magnitude",
