@@ -21,6 +21,7 @@ BATCH_JOBS = [
     pin_analytics.approx_distinct_pins_daily, pin_analytics.approx_distinct_tags_per_category,
     pin_analytics.approx_follower_quantiles, pin_analytics.stratified_sample_pins,
     ingest.post_body_rejects, ingest.clean_accepted_posts, ingest.duplicate_post_bodies, ingest.field_type_profile,
+    ingest.reject_reason_counts, pin_analytics.category_spelling_report,
     landing.clean_landed_pins, landing.purge_landed_json, landing.reconcile_topic_landing,
     landing.backfill_topic_from_landing, serving.upsert_serving_table, serving.dedupe_serving_table,
 ]
