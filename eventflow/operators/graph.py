@@ -55,6 +55,7 @@ def pagerank(
     tolerance: float = 1e-10,
     max_rounds: int = 500,
     check_every: int = 5,
+    broadcast_nodes: int = BROADCAST_NODES,
 ) -> DataFrame:
     """PageRank of a weighted directed graph with uniform teleport; nodes
     without out-links spread their rank uniformly.  Ranks sum to 1.
@@ -64,41 +65,32 @@ def pagerank(
     proportional to the fixed point of x = (1 - d) / N + d * P^T x, which
     needs no global sum per round; the ranks are normalised once at the end.
     Iteration stops when the largest relative change over ``check_every``
-    rounds is below ``tolerance``.  When the node count is at most
-    ``BROADCAST_NODES`` the rank vector is broadcast and, with the
-    transitions partitioned by target, a round needs no shuffle; above it,
-    rounds use shuffle joins."""
+    rounds is below ``tolerance``.
+
+    Up to ``broadcast_nodes`` nodes the rank vector is broadcast and, with
+    the transitions partitioned by target, a round needs no shuffle.  Above
+    it, nodes and transitions are hash-partitioned by node once, so a round
+    joins them without a shuffle and moves only the contributions."""
     nodes = nodes.select("node").checkpoint()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node"), F.lit(0.0).alias("rank"))
-    ship = F.broadcast if n <= BROADCAST_NODES else (lambda df: df)
     out_w = weighted_edges.groupBy("src").agg(F.sum("weight").alias("_out"))
-    # Partitioned by target once: with the rank vector broadcast, each round's
-    # sum per target then runs without any shuffle.
-    trans = (
-        weighted_edges.join(out_w, "src")
-        .select("src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
-        .repartition("dst")
-        .checkpoint()
+    trans = weighted_edges.join(out_w, "src").select(
+        "src", "dst", (F.col("weight") / F.col("_out")).alias("p")
     )
     base = (1.0 - damping) / n
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
+    if n <= broadcast_nodes:
+        step, nodes, ranks = _broadcast_rounds(trans, nodes, n, base, damping)
+    else:
+        step, nodes, ranks = _partitioned_rounds(trans, nodes, n, base, damping)
     previous = ranks
     for round_no in range(1, max_rounds + 1):
-        contrib = (
-            trans.join(ship(ranks.withColumnRenamed("node", "src")), "src")
-            .groupBy("dst")
-            .agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
-            .withColumnRenamed("dst", "node")
-        )
-        ranks = nodes.join(ship(contrib), "node", "left").select(
-            "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")
-        )
+        ranks = step(ranks)
         if round_no % check_every == 0 or round_no == max_rounds:
             ranks = ranks.checkpoint()
             delta = (
-                ranks.join(ship(previous.withColumnRenamed("x", "_prev")), "node")
+                ranks.join(previous.withColumnRenamed("x", "_prev"), "node")
                 .agg(F.max(F.abs(F.col("x") - F.col("_prev")) / F.col("x")).alias("d"))
                 .first()["d"]
             )
@@ -107,3 +99,47 @@ def pagerank(
                 break
     total = ranks.agg(F.sum("x")).first()[0]
     return ranks.select("node", (F.col("x") / F.lit(total)).alias("rank"))
+
+
+def _broadcast_rounds(trans: DataFrame, nodes: DataFrame, n: int, base: float, damping: float):
+    # Transitions partitioned by target once: with the rank vector broadcast,
+    # each round's sum per target runs without any shuffle.
+    trans = trans.repartition("dst").checkpoint()
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
+
+    def step(current: DataFrame) -> DataFrame:
+        contrib = (
+            trans.join(F.broadcast(current.withColumnRenamed("node", "src")), "src")
+            .groupBy("dst")
+            .agg(F.sum(F.col("x") * F.col("p")).alias("_in"))
+            .withColumnRenamed("dst", "node")
+        )
+        return nodes.join(F.broadcast(contrib), "node", "left").select(
+            "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")
+        )
+
+    return step, nodes, ranks
+
+
+def _partitioned_rounds(trans: DataFrame, nodes: DataFrame, n: int, base: float, damping: float):
+    # Nodes and transitions (by source) share one hash partitioning, fixed
+    # in number so adaptive execution keeps them aligned; each round moves
+    # only the contributions to their targets.
+    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nodes = nodes.repartition(parts, "node").checkpoint()
+    trans = trans.withColumnRenamed("src", "node").repartition(parts, "node").checkpoint()
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("x")).checkpoint()
+
+    def step(current: DataFrame) -> DataFrame:
+        contrib = (
+            trans.join(current, "node")
+            .select(F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("c"))
+            .repartition(parts, "node")
+            .groupBy("node")
+            .agg(F.sum("c").alias("_in"))
+        )
+        return nodes.join(contrib, "node", "left").select(
+            "node", (F.lit(base) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("x")
+        )
+
+    return step, nodes, ranks

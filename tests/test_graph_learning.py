@@ -108,7 +108,6 @@ def test_pagerank_with_dangling_node(spark):
     # A graph made up for the test; d has no links at all.
     edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("b", "c", 2.0)], "src string, dst string, weight double")
     nodes = spark.createDataFrame([(n,) for n in "abcd"], "node string")
-    got = {r["node"]: r["rank"] for r in pagerank(edges, nodes).collect()}
     n, d = 4, 0.85
     w = np.array([[0, 1, 0, 0], [1, 0, 2, 0], [0, 0, 0, 0], [0, 0, 0, 0]], dtype=float)
     out = w.sum(axis=1)
@@ -116,8 +115,10 @@ def test_pagerank_with_dangling_node(spark):
     for _ in range(3000):
         spread = np.where(out > 0, r / np.where(out > 0, out, 1), 0)
         r = (1 - d) / n + d * (w.T @ spread) + d * r[out == 0].sum() / n
-    for i, t in enumerate("abcd"):
-        assert got[t] == pytest.approx(r[i], rel=1e-7)
+    for limit in (1_000, 1):
+        got = {row["node"]: row["rank"] for row in pagerank(edges, nodes, broadcast_nodes=limit).collect()}
+        for i, t in enumerate("abcd"):
+            assert got[t] == pytest.approx(r[i], rel=1e-7)
 
 
 def test_category_classifier(spark, tables, snap):
@@ -133,3 +134,22 @@ def test_category_classifier(spark, tables, snap):
     assert all(p in train_labels for p in got.values())
     accuracy = sum(got[u] == labels[u] for u in test_ids) / len(test_ids)
     assert accuracy >= 0.75
+
+
+def test_pagerank_partitioned_path_matches(spark, tables, snap):
+    from pyspark.sql import functions as F
+
+    from eventflow.plans.pin_analytics import pin_tags, tag_pairs
+    from eventflow.plans.log_queries import latest_snapshot
+
+    s = latest_snapshot(spark, tables).select("unique_id", "category", "tag_list").checkpoint()
+    pairs = tag_pairs(s).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    edges = pairs.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), "weight").unionByName(
+        pairs.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst"), "weight")
+    )
+    nodes = pin_tags(s).select(F.col("tag").alias("node")).distinct()
+    small = {r["node"]: r["rank"] for r in pagerank(edges, nodes).collect()}
+    large = {r["node"]: r["rank"] for r in pagerank(edges, nodes, broadcast_nodes=1).collect()}
+    assert small.keys() == large.keys()
+    for k in small:
+        assert large[k] == pytest.approx(small[k], rel=1e-8)
