@@ -82,15 +82,17 @@ def pagerank(
     base = (1.0 - damping) / n
     if n <= broadcast_nodes:
         step, nodes, ranks = _broadcast_rounds(trans, nodes, n, base, damping)
+        ship = F.broadcast
     else:
         step, nodes, ranks = _partitioned_rounds(trans, nodes, n, base, damping)
+        ship = _same
     previous = ranks
     for round_no in range(1, max_rounds + 1):
         ranks = step(ranks)
         if round_no % check_every == 0 or round_no == max_rounds:
             ranks = ranks.checkpoint()
             delta = (
-                ranks.join(previous.withColumnRenamed("x", "_prev"), "node")
+                ranks.join(ship(previous.withColumnRenamed("x", "_prev")), "node")
                 .agg(F.max(F.abs(F.col("x") - F.col("_prev")) / F.col("x")).alias("d"))
                 .first()["d"]
             )
@@ -101,6 +103,10 @@ def pagerank(
     return ranks.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 
 
+def _same(df: DataFrame) -> DataFrame:
+    return df
+
+
 def _broadcast_rounds(trans: DataFrame, nodes: DataFrame, n: int, base: float, damping: float):
     # Transitions partitioned by target once: with the rank vector broadcast,
     # each round's sum per target runs without any shuffle.
