@@ -12,35 +12,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(
-    memberships: DataFrame, nodes: DataFrame, max_rounds: int = 100, checkpoint_every: int = 2
-) -> DataFrame:
-    """Connected components of nodes linked through shared keys.
-
-    ``memberships`` has columns ``node`` and ``key``: two nodes are linked
-    when they share a key.  Links are never expanded into node pairs: each
-    round, a key takes the smallest label among its nodes and a node the
-    smallest label among its keys (both partial aggregates, so a key shared
-    by a third of all nodes costs one row per task).  Labels start as the
-    node ids, so each node ends labelled with the smallest node id of its
-    component.  ``nodes`` (column ``node``) lists every node, linked or not.
-    Returns ``node, component``."""
-    edges = memberships.select("node", "key").distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for round_no in range(1, max_rounds + 1):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
-        offered = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("offer"))
-        updated = labels.join(offered, "node", "left").select(
-            "node",
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce("offer", "label") < F.col("label")).alias("changed"),
-        )
-        if round_no % checkpoint_every == 0 or round_no == max_rounds:
-            updated = updated.checkpoint()
-            if updated.filter("changed").limit(1).count() == 0:
-                return updated.select("node", F.col("label").alias("component"))
-        labels = updated.select("node", "label")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def connected_components(links: DataFrame) -> DataFrame:
+    """Connected components of the linked nodes.
+
+    ``links`` has columns ``a`` and ``b``; rows with a null are ignored.
+    Returns ``node, component`` for every node of a link, where the component
+    is its smallest node.
+
+    Each round hangs the neighbours of every node on the smallest of them,
+    first those above the node, then those below it.  Paths halve in length,
+    so a chain of a thousand nodes takes about ten rounds, and there is no
+    limit on their number.  A node's smallest neighbour is a partial aggregate
+    and the joins are plain equi-joins, so a node with very many links is
+    split like any skewed join key."""
+    links = links.select("a", "b").filter("a <> b").distinct().checkpoint()
+    state = _fingerprint(links)
+    while True:
+        both = links.union(links.select("b", "a"))
+        links = _hang(both, F.col("b") > F.col("a"))
+        downward = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+        links = _hang(downward, F.lit(True)).checkpoint()
+        before, state = state, _fingerprint(links)
+        if state == before:
+            break
+    roots = links.select(F.col("b").alias("node")).distinct()
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        roots.select("node", F.col("node").alias("component"))
+    )
+
+
+def _hang(links: DataFrame, moved) -> DataFrame:
+    """Link every node a's neighbours b for which ``moved`` holds, and a, to
+    the smallest of a and its neighbours; larger node first."""
+    lowest = links.groupBy("a").agg(F.min("b").alias("_low")).select("a", F.least("a", "_low").alias("_low"))
+    neighbours = links.filter(moved).join(lowest, "a").select(F.col("b").alias("a"), F.col("_low").alias("b"))
+    return neighbours.union(lowest.select("a", F.col("_low").alias("b"))).filter("a <> b").distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Number and checksum of the links, whatever their order."""
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
 
 
 # Largest rank vector (one row per node) shipped to every task instead of

@@ -27,7 +27,7 @@ def repost_links(snap: DataFrame) -> DataFrame:
     )
     by_title = snap.filter(
         title.isNotNull() & (title != "") & (words >= 3) & (title != F.lit("no title data available"))
-    ).select(F.col("unique_id").alias("node"), F.concat(F.lit("title:"), title).alias("key"))
+    ).select(F.col("unique_id").alias("node"), F.concat(F.lit("title:"), F.sha2(title, 256)).alias("key"))
     return by_image.unionByName(by_title)
 
 
@@ -36,12 +36,16 @@ def repost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     components); each pin with its cluster id (the smallest pin id in it)
     and the cluster's size."""
     snap = latest_snapshot(spark, tables_dir).select("unique_id", "image_src", "title").checkpoint()
-    nodes = snap.select(F.col("unique_id").alias("node"))
-    comps = connected_components(repost_links(snap), nodes)
-    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return comps.join(sizes, "component").select(
-        F.col("node").alias("unique_id"), F.col("component").alias("cluster_id"), "cluster_size"
+    shared = repost_links(snap)
+    # A star per key: its pins are linked to the smallest of them, not to each other.
+    centres = shared.groupBy("key").agg(F.min("node").alias("b"))
+    links = shared.join(centres, "key").select(F.col("node").alias("a"), "b")
+    groups = connected_components(links).withColumnRenamed("node", "unique_id")
+    named = snap.select("unique_id").join(groups, "unique_id", "left").select(
+        "unique_id", F.coalesce("component", "unique_id").alias("cluster_id")
     )
+    sizes = named.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return named.join(sizes, "cluster_id").select("unique_id", "cluster_id", "cluster_size")
 
 
 def tag_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:

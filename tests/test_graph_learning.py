@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 
@@ -58,15 +59,14 @@ def test_repost_clusters(spark, tables, snap):
     assert got == want
 
 
-def test_connected_components_chain(spark):
-    # Links made up for the test: a chain a-b-c-d through distinct keys plus
-    # an isolated node e.
-    links = spark.createDataFrame(
-        [("d", "k1"), ("c", "k1"), ("c", "k2"), ("b", "k2"), ("b", "k3"), ("a", "k3")], "node string, key string"
-    )
-    nodes = spark.createDataFrame([(n,) for n in "abcde"], "node string")
-    got = {r["node"]: r["component"] for r in connected_components(links, nodes).collect()}
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "a", "e": "e"}
+def test_connected_components_of_a_long_chain(spark):
+    # Links made up for the test: a shuffled chain of 1,000 nodes, a star and
+    # a node linked to itself.
+    order = list(range(1000))
+    random.Random(1).shuffle(order)
+    links = [*zip(order, order[1:]), *((5000 + i, 5003) for i in range(6)), (7000, 7000), (None, 1)]
+    got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert got == {n: 0 for n in order} | {5000 + i: 5000 for i in range(6)}
 
 
 def _pagerank_dense(tags, weights, d=0.85):
