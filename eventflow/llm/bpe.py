@@ -24,9 +24,9 @@ from eventflow.llm.common import documents, map_batches, text_blocks
 # One word in so many ends a chunk, on average.
 CHUNK_WORDS = 128
 # Entries kept of each kind before the older half is dropped.
-KEPT_WORDS = 400_000
-KEPT_CHUNKS = 20_000
-KEPT_JOINS = 200_000
+KEPT_WORDS = 300_000
+KEPT_CHUNKS = 4_000
+KEPT_JOINS = 50_000
 
 Codes = tuple[bytes, bytes, int]  # ids in decimal and tokens, both joined by spaces, and their number
 
@@ -63,25 +63,28 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.tokens = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
+        ids = range(self.tokenizer.get_vocab_size())
+        self.tokens = [(self.tokenizer.id_to_token(i) or "").encode() for i in ids]
+        self.numbers = [str(i).encode() for i in ids]
+        self.joins_tokens = self.tokenizer.decoder is None
         self.words, self.chunks = _Memory(KEPT_WORDS), _Memory(KEPT_CHUNKS)
         self.joins = _Memory(KEPT_JOINS)
         probe = ["a", "b", "a b", " a\n\tb "]
         a, b, spaced, padded = (e.ids for e in self._encode(probe))
-        self.by_word = a + b == spaced == padded and self.tokenizer.decoder is None
+        self.by_word = a + b == spaced == padded and self.joins_tokens
 
     def _encode(self, texts: list[str]) -> list:
         return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
     def _codes(self, texts: list[bytes]) -> list[Codes]:
-        out = []
+        out, numbers, tokens = [], self.numbers, self.tokens
         for e in self._encode([t.decode() for t in texts]):
             ids = e.ids
-            if self.tokenizer.decoder is None:
-                decoded = " ".join([self.tokens[i] for i in ids])
+            if self.joins_tokens:
+                decoded = b" ".join([tokens[i] for i in ids])
             else:
-                decoded = self.tokenizer.decode(ids, skip_special_tokens=False)
-            out.append((" ".join(map(str, ids)).encode(), decoded.encode(), len(ids)))
+                decoded = self.tokenizer.decode(ids, skip_special_tokens=False).encode()
+            out.append((b" ".join([numbers[i] for i in ids]), decoded, len(ids)))
         return out
 
     def encode(self, texts: list[bytes]) -> list[Codes]:
