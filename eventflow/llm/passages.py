@@ -30,6 +30,8 @@ MIN_WORDS = 50
 WINDOW = 40
 BANDS = 2
 SIMILARITY = 0.8
+# A passage around an anchor goes on for so many words on one side at least.
+SIDE_WORDS = 12
 # Words that may differ before the texts must agree again.
 GAP = 4
 AGREE = 3
@@ -49,27 +51,35 @@ def anchor_positions(shingles: np.ndarray) -> np.ndarray:
 
 def passage_anchors(docs: DataFrame) -> DataFrame:
     """``anchor`` (shingle hash), doc_id and word ``place`` of every anchor of
-    the texts long enough to hold a passage; each anchor once per text."""
+    the texts long enough to hold a passage, with short hashes of the words
+    ``before`` and ``after`` it (0 at a text's edge); each anchor once per
+    text."""
 
     def run(batch: pa.RecordBatch):
         for row, block in text_blocks(batch.column(1)):
-            words, anchors, places, rows = block.word_hashes(), [], [], []
+            words, anchors, places, rows, sides = block.word_hashes(), [], [], [], []
             for i, (a, b) in enumerate(zip(block.word_bounds, block.word_bounds[1:])):
                 if b - a >= MIN_WORDS:
                     shingles = shingle_hashes(words[a:b], SHINGLE_WORDS)
                     at = anchor_positions(shingles)
                     own, first = np.unique(shingles[at], return_index=True)
                     anchors.append(own)
-                    places.append(at[first])
+                    at = at[first]
+                    places.append(at)
+                    side = shingle_hashes(words[a:b], SIDE_WORDS)
+                    side = np.concatenate([(side >> np.uint64(33)).astype(np.int32) + 1, np.zeros(SIDE_WORDS + SHINGLE_WORDS, np.int32)])
+                    before = np.where(at >= SIDE_WORDS, side[np.maximum(at - SIDE_WORDS, 0)], 0)
+                    sides.append(np.stack([before, side[at + SHINGLE_WORDS]]))
                     rows.append(np.full(len(own), row + i))
             if rows:
                 yield {
                     "anchor": np.concatenate(anchors).view(np.int64),
                     "doc_id": batch.column(0).take(pa.array(np.concatenate(rows))),
                     "place": np.concatenate(places).astype(np.int64),
+                    **dict(zip(("before", "after"), np.concatenate(sides, axis=1).astype(np.int32))),
                 }
 
-    return map_batches(docs.select("doc_id", "text"), run, "anchor long, doc_id long, place long")
+    return map_batches(docs.select("doc_id", "text"), run, "anchor long, doc_id long, place long, before int, after int")
 
 
 def _follow(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
@@ -141,9 +151,11 @@ def find_repeated_passages(docs: DataFrame, job: str = "passages") -> DataFrame:
     no rows.  Rows that share an id are not compared with each other."""
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     anchors = keep_table(passage_anchors(docs), job, "anchors")
-    firsts = anchors.groupBy("anchor").agg(F.min(F.struct("doc_id", "place")).alias("f"), F.max("doc_id").alias("_last"))
-    firsts = firsts.filter("f.doc_id <> _last").select("anchor", F.col("f.doc_id").alias("first_doc_id"), F.col("f.place").alias("_at"))
-    met = anchors.join(firsts, "anchor").filter("doc_id <> first_doc_id")
+    first = F.min(F.struct("doc_id", "place", "before", "after")).alias("f")
+    firsts = anchors.groupBy("anchor").agg(first, F.max("doc_id").alias("_last")).filter("f.doc_id <> _last")
+    firsts = firsts.select("anchor", F.col("f.doc_id").alias("first_doc_id"), F.col("f.place").alias("_at"), "f")
+    goes_on = "(before = f.before and before <> 0) or (after = f.after and after <> 0)"
+    met = anchors.join(firsts, "anchor").filter("doc_id <> first_doc_id").filter(goes_on)
     places = F.collect_list(F.struct("place", "_at", "anchor")).alias("places")
     pairs = keep_table(met.groupBy("doc_id", "first_doc_id").agg(places), job, "pairs")
     involved = pairs.select("doc_id").union(pairs.select("first_doc_id")).distinct()
