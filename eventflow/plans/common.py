@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import decode_messages
 from eventflow.schemas import CLEAN_FIELDS, TOPIC
-from eventflow.sources.tables import read_table, spread
+from eventflow.sources.tables import read_table, spread, stream_path
 from eventflow.sources.topic import Topic, read_topic
 
 MESSAGES = "pin_messages"
@@ -24,7 +24,7 @@ MESSAGE_ID = ("partition", "offset", "timestamp")
 
 def log_topic(tables_dir: str) -> Topic:
     """The message log of a deployment, stored with the other tables."""
-    return Topic.files(tables_dir, name=TOPIC, glob=f"{MESSAGES}.parquet")
+    return Topic.files(stream_path(tables_dir, MESSAGES), name=TOPIC)
 
 
 def log_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

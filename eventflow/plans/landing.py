@@ -172,10 +172,6 @@ def clean_landed_pins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_objects(json_objects(common.landed(spark, tables_dir)))
 
 
-# Uploads may reach the listing out of order by up to this much; objects
-# this close to the newest consumed upload are checked by name again.
-CONSUME_SKEW = dt.timedelta(hours=1)
-
 _CONSUMED_SCHEMA = T.StructType(
     [T.StructField("object_name", T.StringType()), T.StructField("created_at", T.TimestampType())]
 )
@@ -187,32 +183,28 @@ def consume_new(
     state_root: str,
     sink_root: str,
     since: dt.datetime | None = None,
-    skew: dt.timedelta = CONSUME_SKEW,
 ) -> DataFrame:
     """Clean the objects no earlier run has read and append them to the sink
     (one ``run=<id>`` folder per run; the sink reads as one table).
 
     The names and upload times of consumed objects are kept in the
-    checkpoint table at ``state_root``; ``since`` says that every object
-    uploaded at or before it was read before the first run.  Each run first
-    keeps only objects uploaded after the newest consumed upload (less
-    ``skew``), a filter that reaches the listing scan, and compares names
-    only for those, so the name join stays as small as the new uploads.  The
-    sink commits before the consumed names are recorded, so a failure in
-    between repeats the batch rather than losing it.  Returns the rows this
-    run wrote."""
+    checkpoint table at ``state_root``, and an object counts as read only if
+    both are there: one that is listed late is read whatever its upload time,
+    and one uploaded anew under an old name is read again.  ``since`` says
+    that every object uploaded at or before it was read before the first run.
+    The comparison moves names and times, not contents.  The sink commits
+    before the consumed names are recorded, so a failure in between repeats
+    the batch rather than losing it.  Returns the rows this run wrote."""
     consumed = read_versioned(spark, state_root, _CONSUMED_SCHEMA)
-    newest = consumed.agg(F.max("created_at")).first()[0]
-    fresh = objects
-    if since is not None:
-        fresh = fresh.filter(F.col("created_at") > F.lit(since))
-    if newest is not None:
-        fresh = fresh.filter(F.col("created_at") > F.lit(newest - skew))
-        recent = consumed.filter(F.col("created_at") > F.lit(newest - skew)).select("object_name")
-        fresh = fresh.join(recent, "object_name", "left_anti")
+    fresh = objects if since is None else objects.filter(F.col("created_at") > F.lit(since))
+    identity = ("object_name", "created_at")
+    unread = fresh.select(*identity).subtract(consumed.select(*identity)).checkpoint()
+    named = unread.select(F.col("object_name").alias("_name"), F.col("created_at").alias("_at"))
+    same = F.col("object_name").eqNullSafe(F.col("_name")) & F.col("created_at").eqNullSafe(F.col("_at"))
+    fresh = fresh.join(named, same, "left_semi")
     written = f"{sink_root.rstrip('/')}/run={uuid.uuid4().hex}"
     clean_objects(fresh).write.mode("errorifexists").parquet(written)
-    append_version(fresh.groupBy("object_name").agg(F.max("created_at").alias("created_at")), state_root)
+    append_version(unread, state_root)
     return spark.read.parquet(written)
 
 

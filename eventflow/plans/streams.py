@@ -16,7 +16,7 @@ from eventflow.plans import common
 from eventflow.plans.log_queries import LOG_RECORDS_SQL
 from eventflow.schemas import CLEAN_FIELDS, CLEAN_SCHEMA, CONTRACT_FIELDS, ENVELOPE_SCHEMA
 from eventflow.session import run_folder
-from eventflow.sources.tables import read_parquet_or_empty
+from eventflow.sources.tables import read_parquet_or_empty, stream_path
 from eventflow.sources.topic import Topic
 from eventflow.streaming import jobs
 
@@ -63,7 +63,7 @@ def deliver_clean_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
     out, ck = _stream_run(spark, "deliver")
     jobs.run_to_end(jobs.deliver_tagged(spark, common.log_topic(tables_dir), out, ck, ONCE))
     tagged = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-    return read_parquet_or_empty(spark, out, tagged).select(*CLEAN_FIELDS, "batch_id")
+    return read_parquet_or_empty(spark, out, tagged).select(*CLEAN_FIELDS, F.col("batch_id").cast("bigint"))
 
 
 def scan_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def ingest_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingest job on the bodies as a stream and return the accepted
     records."""
     run = run_folder(spark, "ingest_stream")
-    posts = jobs.read_posts_stream(spark, tables_dir, glob=f"{common.POSTS}.parquet")
+    posts = jobs.read_posts_stream(spark, stream_path(tables_dir, common.POSTS))
     query = jobs.ingest_stream(
         spark, posts, Topic.files(f"{run}/log"), f"{run}/accepted", f"{run}/rejects", f"{run}/checkpoint", ONCE
     )

@@ -11,6 +11,12 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """The table's path as a pattern: a file stream takes a single file only
+    by pattern, and a folder of part files either way."""
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read the table ``name`` from ``tables_dir``; filters and projections
     applied afterwards reach the Parquet scan."""

@@ -74,14 +74,10 @@ def deliver(
     return w.start()
 
 
-def run_to_end(query: StreamingQuery, timeout_seconds: int = 3600) -> None:
-    """Wait for an ``availableNow`` query to finish; re-raise its error."""
-    query.awaitTermination(timeout_seconds)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"streaming query {query.name or query.id} did not finish")
-    if query.exception() is not None:
-        raise query.exception()
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait for an ``availableNow`` query to finish, however long it takes;
+    its error is raised here."""
+    query.awaitTermination()
 
 
 def stream_to_table(

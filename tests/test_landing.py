@@ -206,3 +206,15 @@ def test_ascii_json_escapes(spark):
     for (t,), r in zip([(t,) for t in texts], df.select(ascii_json(F.col("t")).alias("a")).collect()):
         assert r["a"].isascii()
         assert json.loads(r["a"]) == json.loads(t)
+
+
+def test_late_listed_object_is_read_once(spark, scratch):
+    # Objects made up for the test: the second run's new one is older than
+    # all that were read before.
+    row = lambda name, day: (name, "application/json", dt.datetime(2026, 2, day), '{"unique_id": "%s", "title": "t"}' % name)
+    schema = "object_name string, content_type string, created_at timestamp, data string"
+    run = lambda rows: ld.consume_new(spark, spark.createDataFrame(rows, schema), f"{scratch}/state", f"{scratch}/sink").count()
+    seen = [row("a.json", 10), row("b.json", 20)]
+    assert run(seen) == 2
+    assert run([*seen, row("c.json", 1)]) == 1
+    assert run([*seen, row("c.json", 1)]) == 0
