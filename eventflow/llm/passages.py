@@ -95,9 +95,9 @@ def _follow(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
                 break
             k, step = min(k + step, n), step * 4
         i, j = i + k, j + k
+        x, y = a[i : i + GAP + AGREE].tolist(), b[j : j + GAP + AGREE].tolist()
         for di, dj in _EDITS:
-            x, y = a[i + di : i + di + AGREE], b[j + dj : j + dj + AGREE]
-            if len(x) == AGREE == len(y) and (x == y).all():
+            if di + AGREE <= len(x) and x[di : di + AGREE] == y[dj : dj + AGREE]:
                 i, j = i + di, j + dj
                 break
         else:
