@@ -2,6 +2,7 @@
 
     python -m eventflow list
     python -m eventflow run daily_category_counts --tables /data/tables --out /data/out/daily
+    python -m eventflow run daily_batch_clean --tables /data/tables --state /data/state --out /data/out/new
 
 ``run`` builds the job's DataFrame over the tables folder and writes it as
 Parquet (or shows it with ``--show``).  The Spark session comes from the
@@ -45,6 +46,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding the input tables")
+    run.add_argument("--state", help="folder where the job remembers what its earlier runs have done")
     run.add_argument("--out", help="where to write the result as Parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows instead of writing")
     args = parser.parse_args(argv)
@@ -58,8 +60,12 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     if not args.out and not args.show:
         parser.error("give --out or --show")
+    takes_state = "state_dir" in inspect.signature(registry[args.job]).parameters
+    if args.state and not takes_state:
+        parser.error(f"{args.job} keeps no state between runs")
+    options = {"state_dir": args.state} if args.state else {}
     spark = SparkSession.builder.appName(f"eventflow-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.tables)
+    result = registry[args.job](spark, args.tables, **options)
     if args.show:
         result.show(args.show, truncate=False)
     else:

@@ -16,6 +16,7 @@ from eventflow.functions.json import (
     decode_records,
     is_json_value,
     json_shape,
+    mark_strings,
     payload_text,
     single_line_json,
 )
@@ -35,6 +36,7 @@ __all__ = [
     "is_json_value",
     "json_shape",
     "lenient_int",
+    "mark_strings",
     "normalized_tags",
     "payload_text",
     "remove_marker",

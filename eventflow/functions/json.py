@@ -85,6 +85,18 @@ def decode_records(text: Column | str, schema: T.StructType = WIRE_SCHEMA) -> Co
     return F.when(is_json_value(t), F.from_json(t, T.ArrayType(schema), STRICT_JSON))
 
 
+def mark_strings(text: Column | str) -> Column:
+    """A valid JSON text in which every string, keys included, starts with an
+    additional 's'.
+
+    Read as text, a string value can then be told from any other value.
+    Escaped backslashes and quotes are first written as \\u escapes, so every
+    quote left begins or ends a string."""
+    t = F.replace(_col(text), F.lit("\\\\"), F.lit("\\u005c"))
+    t = F.replace(t, F.lit('\\"'), F.lit("\\u0022"))
+    return F.regexp_replace(t, '"([^"]*)"', '"s$1"')
+
+
 def single_line_json(text: Column | str) -> Column:
     """A valid JSON text rewritten on one line.
 

@@ -76,7 +76,7 @@ def pagerank(
     proportional to the fixed point of x = (1 - d) / N + d * P^T x, which
     needs no global sum per round; the ranks are normalised once at the end.
     Iteration stops when the largest relative change over ``check_every``
-    rounds is below ``tolerance``.
+    rounds is below ``tolerance``; RuntimeError if ``max_rounds`` don't suffice.
 
     Up to ``broadcast_nodes`` nodes the rank vector is broadcast and, with
     the transitions partitioned by target, a round needs no shuffle.  Above
@@ -110,6 +110,8 @@ def pagerank(
             previous = ranks
             if delta is not None and delta < tolerance:
                 break
+    else:
+        raise RuntimeError(f"ranks still change by {delta} after {max_rounds} rounds")
     total = ranks.agg(F.sum("x")).first()[0]
     return ranks.select("node", (F.col("x") / F.lit(total)).alias("rank"))
 

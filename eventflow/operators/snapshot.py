@@ -18,11 +18,3 @@ def latest_per_key(df: DataFrame, key: str, order: list[str], values: list[str])
     packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in values])
     latest = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.max(packed).alias("_latest"))
     return latest.select(*[F.col("_latest")[c].alias(c) for c in values])
-
-
-def first_per_key(df: DataFrame, key: str, order: list[str], values: list[str]) -> DataFrame:
-    """One row per ``key`` (NULL keys included): the ``values`` of the row
-    that is smallest by ``order``."""
-    packed = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)], *[F.col(c) for c in values])
-    first = df.groupBy(key).agg(F.min(packed).alias("_first"), F.count(F.lit(1)).alias("copies"))
-    return first.select(key, "copies", *[F.col("_first")[c].alias(c) for c in values])

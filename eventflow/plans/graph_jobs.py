@@ -35,7 +35,7 @@ def repost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of pins linked by a shared image or title (connected
     components); each pin with its cluster id (the smallest pin id in it)
     and the cluster's size."""
-    snap = latest_snapshot(spark, tables_dir).select("unique_id", "image_src", "title").checkpoint()
+    snap = latest_snapshot(spark, tables_dir, "unique_id", "image_src", "title").checkpoint()
     shared = repost_links(snap)
     # A star per key: its pins are linked to the smallest of them, not to each other.
     centres = shared.groupBy("key").agg(F.min("node").alias("b"))
@@ -51,7 +51,7 @@ def repost_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tag_graph_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of tags in the co-occurrence graph of the latest pin
     records (damping 0.85; edge weight = pins carrying both tags)."""
-    snap = latest_snapshot(spark, tables_dir).select("unique_id", "category", "tag_list").checkpoint()
+    snap = latest_snapshot(spark, tables_dir, "unique_id", "category", "tag_list").checkpoint()
     pairs = tag_pairs(snap).groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).cast("double").alias("weight"))
     edges = pairs.select(F.col("tag_a").alias("src"), F.col("tag_b").alias("dst"), "weight").unionByName(
         pairs.select(F.col("tag_b").alias("src"), F.col("tag_a").alias("dst"), "weight")

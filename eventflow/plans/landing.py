@@ -16,11 +16,13 @@ import datetime as dt
 import math
 import uuid
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventflow.functions.json import STRICT_JSON, ascii_json, is_json_value, payload_text, single_line_json
+from eventflow.functions.json import ascii_json, is_json_value, payload_text, single_line_json
+from eventflow.functions.redact import without_key
 from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import (
     LANDED_KIND,
@@ -35,7 +37,7 @@ from eventflow.plans import common
 from eventflow.plans.log_queries import records_sql
 from eventflow.schemas import DRAIN_GROUP, LANDED_SCHEMA, TOPIC
 from eventflow.sources.commits import commit_offsets, group_positions, own_commits, positions_of
-from eventflow.session import run_folder
+from eventflow.session import run_folder, ship_package
 from eventflow.sources.landing import write_json_lines
 from eventflow.sources.tables import path_exists
 from eventflow.sources.topic import Topic, read_topic, write_topic
@@ -120,11 +122,14 @@ def quarantine_folder(landing_root: str) -> str:
     return f"{landing_root.rstrip('/')}/kind={QUARANTINE_KIND}"
 
 
-def land_topic_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Drain the log into a fresh landing folder, resuming after the drain
-    group's commits (from the deployment's commit table and this job's own
-    commit table), and return the landed records."""
-    run = run_folder(spark, "drain")
+def land_topic_messages(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Drain the log into a landing folder, resuming after the drain group's
+    commits (from the deployment's commit table and this job's own commit
+    table), and return the landed records.
+
+    With ``state_dir`` the landing folder and commits are kept there, so the
+    next run lands only what came since; without it each run starts anew."""
+    run = state_dir or run_folder(spark, "drain")
     commit_root = f"{run}/commits"
     history = common.commits(spark, tables_dir).unionByName(own_commits(spark, commit_root))
     return drain_topic(
@@ -247,10 +252,13 @@ def run_daily_batch(
     return consume_new(spark, objects, f"{work_root}/consumed", sink_root)
 
 
-def daily_batch_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def daily_batch_clean(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Run the daily batch job once over the deployment's log, commits and
-    landing bucket, with fresh job state and sink."""
-    run = run_folder(spark, "daily_batch")
+    landing bucket.
+
+    With ``state_dir`` the job's state and sink are kept there, so the next
+    run cleans only what came since; without it each run starts anew."""
+    run = state_dir or run_folder(spark, "daily_batch")
     return run_daily_batch(
         spark,
         common.log_topic(tables_dir),
@@ -312,52 +320,39 @@ def compact_landing_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compact_objects(compactable(common.landed(spark, tables_dir)), run)
 
 
-def _without_key(obj: Column, key: str) -> Column:
-    return F.to_json(F.map_filter(obj, lambda k, v: k != F.lit(key)))
+def redacted(objects: DataFrame, key: str) -> Column:
+    """For a '.json' object holding one JSON value in which the value itself
+    or an element of a top-level array is an object with ``key``: its text
+    with every such key removed; NULL for other objects.
+
+    Only contents that may name the key, plainly or with an escape, reach
+    the Python function."""
+    ship_package(objects.sparkSession)
+
+    @F.pandas_udf("string")
+    def remove(data: pd.Series) -> pd.Series:
+        return data.map(lambda text: without_key(text, key))
+
+    data = F.col("data")
+    named = data.contains(key) | data.contains("\\u")
+    return remove(F.when(F.col("object_name").endswith(".json") & named & is_json_value(data), data))
 
 
 def redacted_records(objects: DataFrame, key: str = "poster_name") -> DataFrame:
-    """For '.json' objects holding one JSON value in which the value itself
-    or an element of a top-level array is an object with ``key``: the value
-    with every such key removed (``source_object``, ``record``)."""
-    docs = json_objects(objects).filter(is_json_value("data"))
-    as_map = F.from_json("data", T.MapType(T.StringType(), T.VariantType()), STRICT_JSON)
-    as_list = F.from_json("data", T.ArrayType(T.VariantType()), STRICT_JSON)
-    first = F.regexp_extract("data", r"^\s*(.)", 1)
-
-    def elem_map(e: Column) -> Column:
-        return F.try_variant_get(e, "$", "map<string,variant>")
-
-    def elem_json(e: Column) -> Column:
-        m = elem_map(e)
-        return F.when(F.map_contains_key(m, F.lit(key)), _without_key(m, key)).otherwise(
-            F.coalesce(F.to_json(e), F.lit("null"))
-        )
-
-    obj_hit = F.map_contains_key(as_map, F.lit(key))
-    arr_hit = F.exists(as_list, lambda e: F.coalesce(F.map_contains_key(elem_map(e), F.lit(key)), F.lit(False)))
-    arr_json = F.concat(F.lit("["), F.array_join(F.transform(as_list, elem_json), ","), F.lit("]"))
-    record = (
-        F.when((first == "{") & F.coalesce(obj_hit, F.lit(False)), _without_key(as_map, key))
-        .when((first == "[") & F.coalesce(arr_hit, F.lit(False)), arr_json)
-    )
-    out = computed_once(docs.select(F.col("object_name").alias("source_object"), record.alias("record")))
-    return out.filter(F.col("record").isNotNull())
+    """``source_object`` and new content (``record``) of the objects that
+    hold ``key``."""
+    records = objects.select(F.col("object_name").alias("source_object"), redacted(objects, key).alias("record"))
+    return computed_once(records).filter(F.col("record").isNotNull())
 
 
 def redact_landing(objects: DataFrame, table_root: str, key: str = "poster_name") -> DataFrame:
     """Replace each object holding ``key`` by its redacted content in a new
     version of the landing table at ``table_root``; other objects are kept
     unchanged.  Returns the replaced objects' new records."""
-    red = redacted_records(objects, key)
-    replaced = objects.join(
-        red.select(F.col("source_object").alias("object_name"), F.col("record").alias("_new")), "object_name", "left"
-    )
-    rewritten = replaced.select(
-        *[F.coalesce("_new", "data").alias("data") if c == "data" else F.col(c) for c in LANDED_SCHEMA.fieldNames()]
-    )
-    write_version(rewritten, table_root)
-    return red
+    kept = [c for c in LANDED_SCHEMA.fieldNames() if c != "data"]
+    rewritten = objects.select(*kept, F.coalesce(redacted(objects, key), "data").alias("data"))
+    write_version(rewritten.select(*LANDED_SCHEMA.fieldNames()), table_root)
+    return redacted_records(objects, key)
 
 
 def redact_landed_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -409,8 +404,8 @@ def read_landed_inferred(spark: SparkSession, path: str) -> DataFrame:
 
     Inference runs case-sensitively; a key that differs only in case from
     another key (``Title`` beside ``title``) would make the columns
-    ambiguous, so only its lower-case spelling is kept as a column (the
-    drift report counts such keys)."""
+    ambiguous, so one spelling is kept as a column, the lower-case one if
+    there is one (the drift report counts such keys)."""
     key = "spark.sql.caseSensitive"
     before = spark.conf.get(key)
     spark.conf.set(key, "true")
@@ -418,8 +413,8 @@ def read_landed_inferred(spark: SparkSession, path: str) -> DataFrame:
         inferred = spark.read.option("recursiveFileLookup", "true").json(path).schema
     finally:
         spark.conf.set(key, before)
-    lower = [f.name.lower() for f in inferred.fields]
-    kept = [f for f in inferred.fields if lower.count(f.name.lower()) == 1 or f.name == f.name.lower()]
+    # Lower case sorts last, so it replaces other spellings.
+    kept = list({f.name.lower(): f for f in sorted(inferred.fields, key=lambda f: f.name)}.values())
     return spark.read.schema(T.StructType(kept)).option("recursiveFileLookup", "true").json(path)
 
 

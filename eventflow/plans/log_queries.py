@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.cleaning import follower_count_value, is_informative, repair_split_text
-from eventflow.functions.json import json_shape, payload_text
+from eventflow.functions.json import json_shape, mark_strings, payload_text
 from eventflow.functions.time import utc_day, utc_hour
 from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import decode_messages
@@ -41,12 +41,12 @@ def clean_topic_pins(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common.clean_only(common.clean_log(spark, tables_dir, keep=()))
 
 
-def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_snapshot(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
     """Most recent clean row per pin: latest message timestamp, then larger
     partition, larger offset, later array element.  Rows without a pin id
-    are left out."""
+    are left out.  With ``columns`` only those are shuffled and returned."""
     rows = common.clean_log(spark, tables_dir, keep=common.MESSAGE_ID, pos_col="pos")
-    return latest_per_key(rows, "unique_id", ["timestamp", "partition", "offset", "pos"], list(CLEAN_FIELDS))
+    return latest_per_key(rows, "unique_id", ["timestamp", "partition", "offset", "pos"], list(columns or CLEAN_FIELDS))
 
 
 def latest_pin_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,13 +222,18 @@ def schema_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = common.log_messages(spark, tables_dir)
     text = payload_text("value")
     shape = json_shape(text)
+    # With strings marked, no string element can look like an object.
+    marked = mark_strings(text)
     elements = (
-        F.when(shape == "object", F.array(text))
-        .when(shape == "array", F.from_json(text, "array<string>"))
+        F.when(shape == "object", F.array(marked))
+        .when(shape == "array", F.filter(F.from_json(marked, "array<string>"), lambda e: e.startswith("{")))
     )
     objs = explode_computed(m, elements, "obj", keep=["partition", "offset"])
     keys = explode_computed(
-        objs, F.array_distinct(F.json_object_keys("obj")), "key_name", keep=["partition", "offset"]
+        objs,
+        F.array_distinct(F.transform(F.json_object_keys("obj"), lambda k: F.substr(k, F.lit(2)))),
+        "key_name",
+        keep=["partition", "offset"],
     )
     unknown = keys.filter(~F.col("key_name").isin(list(WIRE_FIELDS)))
     return unknown.groupBy("key_name").agg(

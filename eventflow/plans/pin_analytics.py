@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.tags import normalized_tags
 from eventflow.functions.time import utc_day
-from eventflow.operators.generate import explode_computed
+from eventflow.operators.generate import computed_once, explode_computed
 from eventflow.plans import common
 from eventflow.plans.log_queries import LOG_RECORDS_SQL, latest_snapshot
 
@@ -49,7 +49,7 @@ def media_mix(snap: DataFrame) -> DataFrame:
 
 def category_media_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pins per category and media type, from each pin's latest record."""
-    return media_mix(latest_snapshot(spark, tables_dir))
+    return media_mix(latest_snapshot(spark, tables_dir, "category", "is_image_or_video"))
 
 
 def download_rate(snap: DataFrame) -> DataFrame:
@@ -63,7 +63,7 @@ def download_rate(snap: DataFrame) -> DataFrame:
 
 def download_rate_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of pins marked downloaded per category, from latest records."""
-    return download_rate(latest_snapshot(spark, tables_dir))
+    return download_rate(latest_snapshot(spark, tables_dir, "category", "downloaded"))
 
 
 def follower_stats(snap: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def follower_stats(snap: DataFrame) -> DataFrame:
 def follower_count_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per category: pins, pins with a follower count, and the minimum,
     maximum and exact mean of those counts, from latest records."""
-    return follower_stats(latest_snapshot(spark, tables_dir))
+    return follower_stats(latest_snapshot(spark, tables_dir, "category", "follower_count"))
 
 
 def follower_digits(snap: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def follower_digits(snap: DataFrame) -> DataFrame:
 
 def follower_bucket_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of pins by follower-count digits, from latest records."""
-    return follower_digits(latest_snapshot(spark, tables_dir))
+    return follower_digits(latest_snapshot(spark, tables_dir, "follower_count"))
 
 
 def top_followed(snap: DataFrame, k: int = 100) -> DataFrame:
@@ -108,7 +108,7 @@ def top_followed(snap: DataFrame, k: int = 100) -> DataFrame:
 
 def top_pins_by_followers(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` pins with the most followers, from latest records."""
-    return top_followed(latest_snapshot(spark, tables_dir), k)
+    return top_followed(latest_snapshot(spark, tables_dir, "unique_id", "follower_count", "category", "title"), k)
 
 
 def pin_tags(snap: DataFrame) -> DataFrame:
@@ -143,23 +143,17 @@ def top_tags(snap: DataFrame, k: int = 10) -> DataFrame:
 
 def top_tags_per_category(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten most used tags per category, from latest records."""
-    return top_tags(latest_snapshot(spark, tables_dir), k)
+    return top_tags(latest_snapshot(spark, tables_dir, "unique_id", "category", "tag_list"), k)
 
 
 def tag_pairs(snap: DataFrame) -> DataFrame:
     """One row per unordered pair of distinct tags on a pin (smaller tag
-    first); a pin with t tags gives t(t-1)/2 rows."""
-    tags = F.array_sort(normalized_tags("tag_list"))
-    pairs = F.flatten(
-        F.transform(
-            tags,
-            lambda a, i: F.transform(
-                F.slice(tags, i + 2, F.greatest(F.size(tags) - i - 1, F.lit(1))),
-                lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")),
-            ),
-        )
-    )
-    return explode_computed(snap, pairs, "p", keep=["unique_id"]).select("unique_id", "p.tag_a", "p.tag_b")
+    first); a pin with t tags gives t(t-1)/2 rows, made one after another."""
+    tags = F.array_sort(normalized_tags("tag_list")).alias("_tags")
+    tagged = computed_once(snap.select("unique_id", tags))
+    firsts = tagged.select("unique_id", "_tags", F.posexplode("_tags").alias("_at", "tag_a"))
+    later = F.slice("_tags", F.col("_at") + 2, F.size("_tags"))
+    return firsts.select("unique_id", "tag_a", F.explode(later).alias("tag_b"))
 
 
 def frequent_tag_pairs(snap: DataFrame, min_pins: int = 5) -> DataFrame:
@@ -171,7 +165,7 @@ def frequent_tag_pairs(snap: DataFrame, min_pins: int = 5) -> DataFrame:
 
 def tag_pair_counts(spark: SparkSession, tables_dir: str, min_pins: int = 5) -> DataFrame:
     """Frequent tag pairs for related-tag suggestions, from latest records."""
-    return frequent_tag_pairs(latest_snapshot(spark, tables_dir), min_pins)
+    return frequent_tag_pairs(latest_snapshot(spark, tables_dir, "unique_id", "tag_list"), min_pins)
 
 
 def approx_distinct_pins_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -192,7 +186,7 @@ def approx_distinct_tags(snap: DataFrame) -> DataFrame:
 
 def approx_distinct_tags_per_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated number of different tags used in each category."""
-    return approx_distinct_tags(latest_snapshot(spark, tables_dir))
+    return approx_distinct_tags(latest_snapshot(spark, tables_dir, "category", "tag_list"))
 
 
 def follower_quantiles(snap: DataFrame) -> DataFrame:
@@ -212,7 +206,7 @@ def follower_quantiles(snap: DataFrame) -> DataFrame:
 
 def approx_follower_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Follower-count percentiles per category, from latest records."""
-    return follower_quantiles(latest_snapshot(spark, tables_dir))
+    return follower_quantiles(latest_snapshot(spark, tables_dir, "category", "follower_count"))
 
 
 def heavy_hitter_pins(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
@@ -261,7 +255,7 @@ def category_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Categories written several ways (case, surrounding white space), from
     each pin's latest record, so producers can be fixed before reports split
     one category in two."""
-    return category_spellings(latest_snapshot(spark, tables_dir))
+    return category_spellings(latest_snapshot(spark, tables_dir, "category"))
 
 
 # SQL (DuckDB, tables as views under their names) stating what the reports

@@ -10,6 +10,7 @@ never overwrite the files they read.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventflow.functions.time import utc_day
@@ -73,16 +74,23 @@ def dedupe_serving_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedupe_rows(common.serving(spark, tables_dir), run_folder(spark, "serving_dedupe"))
 
 
-EXPORT_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("event_date", T.DateType())])
+EXPORT_SCHEMA = T.StructType(
+    [*CLEAN_SCHEMA.fields, T.StructField("event_date", T.DateType()), T.StructField("category_text", T.StringType())]
+)
 
 
 def export_partitioned(rows: DataFrame, path: str) -> DataFrame:
     """Write clean rows with ``event_date`` as Parquet partitioned by
     category and event date, replacing only the partitions present in this
     write.  A rebalance before the write keeps files few per partition while
-    adaptive execution splits a partition that is too large."""
+    adaptive execution splits a partition that is too large.
+
+    Folder names can't tell an empty category from a missing one, so the
+    files hold the exact text as ``category_text``; the rows returned have it
+    as ``category``.  Readers that prune folders filter on ``category`` of
+    the files."""
     (
-        rows.hint("rebalance", "category", "event_date")
+        rows.withColumn("category_text", F.col("category")).hint("rebalance", "category", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("category", "event_date")
@@ -90,7 +98,8 @@ def export_partitioned(rows: DataFrame, path: str) -> DataFrame:
     )
     spark = rows.sparkSession
     table = spark.read.schema(EXPORT_SCHEMA).parquet(path)
-    return table.select(*[f.name for f in EXPORT_SCHEMA.fields])
+    exact = table.withColumn("category", F.col("category_text"))
+    return exact.select(*CLEAN_FIELDS, "event_date")
 
 
 def export_clean_partitioned(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,10 +132,13 @@ def resume_from_commits(
     return rows
 
 
-def resume_stream_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
+def resume_stream_after_stop(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Restart the stream job after a stop, resuming from the stream
-    group's commits, into a fresh serving-table folder."""
-    run = run_folder(spark, "resume_stream")
+    group's commits.
+
+    With ``state_dir`` the serving table and commits are kept there, so the
+    next run appends only what came since; without it each run starts anew."""
+    run = state_dir or run_folder(spark, "resume_stream")
     return resume_from_commits(
         spark, common.log_topic(tables_dir), common.commits(spark, tables_dir), f"{run}/serving", f"{run}/commits"
     )

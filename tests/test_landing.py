@@ -13,6 +13,7 @@ from eventflow.operators.decode import json_objects
 from eventflow.plans import common
 from eventflow.plans import landing as ld
 from eventflow.sources.commits import own_commits, positions_of
+from eventflow.sources.versioned import read_versioned
 from tests import model
 from tests.conftest import read_rows
 
@@ -218,3 +219,31 @@ def test_late_listed_object_is_read_once(spark, scratch):
     assert run(seen) == 2
     assert run([*seen, row("c.json", 1)]) == 1
     assert run([*seen, row("c.json", 1)]) == 0
+
+
+def test_redaction_keeps_everything_else(spark, scratch):
+    # Objects made up for the test: nested values repeat a key, and names are
+    # written with escapes.
+    data = {
+        "nested.json": '{"poster_name": "Ann", "meta": {"a": 1, "a": 2.50}, "n": 12345678901234567890}',
+        "element.json": '[ "poster_name", {"x": {"b": 1, "b": [2]}, "poster\\u005fname" : "Bo", "poster_name": 1}, 3e2 ]',
+        "none.json": '{"other": {"poster_name": "Cy"}}',
+        "broken.json": '{"poster_name": ',
+    }
+    rows = [(name, "application/json", None, text) for name, text in data.items()]
+    objects = spark.createDataFrame(rows, "object_name string, content_type string, created_at timestamp, data string")
+    got = {r["source_object"]: r["record"] for r in ld.redact_landing(objects, scratch + "/table").collect()}
+    assert got == {
+        "nested.json": '{"meta": {"a": 1, "a": 2.50}, "n": 12345678901234567890}',
+        "element.json": '["poster_name", {"x": {"b": 1, "b": [2]}}, 3e2]',
+    }
+    table = {r["object_name"]: r["data"] for r in read_versioned(spark, scratch + "/table").collect()}
+    assert table == data | got
+
+
+def test_state_folder_makes_runs_resume(spark, data_root, scratch):
+    tables = f"{data_root}/sf0.001"
+    for job in (ld.land_topic_messages, ld.daily_batch_clean):
+        state = f"{scratch}/{job.__name__}"
+        assert job(spark, tables, state_dir=state).count() > 0
+        assert job(spark, tables, state_dir=state).count() == 0
