@@ -168,13 +168,22 @@ def remaining_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     schema = "token long, size long, node long, component long, n long, place long, small boolean"
     firsts = keep_table(map_batches(apart, first_shingles, schema), "near_duplicates", "first_shingles")
     # Shingles that only one group holds can't link two.
-    met = firsts.groupBy("token", "size").agg(F.min("component").alias("l"), F.max("component").alias("h"), F.max("small").alias("s"), F.min("small").alias("t"))
-    firsts = firsts.join(met.filter("l <> h and s and not t").select("token", "size"), ["token", "size"])
-    small = firsts.filter("small").select("token", "size", F.col("node").alias("a"), F.col("component").alias("_ca"), F.col("n").alias("_na"), F.col("place").alias("_pa"))
-    large = firsts.filter("not small").select("token", "size", F.col("node").alias("b"), F.col("component").alias("_cb"), F.col("n").alias("_nb"), F.col("place").alias("_pb"))
+    per_group = firsts.groupBy("token", "size", "component").agg(
+        F.count("*").alias("rows"), F.max("small").alias("s"), F.min("small").alias("t")
+    )
+    met = per_group.groupBy("token", "size").agg(
+        F.count("*").alias("groups"), F.max("s").alias("s"), F.min("t").alias("t"), F.max_by("component", "rows").alias("_largest")
+    )
+    met = met.filter("groups > 1 and s and not t").select("token", "size", "_largest")
+    firsts = firsts.join(met, ["token", "size"]).withColumn("_in_largest", F.col("component") == F.col("_largest"))
+    # The members of a shingle's largest group only meet those outside it, so
+    # a group of many copies is never paired with itself.
+    meets = F.when(F.col("_in_largest"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))
+    small = firsts.filter("small").select("token", "size", F.col("node").alias("a"), F.col("component").alias("_ca"), F.col("n").alias("_na"), F.col("place").alias("_pa"), F.explode(meets).alias("_in_largest"))
+    large = firsts.filter("not small").select("token", "size", "_in_largest", F.col("node").alias("b"), F.col("component").alias("_cb"), F.col("n").alias("_nb"), F.col("place").alias("_pb"))
     possible = F.least(F.col("_na") - F.col("_pa"), F.col("_nb") - F.col("_pb"))
     rule = (F.col("_ca") != F.col("_cb")) & (F.col("_na") <= F.col("_nb")) & _alike(possible, F.col("_na"), F.col("_nb"))
-    return small.join(large, ["token", "size"]).filter(rule).select("a", "b").distinct()
+    return small.join(large, ["token", "size", "_in_largest"]).filter(rule).select("a", "b").distinct()
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 5, job: str = "near_duplicates") -> DataFrame:
