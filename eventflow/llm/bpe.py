@@ -24,9 +24,9 @@ from eventflow.llm.common import documents, map_batches, text_blocks
 # One word in so many ends a chunk, on average.
 CHUNK_WORDS = 128
 # Entries kept of each kind before the older half is dropped.
-KEPT_WORDS = 300_000
-KEPT_CHUNKS = 4_000
-KEPT_JOINS = 50_000
+KEPT_WORDS = 120_000
+KEPT_CHUNKS = 2_000
+KEPT_JOINS = 30_000
 
 Codes = tuple[bytes, bytes, int]  # ids in decimal and tokens, both joined by spaces, and their number
 

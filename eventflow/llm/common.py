@@ -23,7 +23,7 @@ from eventflow.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Bytes of text hashed at a time; a longer text forms a block of its own.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0xC2B2AE3D27D4EB4F
 _INVERSE = pow(_BASE, -1, 1 << 64)

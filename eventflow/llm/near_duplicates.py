@@ -31,6 +31,10 @@ BANDS, ROWS = 32, 5
 BINS = BANDS * ROWS
 PERCENT = 80
 RARITY_SLOTS = 1 << 20
+# Sets whose sizes differ by less than this factor share a size class.
+SIZE_STEP = 1.1
+# Rows a task holds before it passes them on.
+ROWS_AT_A_TIME = 100_000
 _LOW_ID = -(2**63)
 
 
@@ -142,7 +146,8 @@ def remaining_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
     rarity[counted.column("slot").to_numpy()] = counted.column("n").to_numpy()
     shared = sets.sparkSession.sparkContext.broadcast(rarity)
     share = PERCENT / 100
-    step = np.log(1.02)
+    step = np.log(SIZE_STEP)
+    names = ("token", "size", "node", "component", "n", "place", "small")
 
     def first_shingles(batch: pa.RecordBatch):
         out: list[tuple] = []
@@ -161,8 +166,11 @@ def remaining_pairs(sets: DataFrame, groups: DataFrame) -> DataFrame:
                 if largest >= share * n - 1e-9:
                     for other in range(int(np.log(max(share * n - 1e-9, 1)) / step), int(np.log(max(largest, 1)) / step + 1e-9) + 1):
                         out.append((token, other, node, group, n, place, False))
-        names = ("token", "size", "node", "component", "n", "place", "small")
-        yield dict(zip(names, map(list, zip(*out)))) if out else {c: pa.array([], t) for c, t in zip(names, [pa.int64()] * 6 + [pa.bool_()])}
+            if len(out) >= ROWS_AT_A_TIME:
+                yield dict(zip(names, map(list, zip(*out))))
+                out = []
+        if out:
+            yield dict(zip(names, map(list, zip(*out))))
 
     apart = sets.join(groups, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "shingles")
     schema = "token long, size long, node long, component long, n long, place long, small boolean"
