@@ -37,7 +37,10 @@ def line_chunks(docs: DataFrame) -> DataFrame:
             # A last line counts alike with or without a line break after it.
             bare = ends - (data[ends - 1] == 10)
             lines = block.hash_ranges(starts, bare)
-            rolling = mix64(lines * np.uint64(0x9E3779B97F4A7C15) + np.concatenate([[np.uint64(0)], lines[:-1]]))
+            # Texts share the block, but not their lines: nothing stands before a first line.
+            before = np.roll(lines, 1)
+            before[np.searchsorted(text, np.unique(text))] = 0
+            rolling = mix64(lines * np.uint64(0x9E3779B97F4A7C15) + before)
             closes = rolling % np.uint64(CHUNK_LINES) == 0
             closes |= np.append(text[1:] != text[:-1], True) if len(text) else closes
             last = np.flatnonzero(closes)

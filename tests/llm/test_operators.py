@@ -158,6 +158,19 @@ def test_repeated_lines_go_and_first_ones_stay(spark, docs):
         assert r.removed_lines == 0 or set(r.text.split("\n")) <= set(before[5 if r.doc_id is None else r.doc_id].split("\n"))
 
 
+def test_copies_after_other_texts_are_cut_alike(spark):
+    # Made up: three copies of each short text, after different texts of one partition.
+    rows = []
+    for k in range(3):
+        for i in range(40):
+            rows += [(1000 * k + 2 * i, f"{k} stands before {i}"), (1000 * k + 2 * i + 1, f"first {i}\nsecond {i}\nthird {i}")]
+    got = line_chunks.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1))
+    left = {r.doc_id: r.text for r in got.collect()}
+    assert all(left[i] == text for i, text in rows[:80])
+    assert all(left[1000 + i] == left[2000 + i] for i in range(1, 80, 2))
+    assert any(left[1000 + i] != left[i] for i in range(1, 80, 2))
+
+
 def test_fingerprints_add_up_over_paragraphs():
     parts = [made_up_text(i, 40).replace("\n", " ") for i in range(4)]
     one = lambda text: fingerprints.paragraph_sums(pa.array([text]))[0]
