@@ -151,11 +151,12 @@ def test_repeated_lines_go_and_first_ones_stay(spark, docs):
     rows = {(r.doc_id, r.size): r for r in got.collect()}
     before = {r.doc_id: r.text for r in docs.collect()}
     assert rows[8, "x"].text == before[8] and rows[5, "x"].text == before[5]
-    # One line in nine is a chunk of its own, which is left alone.
     assert rows[9, "x"].removed_lines > 0.8 * before[9].count("\n")
+    # Nothing is left of exact copies.
+    assert rows[7, "x"].text == rows[9, "x"].text == ""
     for r in got.collect():
         assert len(r.text or "") + r.removed_chars == len(before[r.doc_id] or "") or r.doc_id is None
-        assert r.removed_lines == 0 or set(r.text.split("\n")) <= set(before[5 if r.doc_id is None else r.doc_id].split("\n"))
+        assert r.removed_lines == 0 or not r.text or set(r.text.split("\n")) <= set(before[5 if r.doc_id is None else r.doc_id].split("\n"))
 
 
 def test_copies_after_other_texts_are_cut_alike(spark):
@@ -171,6 +172,20 @@ def test_copies_after_other_texts_are_cut_alike(spark):
     assert any(left[1000 + i] != left[i] for i in range(1, 80, 2))
 
 
+def test_every_repeated_passage_of_two_lines_or_more_goes(spark):
+    # Made up: passages of 2 to 5 lines between lines of each text's own.
+    passage = lambda n: [f"line {k} of passage {n}" for k in range(2 + n % 4)]
+    own = lambda i, n: [f"own {i} {k}" for k in range(n)]
+    rows = [(i, "\n".join(own(i, 2) + passage(i % 50) + own(-1 - i, i % 3))) for i in range(150)]
+    rows += [(200, "x\nx\nx"), (201, "y\ny\ny\ny\nend"), (202, "a\n\nb\nc"), (203, "own\na\n\nb\nd"), (204, "c\nd\na")]
+    got = {r.doc_id: r for r in line_chunks.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, text in rows[:150]:
+        left = text if i < 50 else "\n".join(own(i, 2) + own(-1 - i, i % 3))
+        assert got[i].text.rstrip("\n") == left and got[i].removed_lines == (0 if i < 50 else 2 + i % 50 % 4)
+    assert [got[i].text for i in range(200, 205)] == ["x\nx\nx", "y\ny\nend", "a\n\nb\nc", "own\nd", "c\nd\na"]
+    assert [got[i].removed_lines for i in range(200, 205)] == [0, 2, 0, 3, 0]
+
+
 def test_fingerprints_add_up_over_paragraphs():
     parts = [made_up_text(i, 40).replace("\n", " ") for i in range(4)]
     one = lambda text: fingerprints.paragraph_sums(pa.array([text]))[0]
