@@ -90,12 +90,15 @@ def remove_repeated_lines(docs: DataFrame, job: str = "line_chunks") -> DataFram
     stays = F.concat(stays, F.array(F.struct(F.element_at("_cuts", -1)["end"].alias("from"), F.length("text").cast("long").alias("to"))))
     stays = F.filter(stays, lambda s: s["from"] < s["to"])
     rest = F.concat_ws("", F.transform(stays, lambda s: F.col("text").substr((s["from"] + 1).cast("int"), (s["to"] - s["from"]).cast("int"))))
+    # A text without a line break at its end gets none by losing its last lines.
+    dangling = F.col("_cuts").isNotNull() & F.col("_rest").endswith("\n") & ~F.col("text").endswith("\n")
     lines = F.transform("_cuts", lambda cut, i: cut["last"] - F.greatest(cut["line"] - 1, before(i, "last", -1)))
     total = F.aggregate(lines, F.lit(0).cast("long"), lambda done, n: done + n)
     return (
         docs.drop("removed_lines", "removed_chars")
         .join(cuts, same, "left")
         .withColumn("_rest", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(rest))
+        .withColumn("_rest", F.when(dangling, F.col("_rest").substr(F.lit(1), F.length("_rest") - 1)).otherwise(F.col("_rest")))
         .withColumn("removed_lines", F.coalesce(total, F.lit(0).cast("long")))
         .withColumn("removed_chars", F.coalesce(F.length("text") - F.length("_rest"), F.lit(0)).cast("long"))
         .withColumn("text", F.col("_rest"))
