@@ -52,8 +52,7 @@ def anchor_positions(shingles: np.ndarray) -> np.ndarray:
 def passage_anchors(docs: DataFrame) -> DataFrame:
     """``anchor`` (shingle hash), doc_id and word ``place`` of every anchor of
     the texts long enough to hold a passage, with short hashes of the words
-    ``before`` and ``after`` it (0 at a text's edge); each anchor once per
-    text."""
+    ``before`` and ``after`` it (0 at a text's edge)."""
 
     def run(batch: pa.RecordBatch):
         for row, block in text_blocks(batch.column(1)):
@@ -62,15 +61,13 @@ def passage_anchors(docs: DataFrame) -> DataFrame:
                 if b - a >= MIN_WORDS:
                     shingles = shingle_hashes(words[a:b], SHINGLE_WORDS)
                     at = anchor_positions(shingles)
-                    own, first = np.unique(shingles[at], return_index=True)
-                    anchors.append(own)
-                    at = at[first]
+                    anchors.append(shingles[at])
                     places.append(at)
                     side = shingle_hashes(words[a:b], SIDE_WORDS)
                     side = np.concatenate([(side >> np.uint64(33)).astype(np.int32) + 1, np.zeros(SIDE_WORDS + SHINGLE_WORDS, np.int32)])
                     before = np.where(at >= SIDE_WORDS, side[np.maximum(at - SIDE_WORDS, 0)], 0)
                     sides.append(np.stack([before, side[at + SHINGLE_WORDS]]))
-                    rows.append(np.full(len(own), row + i))
+                    rows.append(np.full(len(at), row + i))
             if rows:
                 yield {
                     "anchor": np.concatenate(anchors).view(np.int64),

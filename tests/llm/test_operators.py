@@ -145,6 +145,17 @@ def test_passages_in_other_text_are_found(docs):
         assert middle in " ".join(texts[r.first_doc_id])
 
 
+def _covered(found, doc_id):
+    return {k for r in found if r.doc_id == doc_id for k in range(r.start, r.end)}
+
+
+def test_every_copy_of_a_passage_in_a_text_is_found(spark):
+    passage, own = made_up_text(1, 80).split(), [made_up_text(i, 60).split() for i in range(2, 7)]
+    rows = [(1, " ".join(own[0] + passage + own[1])), (2, " ".join(own[2] + passage + own[3] + passage + own[4]))]
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert _covered(found, 2) >= {*range(60, 140), *range(200, 280)}
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark, docs):
     got = line_chunks.remove_repeated_lines(docs)
     assert got.columns[: len(docs.columns)] == docs.columns and got.count() == docs.count()
@@ -181,7 +192,7 @@ def test_every_repeated_passage_of_two_lines_or_more_goes(spark):
     got = {r.doc_id: r for r in line_chunks.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     for i, text in rows[:150]:
         left = text if i < 50 else "\n".join(own(i, 2) + own(-1 - i, i % 3))
-        assert got[i].text.rstrip("\n") == left and got[i].removed_lines == (0 if i < 50 else 2 + i % 50 % 4)
+        assert got[i].text == left and got[i].removed_lines == (0 if i < 50 else 2 + i % 50 % 4)
     assert [got[i].text for i in range(200, 205)] == ["x\nx\nx", "y\ny\nend", "a\n\nb\nc", "own\nd", "c\nd\na"]
     assert [got[i].removed_lines for i in range(200, 205)] == [0, 2, 0, 3, 0]
 
