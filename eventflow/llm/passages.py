@@ -79,6 +79,31 @@ def passage_anchors(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), run, "anchor long, doc_id long, place long, before int, after int")
 
 
+def windows_around(places: DataFrame) -> DataFrame:
+    """Every run of ``MIN_WORDS`` words around the ``places`` (structs of place
+    and anchor) of a document's ``text``: ``window`` (hash), doc_id, its first
+    word ``place`` and an ``anchor`` in it."""
+
+    def run(batch: pa.RecordBatch):
+        for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+            hashes = shingle_hashes(_words(text), MIN_WORDS)
+            at, first = np.unique([p["place"] for p in places], return_index=True)
+            anchors = np.array([p["anchor"] for p in places], np.int64)[first]
+            # The next anchor at or after each word; it must end in the window.
+            starts = np.arange(len(hashes))
+            following = np.searchsorted(at, starts)
+            near = np.append(at, len(hashes) + 2 * MIN_WORDS)[following] + SHINGLE_WORDS <= starts + MIN_WORDS
+            starts, following = starts[near], following[near]
+            yield {
+                "window": hashes[starts].view(np.int64),
+                "doc_id": pa.array([doc] * len(starts), pa.int64()),
+                "place": starts,
+                "anchor": anchors[following],
+            }
+
+    return map_batches(places.select("doc_id", "text", "places"), run, "window long, doc_id long, place long, anchor long")
+
+
 def _follow(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
     """How far two word sequences agree from their start, over small edits."""
     i = j = 0
@@ -148,35 +173,69 @@ def find_repeated_passages(docs: DataFrame, job: str = "passages") -> DataFrame:
     no rows.  Rows that share an id are not compared with each other."""
     docs = docs.select("doc_id", "text").filter("doc_id is not null")
     anchors = keep_table(passage_anchors(docs), job, "anchors")
-    first = F.min(F.struct("doc_id", "place", "before", "after")).alias("f")
-    firsts = anchors.groupBy("anchor").agg(first, F.max("doc_id").alias("_last")).filter("f.doc_id <> _last")
-    firsts = firsts.select("anchor", F.col("f.doc_id").alias("first_doc_id"), F.col("f.place").alias("_at"), "f")
-    goes_on = "(before = f.before and before <> 0) or (after = f.after and after <> 0)"
-    met = anchors.join(firsts, "anchor").filter("doc_id <> first_doc_id").filter(goes_on)
+    met = [_met_earlier(anchors.filter(f"{side} <> 0"), ["anchor", side], job, side) for side in ("before", "after")]
+    compared = _compare(docs, met[0].unionByName(met[1]).distinct(), job, "near")
+    found = compared.filter("start is not null")
+
+    # The first holder of an anchor and its side need not hold the rest of the
+    # passage.  Where the text around an anchor isn't all found, every run of
+    # words there is looked up as a whole, in all documents with that anchor.
+    open_anchors = compared.filter("start is null").select(F.explode("anchors").alias("anchor")).distinct()
+    around = anchors.join(keep_table(open_anchors, job, "open"), "anchor", "left_semi")
+    around = around.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
+    windows = keep_table(windows_around(docs.join(around, "doc_id")), job, "windows")
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
+    known = F.exists("_spans", lambda s: (s["start"] <= F.col("place")) & (F.col("place") + MIN_WORDS <= s["end"]))
+    more = _met_earlier(windows, ["window"], job, "window").join(spans, "doc_id", "left").filter(~F.coalesce(known, F.lit(False)))
+    more = _compare(docs, more.drop("_spans"), job, "whole").filter("start is not null")
+
+    found = keep_table(found.unionByName(more).withColumn("_name", F.array_min("anchors")), job, "found")
+    links = found.select(F.explode("anchors").alias("a"), F.col("_name").alias("b"))
+    clusters = connected_components(links).select(F.col("node").alias("_name"), F.col("component").alias("cluster"))
+    return found.join(clusters, "_name", "left").select(
+        "doc_id", "start", "end", "first_doc_id", F.coalesce("cluster", "_name").alias("cluster")
+    )
+
+
+def _met_earlier(places: DataFrame, key: list[str], job: str, name: str) -> DataFrame:
+    """The ``places`` whose ``key`` an earlier document has, with the earliest
+    one, ``first_doc_id``, and its first place ``_at``."""
+    firsts = places.groupBy(*key).agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("_last"), F.min_by("place", F.struct("doc_id", "place")).alias("_at"))
+    # As a table, so that a key with very many places is joined in parts.
+    firsts = keep_table(firsts.filter("first_doc_id <> _last").drop("_last"), job, f"{name}_firsts")
+    return places.join(firsts, key).filter("doc_id <> first_doc_id").select("doc_id", "first_doc_id", "place", "_at", "anchor")
+
+
+def _compare(docs: DataFrame, met: DataFrame, job: str, name: str) -> DataFrame:
+    """Passages around the places where two documents have ``met``, with their
+    ``anchors``; and one row per pair, without ``start``, of the anchors whose
+    surroundings are not all in one of its passages."""
     places = F.collect_list(F.struct("place", "_at", "anchor")).alias("places")
-    pairs = keep_table(met.groupBy("doc_id", "first_doc_id").agg(places), job, "pairs")
+    pairs = keep_table(met.groupBy("doc_id", "first_doc_id").agg(places), job, f"{name}_pairs")
     involved = pairs.select("doc_id").union(pairs.select("first_doc_id")).distinct()
-    texts = keep_table(docs.join(involved, "doc_id", "left_semi"), job, "texts")
+    texts = keep_table(docs.join(involved, "doc_id", "left_semi"), job, f"{name}_texts")
 
     def confirm(batch: pa.RecordBatch):
         out: dict[str, list] = {c: [] for c in ("doc_id", "first_doc_id", "start", "end", "anchors")}
         for doc, first, places, text, other in zip(*(c.to_pylist() for c in batch.columns)):
-            found = common_stretches(_words(text), _words(other), [(p["place"], p["_at"]) for p in places])
+            words, left = _words(text), {p["place"]: p["anchor"] for p in places}
+            found = common_stretches(words, _words(other), [(p["place"], p["_at"]) for p in places])
             for start, end, used in found:
-                for name, value in zip(out, (doc, first, start, end, [places[k]["anchor"] for k in used])):
-                    out[name].append(value)
+                for column, value in zip(out, (doc, first, start, end, [places[k]["anchor"] for k in used])):
+                    out[column].append(value)
+                for place in {places[k]["place"] for k in used}:
+                    if start <= max(place + SHINGLE_WORDS - MIN_WORDS, 0) and min(place + MIN_WORDS, len(words)) <= end:
+                        left.pop(place, None)
+            if left:
+                for column, value in zip(out, (doc, first, None, None, sorted(set(left.values())))):
+                    out[column].append(value)
         types = dict(zip(out, (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()))))
-        yield {name: pa.array(values, types[name]) for name, values in out.items()}
+        yield {column: pa.array(values, types[column]) for column, values in out.items()}
 
     both = pairs.join(texts, "doc_id").join(texts.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("_other")), "first_doc_id")
     both = both.select("doc_id", "first_doc_id", "places", "text", "_other")
-    found = map_batches(both, confirm, "doc_id long, first_doc_id long, start long, end long, anchors array<long>")
-    found = keep_table(found.withColumn("_name", F.array_min("anchors")), job, "found")
-    links = found.select(F.explode("anchors").alias("a"), F.col("_name").alias("b"))
-    clusters = connected_components(links).select(F.col("node").alias("_name"), F.col("component").alias("cluster"))
-    return found.join(clusters, "_name", "left").select(
-        "doc_id", "start", "end", "first_doc_id", F.coalesce("cluster", "_name").alias("cluster")
-    )
+    compared = map_batches(both, confirm, "doc_id long, first_doc_id long, start long, end long, anchors array<long>")
+    return keep_table(compared, job, f"{name}_compared")
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,6 +149,19 @@ def _covered(found, doc_id):
     return {k for r in found if r.doc_id == doc_id for k in range(r.start, r.end)}
 
 
+def test_passages_are_found_behind_earlier_holders_of_their_phrases(spark):
+    # Made up: earlier texts hold each half of a passage, but none holds all of it.
+    own = lambda seed: made_up_text(seed, 60).split()
+    rows, n = [], 30
+    for i in range(n):
+        passage = made_up_text(1000 + i, 56).split()
+        parts = [passage[:30], passage[26:], passage, passage]
+        rows += [(k * n + i, " ".join(own(2000 + 10 * i + k) + part + own(5000 + 10 * i + k))) for k, part in enumerate(parts)]
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(_covered(found, 3 * n + i) >= set(range(60, 116)) for i in range(n))
+    assert {r.doc_id // n for r in found} == {3}
+
+
 def test_every_copy_of_a_passage_in_a_text_is_found(spark):
     passage, own = made_up_text(1, 80).split(), [made_up_text(i, 60).split() for i in range(2, 7)]
     rows = [(1, " ".join(own[0] + passage + own[1])), (2, " ".join(own[2] + passage + own[3] + passage + own[4]))]
