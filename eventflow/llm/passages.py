@@ -8,8 +8,8 @@ as the window has one in each band in every document that holds it.  Where
 anchors collide with an earlier document's, the passage is followed to both
 sides, over small edits, and confirmed by exact Jaccard similarity.
 
-A repeated passage is removed where an earlier document has it, so its first
-occurrence always stays.  Connected components of the anchors that were
+``remove_passages`` cuts a repeated passage where an earlier document has it,
+so its first occurrence always stays.  Connected components of the anchors that were
 confirmed together name the clusters of passages.
 """
 
@@ -238,6 +238,34 @@ def _compare(docs: DataFrame, met: DataFrame, job: str, name: str) -> DataFrame:
     return keep_table(compared, job, f"{name}_compared")
 
 
+def remove_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """doc_id and ``text`` of every document without the passages ``found`` in
+    it (doc_id, ``start``, ``end``), which may overlap.
+
+    A passage goes with the white space after it.  Where different texts share
+    an id, it isn't known whose passages they are, so those texts stay whole."""
+    spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    digest = F.xxhash64("text")
+    one_text = docs.groupBy("doc_id").agg(F.min(digest).alias("_a"), F.max(digest).alias("_b")).filter("_a = _b")
+    spans = spans.join(one_text, "doc_id", "left_semi")
+
+    def run(batch: pa.RecordBatch):
+        texts = []
+        for text, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            if spans:
+                data = np.frombuffer(text.encode(), np.uint8)
+                starts = np.append(TextBlock(data, np.array([0, len(data)]), fold=True).starts, len(data))
+                stays = np.ones(len(data), bool)
+                for span in spans:
+                    stays[starts[span["start"]] : starts[span["end"]]] = False
+                text = data[stays].tobytes().decode()
+            texts.append(text)
+        yield {"doc_id": batch.column(0), "text": pa.array(texts, pa.string())}
+
+    rows = docs.select("doc_id", "text").join(spans, "doc_id", "left")
+    return map_batches(rows, run, "doc_id long, text string")
+
+
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages that documents repeat from earlier ones."""
     return find_repeated_passages(documents(spark, tables_dir))

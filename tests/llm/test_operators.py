@@ -169,6 +169,15 @@ def test_every_copy_of_a_passage_in_a_text_is_found(spark):
     assert _covered(found, 2) >= {*range(60, 140), *range(200, 280)}
 
 
+def test_found_passages_are_removed_once(spark):
+    # Made up: overlapping spans, a span at the end, and two texts with one id.
+    rows = [(1, "Été b  c\nd e f"), (2, "a b c"), (3, "a b"), (3, "c d"), (4, None), (None, "a b")]
+    found = spark.createDataFrame([(1, 1, 3), (1, 2, 4), (2, 1, 3), (3, 0, 1)], "doc_id long, start long, end long")
+    got = passages.remove_passages(spark.createDataFrame(rows, "doc_id long, text string"), found)
+    want = [(1, "Été e f"), (2, "a "), (3, "a b"), (3, "c d"), (4, None), (None, "a b")]
+    assert Counter(map(tuple, got.collect())) == Counter(want)
+
+
 def test_repeated_lines_go_and_first_ones_stay(spark, docs):
     got = line_chunks.remove_repeated_lines(docs)
     assert got.columns[: len(docs.columns)] == docs.columns and got.count() == docs.count()
