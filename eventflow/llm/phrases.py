@@ -40,9 +40,13 @@ COVERED_PERCENT = 50
 UNKNOWN_LANGUAGE = "und"
 
 # Text per hash partition; a partition's summary takes about a tenth of it.
-PARTITION_BYTES = 1 << 30
+PARTITION_BYTES = 1 << 27
+# Hash partitions per task at least, so that tasks get about as many.
+PER_TASK = 8
 # Runs that a task gathers before it merges equal ones and passes them on.
 GATHERED = 2_000_000
+# Phrases that a task holds as text before it does so.
+GATHERED_PHRASES = 200_000
 # Counters per row, so that a batch of rows stays small.
 ROW_COUNTERS = 800
 TABLE_BITS = 27
@@ -133,7 +137,7 @@ def possible_runs(docs: DataFrame, least: int, most_words: int) -> np.ndarray:
     ``least`` times is set."""
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / PARTITION_BYTES))
+    parts = max(PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(size / PARTITION_BYTES))
 
     def count(batches):
         """Counts of the runs of this task's texts, dealt to the partitions;
@@ -201,7 +205,7 @@ def possible_runs(docs: DataFrame, least: int, most_words: int) -> np.ndarray:
     ship_package(spark)
     language = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
     counted = docs.select("text", language).mapInArrow(count, "part int, mass long, keys binary, counts binary")
-    dealt = counted.repartition(parts, "part").sortWithinPartitions("part", F.col("mass").isNull())
+    dealt = counted.repartition(parts // PER_TASK, "part").sortWithinPartitions("part", F.col("mass").isNull())
     words = dealt.mapInArrow(survivors, "word int, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
     table[words.column("word").to_numpy()] = words.column("bits").to_numpy()
@@ -221,23 +225,29 @@ def phrase_counts(docs: DataFrame, least: int = LEAST_COUNT, most_words: int = M
 
     def write_out(batch: pa.RecordBatch):
         languages, names = _language_hashes(batch.column(1)), batch.column(1)
-        keys, counts, phrases, of = [], [], [], []
+        held: list[tuple] = []
+
+        def merged():
+            keys, counts, of = (np.concatenate([h[i] for h in held]) for i in range(3))
+            distinct, at, place = np.unique(keys, return_index=True, return_inverse=True)
+            phrases = pa.chunked_array([h[3] for h in held]).take(pa.array(at)).combine_chunks()
+            total = np.bincount(place, counts, len(distinct)).astype(np.int64)
+            held.clear()
+            return {"lang": names.take(pa.array(of[at])), "phrase": phrases, "f": total}
+
         for row, block in text_blocks(_read_as(batch.column(0)), fold=False):
-            per_text = np.diff(block.word_bounds)
-            yield {"lang": names.slice(row, len(block)), "phrase": pa.nulls(len(block), pa.string()), "f": per_text.astype(np.int64)}
+            words = np.diff(block.word_bounds).astype(np.int64)
+            yield {"lang": names.slice(row, len(block)), "phrase": pa.nulls(len(block), pa.string()), "f": words}
             for n, first, hashes in word_runs(block, languages[row : row + len(block)], most_words):
                 known = possible(hashes)
                 first, hashes = first[known], hashes[known]
                 hashes, at, times = np.unique(hashes, return_index=True, return_counts=True)
-                keys.append(hashes)
-                counts.append(times)
-                phrases.append(_joined(block, first[at], n))
-                of.append(np.searchsorted(block.bounds, block.starts[first[at]], "right") - 1 + row)
-        if keys:
-            keys, counts, of = map(np.concatenate, (keys, counts, of))
-            distinct, at, place = np.unique(keys, return_index=True, return_inverse=True)
-            total = np.bincount(place, counts, len(distinct)).astype(np.int64)
-            yield {"lang": names.take(pa.array(of[at])), "phrase": pa.chunked_array(phrases).take(pa.array(at)).combine_chunks(), "f": total}
+                of = np.searchsorted(block.bounds, block.starts[first[at]], "right") - 1 + row
+                held.append((hashes, times, of, _joined(block, first[at], n)))
+            if sum(len(h[0]) for h in held) >= GATHERED_PHRASES:
+                yield merged()
+        if held:
+            yield merged()
 
     rows = docs.select("text", F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE)).alias("lang"))
     counted = map_batches(rows, write_out, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
