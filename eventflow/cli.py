@@ -17,9 +17,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventflow.plans import graph_jobs, ingest, landing, learning, log_queries, pin_analytics, serving, streams
+from eventflow.plans import daily, graph_jobs, ingest, landing, learning, log_queries, pin_analytics, serving, streams
 
-_MODULES = (log_queries, pin_analytics, ingest, landing, serving, streams, graph_jobs, learning)
+_MODULES = (log_queries, pin_analytics, ingest, landing, daily, serving, streams, graph_jobs, learning)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -34,48 +34,34 @@ from eventflow.operators.decode import (
 )
 from eventflow.operators.generate import computed_once
 from eventflow.plans import common
+from eventflow.plans.daily import (
+    CONSUMED_SCHEMA,
+    RECORDS_PER_FILE,
+    clean_objects,
+    daily_run,
+    landed_folder,
+    named_objects,
+    quarantine_folder,
+    unread_objects,
+)
 from eventflow.plans.log_queries import records_sql
 from eventflow.schemas import DRAIN_GROUP, LANDED_SCHEMA, TOPIC
 from eventflow.sources.commits import commit_offsets, group_positions, own_commits, positions_of
 from eventflow.session import run_folder, ship_package
 from eventflow.sources.landing import write_json_lines
 from eventflow.sources.tables import path_exists
-from eventflow.sources.topic import Topic, read_topic, write_topic
+from eventflow.sources.topic import Topic, read_topic, topic_ends, write_topic
 from eventflow.sources.versioned import append_version, read_versioned, write_version
 
-# Records per landed JSON-lines file.
-RECORDS_PER_FILE = 1_000_000
-
-
 # ---------------------------------------------------------------- draining
 
 
-def log_ends(spark: SparkSession, topic: Topic, starting: dict[int, int] | None) -> dict[int, int]:
-    """One past the last offset of each partition (from ``starting``)."""
-    msgs = read_topic(spark, topic, starting=starting)
-    return _ends_of(msgs)
-
-
-def _ends_of(messages: DataFrame) -> dict[int, int]:
-    positioned = messages.filter(F.col("partition").isNotNull() & F.col("offset").isNotNull())
-    rows = positioned.groupBy("partition").agg((F.max("offset") + 1).alias("end")).collect()
-    return {r["partition"]: r["end"] for r in rows}
-
-
 def bounded_read(
     spark: SparkSession, topic: Topic, starting: dict[int, int] | None
 ) -> tuple[DataFrame, dict[int, int]]:
     """The messages from ``starting`` to the current log end, and that end
-    per partition, consistent with each other.
-
-    For a file log the end comes from a scan of the offset column alone and
-    the read is bounded by it.  A broker resolves 'latest' anew on every
-    read, so its messages are read once into a reliable checkpoint and the
-    end is taken from that copy."""
-    if topic.format == "kafka":
-        messages = read_topic(spark, topic, starting=starting).checkpoint()
-        return messages, _ends_of(messages)
-    ends = log_ends(spark, topic, starting)
+    per partition.  The end is fixed once, before the read, so both agree."""
+    ends = topic_ends(spark, topic, starting)
     return read_topic(spark, topic, starting=starting, ending=ends), ends
 
 
@@ -112,16 +98,6 @@ def drain_topic(
     return messages.filter(is_json_value(text)).select("partition", "offset", single_line_json(text).alias("record"))
 
 
-def landed_folder(landing_root: str) -> str:
-    """Where a drain puts the landed JSON-lines records."""
-    return f"{landing_root.rstrip('/')}/kind={LANDED_KIND}"
-
-
-def quarantine_folder(landing_root: str) -> str:
-    """Where a drain puts payloads that are not JSON, with their text."""
-    return f"{landing_root.rstrip('/')}/kind={QUARANTINE_KIND}"
-
-
 def land_topic_messages(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Drain the log into a landing folder, resuming after the drain group's
     commits (from the deployment's commit table and this job's own commit
@@ -151,37 +127,11 @@ def land_all_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- scanning
 
 
-def jsonl_objects(spark: SparkSession, path: str) -> DataFrame:
-    """Records of landed JSON-lines files as a landing frame: one object per
-    line, named by its file (the unit a scan consumes).  A folder no drain
-    has written yet holds no objects."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], LANDED_SCHEMA)
-    lines = spark.read.text(path)
-    return lines.select(
-        F.col("_metadata.file_path").alias("object_name"),
-        F.lit("application/json").alias("content_type"),
-        F.col("_metadata.file_modification_time").alias("created_at"),
-        F.col("value").alias("data"),
-    )
-
-
-def clean_objects(objects: DataFrame) -> DataFrame:
-    """Clean pin rows of landed objects: each object's whole content is one
-    JSON document decoded like a message payload, then cleaned."""
-    return clean_pins(decode_landed(objects))
-
-
 def clean_landed_pins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean pin rows of every '.json' object of the landing bucket."""
     return clean_objects(json_objects(common.landed(spark, tables_dir)))
 
 
-_CONSUMED_SCHEMA = T.StructType(
-    [T.StructField("object_name", T.StringType()), T.StructField("created_at", T.TimestampType())]
-)
-
-
 def consume_new(
     spark: SparkSession,
     objects: DataFrame,
@@ -200,13 +150,10 @@ def consume_new(
     The comparison moves names and times, not contents.  The sink commits
     before the consumed names are recorded, so a failure in between repeats
     the batch rather than losing it.  Returns the rows this run wrote."""
-    consumed = read_versioned(spark, state_root, _CONSUMED_SCHEMA)
+    consumed = read_versioned(spark, state_root, CONSUMED_SCHEMA)
     fresh = objects if since is None else objects.filter(F.col("created_at") > F.lit(since))
-    identity = ("object_name", "created_at")
-    unread = fresh.select(*identity).subtract(consumed.select(*identity)).checkpoint()
-    named = unread.select(F.col("object_name").alias("_name"), F.col("created_at").alias("_at"))
-    same = F.col("object_name").eqNullSafe(F.col("_name")) & F.col("created_at").eqNullSafe(F.col("_at"))
-    fresh = fresh.join(named, same, "left_semi")
+    unread = unread_objects(fresh, consumed).checkpoint()
+    fresh = named_objects(fresh, unread)
     written = f"{sink_root.rstrip('/')}/run={uuid.uuid4().hex}"
     clean_objects(fresh).write.mode("errorifexists").parquet(written)
     append_version(unread, state_root)
@@ -233,23 +180,14 @@ def run_daily_batch(
     work_root: str,
     sink_root: str,
 ) -> DataFrame:
-    """The daily batch job.
-
-    1. Drain new log messages (after the drain group's commits) into the
-       landing folder as JSON lines and commit the new end offsets.
-    2. Scan every landed JSON object no earlier run consumed: the bucket's
-       '.json' objects and the drained JSON-lines files.
-    3. Clean them and append the rows to the sink table; after the sink
-       commits, record the consumed objects.
+    """The daily batch job: one run of :func:`eventflow.plans.daily.daily_run`
+    that starts after the drain group's commits and also cleans the bucket's
+    '.json' objects.
 
     A rerun with nothing new lands and writes nothing.  Returns the rows this
     run wrote.  Scheduling (daily, by default) belongs to the caller."""
-    landing = f"{work_root}/landing"
-    commit_root = f"{work_root}/commits"
-    history = commit_history.unionByName(own_commits(spark, commit_root))
-    drain_topic(spark, topic, landing, starting=positions_of(history, DRAIN_GROUP), commit_root=commit_root)
-    objects = json_objects(bucket).unionByName(jsonl_objects(spark, landed_folder(landing)))
-    return consume_new(spark, objects, f"{work_root}/consumed", sink_root)
+    starting = positions_of(commit_history, DRAIN_GROUP)
+    return daily_run(spark, topic, work_root, starting, bucket=json_objects(bucket), sink_root=sink_root).drop("run")
 
 
 def daily_batch_clean(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

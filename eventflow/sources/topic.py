@@ -40,6 +40,10 @@ class Topic:
         return Topic(name=name, format="parquet", path=path.rstrip("/"), glob=glob)
 
 
+# Kafka's mark for the first message a partition still holds.
+EARLIEST = -2
+
+
 def _kafka_offsets(topic: str, offsets: dict[int, int]) -> str:
     return json.dumps({topic: {str(p): int(o) for p, o in offsets.items()}})
 
@@ -50,7 +54,12 @@ def kafka_read_options(
     ending: dict[int, int] | None = None,
     min_partitions: int | None = None,
 ) -> dict[str, str]:
-    """Options of a bounded Kafka read of ``topic`` between offsets."""
+    """Options of a bounded Kafka read of ``topic`` between offsets.
+
+    Kafka wants every partition named, so ``ending`` has them all (see
+    :func:`topic_ends`), and those without a start begin at their first message."""
+    if starting and ending:
+        starting = {p: starting.get(p, EARLIEST) for p in ending}
     opts = {
         **topic.options,
         "subscribe": topic.name,
@@ -84,6 +93,42 @@ def _start_filter(starts: dict[int, int]) -> Column:
     return cond
 
 
+def topic_ends(spark: SparkSession, topic: Topic, starting: dict[int, int] | None = None) -> dict[int, int]:
+    """One past the last offset of each partition, as it is now.
+
+    Kafka's own client, which comes with the Spark connector, is asked for the
+    partitions and their ends.  A file log is read for its offsets alone; there,
+    partitions without a message from ``starting`` on are left out."""
+    if topic.format == "kafka":
+        return broker_ends(spark.sparkContext._jvm, topic)
+    rows = (
+        read_topic(spark, topic, starting=starting)
+        .filter(F.col("partition").isNotNull() & F.col("offset").isNotNull())
+        .groupBy("partition")
+        .agg((F.max("offset") + 1).alias("end"))
+    )
+    return {r["partition"]: r["end"] for r in rows.collect()}
+
+
+def broker_ends(jvm, topic: Topic) -> dict[int, int]:
+    """End offset of every partition of a Kafka topic, empty ones included."""
+    settings = jvm.java.util.HashMap()
+    for name, value in topic.options.items():
+        if name.startswith("kafka."):
+            settings.put(name.removeprefix("kafka."), value)
+    for part in ("key", "value"):
+        settings.put(f"{part}.deserializer", "org.apache.kafka.common.serialization.ByteArrayDeserializer")
+    consumer = jvm.org.apache.kafka.clients.consumer.KafkaConsumer(settings)
+    try:
+        partitions = jvm.java.util.ArrayList()
+        for info in consumer.partitionsFor(topic.name):
+            partitions.add(jvm.org.apache.kafka.common.TopicPartition(topic.name, info.partition()))
+        ends = consumer.endOffsets(partitions)
+        return {p.partition(): int(ends.get(p)) for p in partitions}
+    finally:
+        consumer.close()
+
+
 def read_topic(
     spark: SparkSession,
     topic: Topic,
@@ -94,11 +139,12 @@ def read_topic(
     """The messages of a topic as a bounded DataFrame.
 
     ``starting`` maps partitions to the first offset to read (partitions not
-    named start at the earliest message; with Kafka, name every partition and
-    use -2 for earliest); ``ending`` maps partitions to the first offset not
-    read (default: the log end when the job starts).  ``min_partitions``
+    named start at their first message); ``ending`` maps partitions to the first
+    offset not read (default: the log end when the job starts).  ``min_partitions``
     splits large log partitions over more Spark tasks."""
     if topic.format == "kafka":
+        if starting and not ending:
+            ending = topic_ends(spark, topic)
         opts = kafka_read_options(topic, starting, ending, min_partitions)
         return spark.read.format("kafka").options(**opts).load()
     reader = spark.read.schema(ENVELOPE_SCHEMA)

@@ -56,7 +56,7 @@ def test_new_landed_stream_reads_each_file_once(spark, scratch):
     def run():
         q = (read_new_landed_stream(spark, src, WIRE_SCHEMA).writeStream.format("parquet")
              .option("path", out).option("checkpointLocation", ck).trigger(availableNow=True).start())
-        run_to_end(q, 120)
+        run_to_end(q)
 
     run()
     assert spark.read.parquet(out).count() == 2
