@@ -17,9 +17,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventflow.plans import daily, graph_jobs, ingest, landing, learning, log_queries, pin_analytics, serving, streams
+from eventflow.plans import (
+    daily,
+    graph_jobs,
+    ingest,
+    landing,
+    learning,
+    log_queries,
+    metrics,
+    pin_analytics,
+    pin_series,
+    serving,
+    streams,
+    tracing,
+    wide_store,
+)
 
-_MODULES = (log_queries, pin_analytics, ingest, landing, daily, serving, streams, graph_jobs, learning)
+_MODULES = (
+    log_queries, pin_analytics, pin_series, ingest, tracing, landing, daily, metrics, serving, wide_store, streams,
+    graph_jobs, learning,
+)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
