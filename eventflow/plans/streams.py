@@ -14,11 +14,12 @@ from pyspark.sql import types as T
 
 from eventflow.plans import common
 from eventflow.plans.log_queries import LOG_RECORDS_SQL
+from eventflow.plans.tracing import POSTS_AND_MESSAGES_SQL, SAME_RECORD_SQL
 from eventflow.schemas import CLEAN_FIELDS, CLEAN_SCHEMA, CONTRACT_FIELDS, ENVELOPE_SCHEMA
 from eventflow.session import run_folder
 from eventflow.sources.tables import read_parquet_or_empty, stream_path
 from eventflow.sources.topic import Topic
-from eventflow.streaming import jobs
+from eventflow.streaming import alarms, jobs
 
 ONCE = {"availableNow": True}
 
@@ -117,6 +118,15 @@ def ingest_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_parquet_or_empty(spark, f"{run}/accepted", ACCEPTED_SCHEMA).drop("batch_id")
 
 
+def lost_post_alarm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted posts that didn't reach the log within a day, after watching
+    posts and log as streams to their ends."""
+    out, ck = _stream_run(spark, "lost_posts")
+    posts = jobs.read_posts_stream(spark, stream_path(tables_dir, common.POSTS))
+    jobs.run_to_end(alarms.watch_posts(spark, posts, common.log_topic(tables_dir), out, ck, ONCE))
+    return alarms.valid_alarms(spark, out)
+
+
 # SQL (DuckDB, tables as views under their names) stating the final results
 # of the streams whose result does not depend on how input was batched.
 STREAM_PINS_TO_TABLE_SQL = LOG_RECORDS_SQL + """
@@ -139,3 +149,10 @@ PIN_PEAK_FOLLOWERS_STREAM_SQL = LOG_RECORDS_SQL + """
 SELECT unique_id, max(follower_count) AS peak_follower_count, count(*) AS "rows"
 FROM clean WHERE unique_id IS NOT NULL GROUP BY unique_id
 """
+
+LOST_POST_ALARM_SQL = f"""{POSTS_AND_MESSAGES_SQL}
+SELECT post_id, received_at, received_at + INTERVAL 24 HOURS AS deadline, unique_id FROM posts p
+WHERE received_at + INTERVAL 24 HOURS < (SELECT max("timestamp") FROM pin_messages WHERE topic = 'Pins')
+  AND NOT EXISTS (FROM messages m WHERE {SAME_RECORD_SQL}
+                  AND m.place."timestamp" BETWEEN p.received_at AND p.received_at + INTERVAL 24 HOURS)
+"""

@@ -57,13 +57,16 @@ _FIELDS_SQL = ", ".join(f'"{f}"' for f in CONTRACT_FIELDS)
 _MESSAGES_AS_POSTS_SQL = """FROM (SELECT struct_pack("timestamp", "partition", "offset") AS post_id,
   "timestamp" AS received_at, decode(value) AS body FROM pin_messages WHERE topic = 'Pins' AND value IS NOT NULL)"""
 
-TRACE_POSTS_TO_LOG_SQL = f"""
+POSTS_AND_MESSAGES_SQL = f"""
 WITH posts AS ({VALIDATED_POSTS_SQL} SELECT post_id, received_at, {_FIELDS_SQL} FROM validated WHERE len(reasons) = 0),
 messages AS ({VALIDATED_POSTS_SQL.replace("FROM pin_posts", _MESSAGES_AS_POSTS_SQL)}
-  SELECT post_id AS place, {_FIELDS_SQL} FROM validated WHERE len(reasons) = 0)
+  SELECT post_id AS place, {_FIELDS_SQL} FROM validated WHERE len(reasons) = 0)"""
+
+SAME_RECORD_SQL = " AND ".join(f'p."{f}" = m."{f}"' for f in CONTRACT_FIELDS)
+
+TRACE_POSTS_TO_LOG_SQL = f"""{POSTS_AND_MESSAGES_SQL}
 SELECT post_id, received_at, first."partition" AS "partition", first."offset" AS "offset", first."timestamp" AS logged_at
 FROM (SELECT p.post_id, p.received_at, min(m.place) AS first
-      FROM posts p LEFT JOIN messages m ON {" AND ".join(f'p."{f}" = m."{f}"' for f in CONTRACT_FIELDS)}
-                                       AND m.place."timestamp" >= p.received_at
+      FROM posts p LEFT JOIN messages m ON {SAME_RECORD_SQL} AND m.place."timestamp" >= p.received_at
       GROUP BY ALL)
 """
