@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.bpe import task_encoder
-from eventflow.llm.common import documents, map_batches, text_blocks
+from eventflow.llm.common import TextBlock, documents, map_batches, text_blocks
 from eventflow.session import run_folder
 from eventflow.sources.tables import read_parquet_or_empty
 
@@ -24,14 +24,20 @@ CACHE_SCHEMA = "tokenizer string, digest string, n_tokens long"
 CONTEXT_TOKENS = 2048
 
 
-def _count(model: bytes, pieces: bool, texts: list[bytes]) -> list[int]:
+_pieces: dict[bytes, object] = {}
+
+
+def _count(model: bytes, pieces: bool, block: TextBlock) -> np.ndarray:
     """Tokens of each text, counted inside a task."""
-    if pieces:
+    if not pieces:
+        return task_encoder(model.decode()).count(block)
+    if model not in _pieces:
         import sentencepiece
 
-        encoder = sentencepiece.SentencePieceProcessor(model_proto=model)
-        return [len(ids) for ids in encoder.encode([t.decode() for t in texts], num_threads=1)]
-    return [codes[2] for codes in task_encoder(model.decode()).encode(texts)]
+        _pieces.clear()
+        _pieces[model] = sentencepiece.SentencePieceProcessor(model_proto=model)
+    texts = [block.text(i).decode() for i in range(len(block))]
+    return np.array([len(ids) for ids in _pieces[model].encode(texts, num_threads=1)], np.int64)
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataFrame:
@@ -54,12 +60,11 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, cache_path: str) -> DataF
     model = spark.sparkContext.broadcast(content)
 
     def encode(batch: pa.RecordBatch):
-        for row, block in text_blocks(batch.column(1)):
-            texts = [block.text(i) for i in range(len(block))]
+        for row, block in text_blocks(batch.column(1), fold=False):
             yield {
                 "tokenizer": [version] * len(block),
                 "digest": batch.column(0).slice(row, len(block)),
-                "n_tokens": np.array(_count(model.value, pieces, texts), np.int64),
+                "n_tokens": _count(model.value, pieces, block),
             }
 
     # Copies are merged before the shuffle, so a text repeated in a third of

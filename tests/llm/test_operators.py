@@ -16,6 +16,7 @@ import pytest
 import corpus_pipeline
 from eventflow.llm import bpe, fingerprints, language_model, line_chunks, mixing, near_duplicates, passages, quality
 from eventflow.llm import token_counts, toxicity
+from eventflow.llm.common import text_blocks
 from eventflow.sources.tables import read_table
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
@@ -87,12 +88,43 @@ def test_encoding_equals_the_library(docs, tokenizer_path):
 
 def test_encoding_repairs_joins_that_differ(tokenizer_path):
     encoder = bpe.TextEncoder(bpe.read_tokenizer(tokenizer_path))
-    text = made_up_text(9, 2000).encode()
-    right = encoder.encode([text])
+    texts = [made_up_text(9, 2000), "", "one", "one two"]
+    [(_, block)] = text_blocks(pa.array(texts), fold=False)
+    right = encoder.encode(block)
+    assert right.ids.tolist() == [i for t in texts for i in encoder.tokenizer.encode(t, add_special_tokens=False).ids]
+    assert encoder.count(block).tolist() == np.diff(right.bounds).tolist()
     # Pretend that no two chunks may be joined as they are.
-    encoder.joins = dict.fromkeys(encoder.joins, False)
-    encoder.joins = type("Kept", (dict,), {"trim": lambda self: None})(encoder.joins)
-    assert encoder.encode([text]) == right
+    encoder.joins[:] = bpe.DIFFERS
+    encoder.ids[:] = 0
+    again = encoder.encode(block)
+    assert again.ids[: right.bounds[1]].tolist() == right.ids[: right.bounds[1]].tolist()
+    assert encoder.count(block).tolist() == np.diff(right.bounds).tolist()
+
+
+def test_encoding_forgets_chunks_when_full(tokenizer_path, monkeypatch):
+    monkeypatch.setattr(bpe, "KEPT_CHUNKS", 300)
+    encoder = bpe.TextEncoder(bpe.read_tokenizer(tokenizer_path))
+    for seed in range(5):
+        text = made_up_text(seed, 700)
+        [(_, block)] = text_blocks(pa.array([text]), fold=False)
+        assert encoder.encode(block).ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "piece_bpe_32k.model"])
+def test_token_counts_of_other_tokenizers(spark, docs, scratch, name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    if name.endswith(".json"):
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_file(path)
+        count = lambda text: len(library.encode(text, add_special_tokens=False).ids)
+    else:
+        import sentencepiece
+
+        library = sentencepiece.SentencePieceProcessor(model_file=path)
+        count = lambda text: len(library.encode(text))
+    got = Counter((r.doc_id, r.n_tokens) for r in token_counts.count_tokens(docs, path, scratch + "/cache").collect())
+    assert got == Counter((r.doc_id, count(r.text or "")) for r in docs.collect())
 
 
 def test_token_counts_encode_only_what_is_new(spark, docs, tokenizer_path, scratch):
