@@ -340,20 +340,34 @@ def read_landed_inferred(spark: SparkSession, path: str) -> DataFrame:
     data (columns sorted by name, integers as BIGINT, ``_corrupt_record``
     for unreadable lines), as a schema-less batch reader does.
 
-    Inference runs case-sensitively; a key that differs only in case from
-    another key (``Title`` beside ``title``) would make the columns
-    ambiguous, so one spelling is kept as a column, the lower-case one if
-    there is one (the drift report counts such keys)."""
+    Keys that differ only in case (``Title`` beside ``title``) are columns of
+    their own.  Names must differ in more than case outside this scan, so the
+    spelling that sorts last, lower case if there is one, keeps its name and the
+    others get a number: ``Title_2``.  Spark can only run such a scan while it
+    tells names apart by case, so its rows are then checkpointed here."""
     key = "spark.sql.caseSensitive"
     before = spark.conf.get(key)
     spark.conf.set(key, "true")
     try:
-        inferred = spark.read.option("recursiveFileLookup", "true").json(path).schema
+        found = spark.read.option("recursiveFileLookup", "true").json(path)
+        names = distinct_names(found.columns)
+        return found if names == found.columns else found.toDF(*names).checkpoint()
     finally:
         spark.conf.set(key, before)
-    # Lower case sorts last, so it replaces other spellings.
-    kept = list({f.name.lower(): f for f in sorted(inferred.fields, key=lambda f: f.name)}.values())
-    return spark.read.schema(T.StructType(kept)).option("recursiveFileLookup", "true").json(path)
+
+
+def distinct_names(names: list[str]) -> list[str]:
+    """The names, numbered where another one differs only in case."""
+    given: dict[str, str] = {}
+    taken: set[str] = set()
+    for name in sorted(names, reverse=True):
+        new, number = name, 1
+        while new.lower() in taken or (number > 1 and new.lower() in map(str.lower, names)):
+            number += 1
+            new = f"{name}_{number}"
+        taken.add(new.lower())
+        given[name] = new
+    return [given[name] for name in names]
 
 
 # SQL (DuckDB, tables as views under their names) stating what purge_landed_json returns.

@@ -247,3 +247,16 @@ def test_state_folder_makes_runs_resume(spark, data_root, scratch):
         state = f"{scratch}/{job.__name__}"
         assert job(spark, tables, state_dir=state).count() > 0
         assert job(spark, tables, state_dir=state).count() == 0
+
+
+def test_inferred_scan_keeps_keys_that_differ_in_case(spark, scratch):
+    # Records made up for the test.
+    lines = ['{"title": "a", "Title": 1, "x": {"B": 1, "b": 2}}', '{"TITLE": [2], "title": "b", "Title_2": true}', "{broken"]
+    spark.createDataFrame([(t,) for t in lines], "value string").write.text(f"{scratch}/in")
+    got = ld.read_landed_inferred(spark, f"{scratch}/in")
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+    assert got.columns == ["TITLE_4", "Title_3", "Title_2", "_corrupt_record", "title", "x"]
+    rows = {r["title"]: r for r in got.collect()}
+    assert (rows["a"]["Title_3"], rows["b"]["TITLE_4"], rows["b"]["Title_2"]) == (1, [2], True)
+    assert rows["a"]["x"].asDict() == {"B": 1, "b": 2} and rows[None]["_corrupt_record"] == "{broken"
+    assert got.filter("Title_3 = 1").select("title").first()[0] == "a"
