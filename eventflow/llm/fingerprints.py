@@ -5,8 +5,9 @@ fingerprint is the sum of its paragraphs' vectors, modulo 2^32 in every lane.
 So the order of paragraphs doesn't matter, and a paragraph is inserted or
 deleted by adding or subtracting its vector.  The first lanes are random bits
 of the whole paragraph: they decide equality.  The others add up signed counts
-of its word pairs, and the angle between two such sums estimates how much of
-their text two documents share.
+of its distinct words and word pairs, and of character runs in long words, and
+the angle between two such sums estimates how much of their text two documents
+share, in languages without blanks too.
 
 White space within a paragraph and letter case count.
 """
@@ -17,17 +18,23 @@ import base64
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from eventflow.llm.common import documents, keep_table, map_batches, mix64, shingle_hashes, text_blocks
+from eventflow.llm.common import TextBlock, documents, keep_table, map_batches, mix64, shingle_hashes, text_blocks
 from eventflow.session import ship_package
 
 EQUALITY_LANES = 16
 LIKENESS_LANES = 496
 
+# Words longer than this many bytes also count by their runs of this length.
+RUN_BYTES = 12
+# A word pair says more about a text than a word, which many texts have.
+WORD_WEIGHT, PAIR_WEIGHT = 1.0, 2.0
+
 
 def paragraph_sums(texts: pa.Array) -> np.ndarray:
     """The fingerprint of each text, as a row of 32-bit lanes."""
@@ -37,29 +44,40 @@ def paragraph_sums(texts: pa.Array) -> np.ndarray:
         bounds = block.bounds
         starts = np.union1d(np.flatnonzero(block.data == 10) + 1, bounds[:-1])
         starts = starts[starts < len(block.data)]
-        ends = np.append(starts[1:], len(block.data))
+        ends = np.append(starts[1:], len(block.data))[: len(starts)]
         ends = ends - (block.data[ends - 1] == 10)
         paragraphs = block.hash_ranges(starts, ends)
         lanes = mix64(paragraphs[:, None] ^ salts).view(np.uint32)
-        words = block.word_hashes()
         at = np.searchsorted(starts, bounds)
-        # Word pairs within a paragraph; one that starts a paragraph's last
-        # word is left out.
-        pairs = shingle_hashes(words, 2)
-        paragraph = np.searchsorted(starts, block.starts, "right")
-        same = paragraph[1:] == paragraph[:-1]
-        pairs = np.where(same, pairs, np.uint64(0)) if len(pairs) else pairs
-        lane = (pairs % np.uint64(LIKENESS_LANES)).astype(np.int64)
-        sign = np.where(same, 1.0 - 2.0 * (pairs >> np.uint64(63)), 0.0) if len(pairs) else np.zeros(0)
+        paragraph, parts, weights = _parts(block, starts)
+        lane = (parts % np.uint64(LIKENESS_LANES)).astype(np.int64)
+        sign = 1.0 - 2.0 * (parts >> np.uint64(63))
+        text = np.searchsorted(at, paragraph, "right") - 1
+        counts = np.bincount(text * LIKENESS_LANES + lane, sign * weights, len(block) * LIKENESS_LANES)
+        out[row : row + len(block), EQUALITY_LANES:] = counts.reshape(-1, LIKENESS_LANES).astype(np.int64).astype(np.uint32)
         for i in range(len(block)):
-            own = out[row + i]
-            own[:EQUALITY_LANES] = lanes[at[i] : at[i + 1]].sum(axis=0, dtype=np.uint32)
-            a, b = block.word_bounds[i], max(block.word_bounds[i], block.word_bounds[i + 1] - 1)
-            counts = np.bincount(lane[a:b], sign[a:b], LIKENESS_LANES)
-            own[EQUALITY_LANES:] = counts.astype(np.int64).astype(np.uint32)
+            out[row + i, :EQUALITY_LANES] = lanes[at[i] : at[i + 1]].sum(axis=0, dtype=np.uint32)
     return out
 
 
+def _parts(block: TextBlock, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What two texts can share: the number of the paragraph (they start at
+    ``starts``), hash and weight of each distinct part of a paragraph."""
+    words = block.word_hashes()
+    of_word = np.searchsorted(starts, block.starts, "right") - 1
+    pairs = shingle_hashes(words, 2)
+    within = of_word[1:] == of_word[:-1]
+    long = np.flatnonzero(block.ends - block.starts > RUN_BYTES)
+    n_runs = block.ends[long] - block.starts[long] - RUN_BYTES + 1
+    first = np.arange(int(n_runs.sum())) + np.repeat(block.starts[long] - np.cumsum(n_runs) + n_runs, n_runs)
+    runs = block.hash_ranges(first, first + RUN_BYTES)
+    paragraph = np.concatenate([of_word, of_word[1:][within], np.repeat(of_word[long], n_runs)])
+    parts = np.concatenate([mix64(words + np.uint64(1)), pairs[within], mix64(runs + np.uint64(2))])
+    weights = np.repeat([WORD_WEIGHT, PAIR_WEIGHT, WORD_WEIGHT], [len(words), int(within.sum()), len(runs)])
+    kept = np.unique(parts ^ mix64(paragraph.astype(np.uint64)), return_index=True)[1]
+    return paragraph[kept], parts[kept], weights[kept]
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """How alike two rows of fingerprints are, from 0 to 1; equal ones, those
     of empty texts included, give 1."""
@@ -108,10 +126,14 @@ def in_runs_with_successor(docs: DataFrame, job: str) -> DataFrame:
     n_runs = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shares = [i / n_runs for i in range(1, n_runs)]
     cuts = docs.agg(F.percentile_approx("doc_id", F.array(*map(F.lit, shares)), 20 * n_runs).alias("c")).first()["c"]
-    cuts = sorted(set(cuts or []))
-    place = F.size(F.filter(F.array(*[F.lit(c).cast("long") for c in cuts]), lambda c: c < F.col("doc_id"))) if cuts else F.lit(0)
+    cuts = spark.sparkContext.broadcast(np.unique(np.array(cuts or [], np.int64)))
+
+    @F.pandas_udf("int")
+    def run_of(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts.value, ids.to_numpy()))
+
     digest = F.xxhash64("text")
-    rows = docs.select("doc_id", "text", F.when(F.col("doc_id").isNull(), -1).otherwise(place).cast("int").alias("_run"))
+    rows = docs.select("doc_id", "text", F.when(F.col("doc_id").isNull(), -1).otherwise(run_of(F.coalesce("doc_id", F.lit(0)))).alias("_run"))
     firsts = rows.groupBy("_run").agg(F.max(F.struct(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), digest.alias("d"))).alias("f"))
     # The run after this one has smaller ids; after the last comes the first.
     order = W.orderBy(F.desc("_run"))

@@ -324,6 +324,30 @@ def test_language_model_is_normalised():
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def _alike(a: str, b: str) -> float:
+    first, second = (fingerprints.paragraph_sums(pa.array([t])) for t in (a, b))
+    return float(fingerprints.likeness(first, second)[0])
+
+
+def test_likeness_of_edited_texts():
+    words = made_up_text(21, 600).split()
+    other = made_up_text(22, 600).split()
+    for join in (" ".join, "\n".join, "".join):
+        own, edited = join(words), join(words[:400] + other[:200])
+        assert 0.5 < _alike(own, edited) < 0.85
+        assert _alike(own, join(other)) < 0.25
+    # A phrase repeated in the new part doesn't hide what is equal.
+    assert _alike(" ".join(words), " ".join(words[:400] + ["buy", "now"] * 200)) > 0.5
+    assert _alike("short text of six words here", "short text of six changed thing") > 0.3
+
+
+def test_fingerprints_of_texts_without_content(spark):
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate([None, "", None])], "doc_id long, text string").coalesce(1)
+    got = fingerprints.compare_with_edits(rows).collect()
+    assert sorted(r.doc_id for r in got) == [0, 1, 2]
+    assert {(r.n_chars, r.near_edited, r.near_next, r.fingerprint == r.edited_fingerprint) for r in got} == {(0, 1.0, 1.0, True)}
+
+
 def test_every_operator_takes_odd_and_empty_tables(spark, docs, nothing, tokenizer_path, scratch):
     from pyspark.sql import functions as F
 
