@@ -73,7 +73,7 @@ LANDED_KIND = "landed"
 QUARANTINE_KIND = "quarantine"
 
 
-def landing_lines(messages: DataFrame) -> DataFrame:
+def landing_lines(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One JSON line per message, tagged with its ``kind``: a payload that is
     exactly one JSON value becomes that value on one line (``landed``); any
     other payload becomes its partition, offset and original text
@@ -83,6 +83,7 @@ def landing_lines(messages: DataFrame) -> DataFrame:
     valid = is_json_value(text)
     quarantined = F.to_json(F.struct("partition", "offset", text.alias("value_text")), {"ignoreNullFields": "false"})
     return messages.select(
+        *keep,
         F.when(valid, F.lit(LANDED_KIND)).otherwise(F.lit(QUARANTINE_KIND)).alias("kind"),
         F.when(valid, single_line_json(text)).otherwise(quarantined).alias("value"),
     )

@@ -19,14 +19,11 @@ import uuid
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from eventflow.functions.json import ascii_json, is_json_value, payload_text, single_line_json
+from eventflow.functions.json import ascii_json, is_json_value, single_line_json
 from eventflow.functions.redact import without_key
-from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import (
     LANDED_KIND,
-    QUARANTINE_KIND,
     decode_landed,
     decode_messages,
     json_objects,
@@ -39,9 +36,7 @@ from eventflow.plans.daily import (
     RECORDS_PER_FILE,
     clean_objects,
     daily_run,
-    landed_folder,
     named_objects,
-    quarantine_folder,
     unread_objects,
 )
 from eventflow.plans.log_queries import records_sql
@@ -49,7 +44,6 @@ from eventflow.schemas import DRAIN_GROUP, LANDED_SCHEMA, TOPIC
 from eventflow.sources.commits import commit_offsets, group_positions, own_commits, positions_of
 from eventflow.session import run_folder, ship_package
 from eventflow.sources.landing import write_json_lines
-from eventflow.sources.tables import path_exists
 from eventflow.sources.topic import Topic, read_topic, topic_ends, write_topic
 from eventflow.sources.versioned import append_version, read_versioned, write_version
 
@@ -77,7 +71,8 @@ def drain_topic(
     """Land the messages from ``starting`` (earliest when None) to the
     current log end as single-line JSON records.
 
-    One pass over the messages writes JSON-lines files under
+    One pass over the messages gives all lines; they are kept in a checkpoint that
+    the files and the result are made from.  They become JSON-lines files under
     ``landing_root``: payloads that are exactly one JSON value go to
     ``kind=landed`` (the value on one line, many records per file), the
     others to ``kind=quarantine`` (partition, offset and original text).
@@ -85,8 +80,9 @@ def drain_topic(
     ``group_id``, so the next run starts after them.  Returns the landed
     records with their partition and offset (fixed to this run's range)."""
     messages, ends = bounded_read(spark, topic, starting)
+    lines = landing_lines(messages, keep=("partition", "offset")).checkpoint()
     (
-        landing_lines(messages)
+        lines.select("kind", "value")
         .write.mode("append")
         .option("maxRecordsPerFile", records_per_file)
         .partitionBy("kind")
@@ -94,8 +90,7 @@ def drain_topic(
     )
     if commit_root is not None:
         commit_offsets(spark, commit_root, group_id, topic.name, ends)
-    text = payload_text("value")
-    return messages.filter(is_json_value(text)).select("partition", "offset", single_line_json(text).alias("record"))
+    return lines.filter(F.col("kind") == LANDED_KIND).select("partition", "offset", F.col("value").alias("record"))
 
 
 def land_topic_messages(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -242,13 +237,15 @@ def compact_objects(records: DataFrame, out_root: str, target_file_bytes: int =
     ``record``) of what they hold.  Unparsable objects are not part of it
     and stay where they are; originals are superseded only once both writes
     commit.  Returns the manifest."""
-    size = records.agg(F.sum(F.octet_length("record") + 1).alias("b"), F.count(F.lit(1)).alias("n")).first()
+    spark = records.sparkSession
+    write_version(records, f"{out_root}/manifest")
+    manifest = read_versioned(spark, f"{out_root}/manifest")
+    size = manifest.agg(F.sum(F.octet_length("record") + 1).alias("b"), F.count(F.lit(1)).alias("n")).first()
     total, count = (size["b"] or 0), (size["n"] or 0)
     files = max(1, math.ceil(total / target_file_bytes))
     per_file = max(1, math.ceil(count / files))
-    write_json_lines(records.repartition(files), "record", f"{out_root}/data", per_file, mode="errorifexists")
-    write_version(records, f"{out_root}/manifest")
-    return read_versioned(records.sparkSession, f"{out_root}/manifest")
+    write_json_lines(manifest.repartition(files), "record", f"{out_root}/data", per_file, mode="errorifexists")
+    return manifest
 
 
 def compact_landing_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -276,21 +273,17 @@ def redacted(objects: DataFrame, key: str) -> Column:
     return remove(F.when(F.col("object_name").endswith(".json") & named & is_json_value(data), data))
 
 
-def redacted_records(objects: DataFrame, key: str = "poster_name") -> DataFrame:
-    """``source_object`` and new content (``record``) of the objects that
-    hold ``key``."""
-    records = objects.select(F.col("object_name").alias("source_object"), redacted(objects, key).alias("record"))
-    return computed_once(records).filter(F.col("record").isNotNull())
-
-
 def redact_landing(objects: DataFrame, table_root: str, key: str = "poster_name") -> DataFrame:
     """Replace each object holding ``key`` by its redacted content in a new
     version of the landing table at ``table_root``; other objects are kept
-    unchanged.  Returns the replaced objects' new records."""
+    unchanged.  ``redacted`` tells them apart there.  Returns the replaced
+    objects' new records, as written."""
     kept = [c for c in LANDED_SCHEMA.fieldNames() if c != "data"]
-    rewritten = objects.select(*kept, F.coalesce(redacted(objects, key), "data").alias("data"))
-    write_version(rewritten.select(*LANDED_SCHEMA.fieldNames()), table_root)
-    return redacted_records(objects, key)
+    rewritten = computed_once(objects.select(*kept, "data", redacted(objects, key).alias("_new")))
+    data = F.coalesce("_new", "data").alias("data")
+    write_version(rewritten.select(*kept, data, F.col("_new").isNotNull().alias("redacted")), table_root)
+    changed = read_versioned(objects.sparkSession, table_root).filter("redacted")
+    return changed.select(F.col("object_name").alias("source_object"), F.col("data").alias("record"))
 
 
 def redact_landed_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def resume_from_commits(
     messages appends nothing.  Returns the appended rows."""
     history = commit_history.unionByName(own_commits(spark, commit_root))
     messages, ends = bounded_read(spark, topic, positions_of(history, group_id, topic.name))
-    rows = clean_pins(decode_messages(messages, keep=()))
+    rows = clean_pins(decode_messages(messages, keep=())).checkpoint()
     append_version(rows, table_root)
     commit_offsets(spark, commit_root, group_id, topic.name, ends)
     return rows

@@ -12,6 +12,7 @@ import pytest
 from eventflow.operators.decode import json_objects
 from eventflow.plans import common
 from eventflow.plans import landing as ld
+from eventflow.plans.daily import landed_folder, quarantine_folder
 from eventflow.sources.commits import own_commits, positions_of
 from eventflow.sources.versioned import read_versioned
 from tests import model
@@ -73,11 +74,11 @@ def test_drain_rerun_lands_nothing(spark, tables, messages, scratch):
     first = run()
     assert len(first) > 0
     assert run() == []
-    lines = spark.read.text(ld.landed_folder(landing)).collect()
+    lines = spark.read.text(landed_folder(landing)).collect()
     assert Counter(json.dumps(json.loads(r["value"]), sort_keys=True) for r in lines) == Counter(
         json.dumps(json.loads(r["record"]), sort_keys=True) for r in first
     )
-    quarantined = spark.read.json(ld.quarantine_folder(landing)).collect()
+    quarantined = spark.read.json(quarantine_folder(landing)).collect()
     pos = _drain_positions(tables)
     bad = [m for m in messages if (m["partition"] not in pos or m["offset"] >= pos[m["partition"]]) and not _valid(m["value"])]
     assert sorted((r["partition"], r["offset"]) for r in quarantined) == sorted((m["partition"], m["offset"]) for m in bad)
