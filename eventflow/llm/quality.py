@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.llm.common import documents, map_batches, shingle_hashes, text_blocks
+from eventflow.session import run_folder
+from eventflow.sources.tables import path_exists
 
 MEASURES = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
@@ -32,7 +34,9 @@ RULES: tuple[tuple[str, Callable[[], F.Column]], ...] = (
     ("symbols", lambda: 10 * F.col("n_symbols") > F.col("n_words")),
     ("repeated_lines", lambda: 10 * F.col("n_dup_lines") > 3 * F.col("n_lines")),
     ("capitals", lambda: 2 * F.col("n_capitals") > F.col("n_letters")),
-    ("word_length", lambda: ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words"))),
+    # Scripts without blanks, which have few ASCII letters, have long "words".
+    ("word_length", lambda: (F.col("word_chars") < 2 * F.col("n_words"))
+     | ((F.col("word_chars") > 20 * F.col("n_words")) & (2 * F.col("n_letters") > F.col("word_chars")))),
     ("few_distinct_words", lambda: 10 * F.col("n_distinct_words") < F.least(F.col("n_words"), F.lit(2000))),
 )
 
@@ -129,11 +133,25 @@ def rule_ablation(ledger: DataFrame, policy: str) -> DataFrame:
     )
 
 
-def judge_quality(spark: SparkSession, tables_dir: str, policy: str = "2") -> DataFrame:
-    """Measurements of every document, whether it fails the base rules, and
-    whether the policy keeps it."""
-    ledger = rule_ledger(documents(spark, tables_dir))
+def stored_ledger(docs: DataFrame, path: str) -> DataFrame:
+    """The ledger kept at ``path``, which is written if there is none yet.
+    Policies and ablations then read it and no text."""
+    spark = docs.sparkSession
+    if not path_exists(spark, path):
+        rule_ledger(docs).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def apply_policy(ledger: DataFrame, policy: str) -> DataFrame:
+    """Ledger rows with ``base_failed`` (whether a base rule fails) and
+    ``kept`` (whether the base rules and the policy keep the document)."""
     base = F.col("failures").bitwiseAND(F.lit(mask_of(BASE_RULES))) != 0
-    return ledger.select(
-        "doc_id", *MEASURES[:5], base.alias("base_failed"), (~base & passes(policy)).alias("kept"), *MEASURES[5:], "failures"
-    )
+    return ledger.withColumn("base_failed", base).withColumn("kept", ~base & passes(policy))
+
+
+def judge_quality(spark: SparkSession, tables_dir: str, policy: str = "2", ledger_path: str | None = None) -> DataFrame:
+    """Measurements of every document, whether it fails the base rules, and
+    whether the policy keeps it.  With ``ledger_path`` the ledger stays there
+    for other policies; without it, it is kept for this run only."""
+    ledger = stored_ledger(documents(spark, tables_dir), ledger_path or f"{run_folder(spark, 'quality')}/ledger")
+    return apply_policy(ledger, policy).select("doc_id", *MEASURES[:5], "base_failed", "kept", *MEASURES[5:], "failures")

@@ -14,6 +14,8 @@ every text whole, in one pass without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from dataclasses import dataclass
 
 import numpy as np
@@ -140,37 +142,36 @@ def _evidence(segments: list[tuple[int, int, float]], n_words: int, decay: float
 def _calibration(labelled: DataFrame, tables: np.ndarray) -> tuple[float, float, float, float]:
     """Decay and scale of the extreme-value distribution of clean texts, then
     slope and offset of the logistic curve, from documents that did not enter
-    the counts.  One row of bounded size per document comes to the driver."""
+    the counts.  A few numbers per document of the sample come to the driver."""
     shared = labelled.sparkSession.sparkContext.broadcast(tables)
 
-    def run(batch: pa.RecordBatch):
-        toxic = batch.column(1)
-        for row, block in text_blocks(batch.column(0)):
-            scores = _word_scores(block, shared.value)
-            out: dict = {"toxic": toxic.slice(row, len(block)), "n": np.diff(block.word_bounds), "best": [], "moments": []}
-            for a, b in zip(block.word_bounds, block.word_bounds[1:]):
-                own = scores[a:b]
-                best = sorted((s for _, _, s in maximal_segments(own)), reverse=True)
-                out["best"].append(best[:50])
-                out["moments"].append(np.exp(own[:, None] * _GRID).sum(axis=0))
-            out["best"] = pa.array(out["best"], pa.list_(pa.float64()))
-            out["moments"] = pa.array(out["moments"], pa.list_(pa.float64()))
-            yield out
-
-    schema = "toxic int, n long, best array<double>, moments array<double>"
-    rows = [r for r in map_batches(labelled.select("text", "toxic"), run, schema).collect() if r.n]
+    def of_texts(measure: Callable[[np.ndarray], list[float]]) -> list:
+        """``toxic``, ``n`` (words) and ``found`` (what ``measure`` gives for the
+        word scores) of every text with words."""
+
+        def run(batch: pa.RecordBatch):
+            for row, block in text_blocks(batch.column(0)):
+                scores, bounds = _word_scores(block, shared.value), block.word_bounds
+                found = [measure(scores[a:b]) for a, b in zip(bounds, bounds[1:])]
+                yield {"toxic": batch.column(1).slice(row, len(block)), "n": np.diff(bounds), "found": pa.array(found, pa.list_(pa.float64()))}
+
+        rows = map_batches(labelled.select("text", "toxic"), run, "toxic int, n long, found array<double>")
+        return rows.filter("n > 0").collect()
+
+    best = lambda own: max((s for _, _, s in maximal_segments(own)), default=0.0)
+    rows = of_texts(lambda own: [best(own), *np.exp(own[:, None] * _GRID).sum(axis=0)])
     clean = [r for r in rows if not r.toxic]
     if not clean or len(clean) == len(rows):
         return 1.0, 1.0, 1.0, 0.0
-    mean = np.sum([r.moments for r in clean], axis=0) / sum(r.n for r in clean)
+    mean = np.sum([r.found[1:] for r in clean], axis=0) / sum(r.n for r in clean)
     # The decay is where the mean of exp(decay * score) of clean words is 1.
     above = np.flatnonzero(mean >= 1)
     decay = float(_GRID[above[0]] if len(above) else _GRID[-1])
-    tops = np.array([max(r.best, default=0.0) for r in clean])
-    scale = len(clean) / float(np.sum([r.n * np.exp(-decay * m) for r, m in zip(clean, tops)]))
-    x = np.array([np.log1p(_evidence([(0, 0, s) for s in r.best], r.n, decay, scale)) for r in rows])
-    y = np.array([r.toxic for r in rows], float)
-    return decay, scale, *_logistic(x, y)
+    scale = len(clean) / float(np.sum([r.n * np.exp(-decay * r.found[0]) for r in clean]))
+    # The curve sees the evidence of all segments, as scoring does.
+    rows = of_texts(lambda own: [_evidence(maximal_segments(own), len(own), decay, scale)])
+    x = np.log1p([r.found[0] for r in rows])
+    return decay, scale, *_logistic(x, np.array([r.toxic for r in rows], float))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

@@ -12,6 +12,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from eventflow.llm import bpe, fingerprints, language_model, line_chunks, mixing, near_duplicates, passages, quality
@@ -324,6 +325,36 @@ def test_language_model_is_normalised():
     assert total == pytest.approx(1, abs=1e-4)
 
 
+def test_second_policy_reads_no_text(spark, docs, scratch):
+    path = scratch + "/ledger"
+    strict = quality.apply_policy(quality.stored_ledger(docs, path), "2").filter("kept").count()
+    # The ledger answers for the documents even where they can't be read any more.
+    unreadable = docs.withColumn("text", F.raise_error(F.lit("read again")).cast("string"))
+    ledger = quality.stored_ledger(unreadable, path)
+    assert quality.apply_policy(ledger, "2").filter("kept").count() == strict
+    assert quality.apply_policy(ledger, "1").filter("kept").count() >= strict > 0
+    assert quality.rule_ablation(ledger, "2").count() == len(quality.RULES)
+
+
+def test_texts_without_blanks_pass_the_word_length(spark):
+    rows = [(1, "\u4e2d\u6587" * 40 + " " + "\u6587" * 30), (2, "x" * 300)]
+    ledger = quality.rule_ledger(spark.createDataFrame(rows, "doc_id long, text string"))
+    failed = F.col("failures").bitwiseAND(F.lit(quality.mask_of(("word_length",)))) != 0
+    assert [r.doc_id for r in ledger.filter(failed).collect()] == [2]
+
+
+def test_calibration_sees_all_passages(spark):
+    # Toxic and clean texts differ only in how many short insults they hold,
+    # which are made up for the test.
+    rng = random.Random(4)
+    plain = lambda n: " ".join(rng.choice(["sun", "road", "tree", "lake", "wind"]) for _ in range(n))
+    rows = [(i, " ".join(plain(12) + (" grobian" if i % 2 else "") for _ in range(120)), i % 2) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert min(scores[i] for i in range(1, 240, 2)) > 0.5 > max(scores[i] for i in range(0, 240, 2))
+
+
 def _alike(a: str, b: str) -> float:
     first, second = (fingerprints.paragraph_sums(pa.array([t])) for t in (a, b))
     return float(fingerprints.likeness(first, second)[0])
@@ -349,8 +380,6 @@ def test_fingerprints_of_texts_without_content(spark):
 
 
 def test_every_operator_takes_odd_and_empty_tables(spark, docs, nothing, tokenizer_path, scratch):
-    from pyspark.sql import functions as F
-
     labels = spark.createDataFrame([(5, 1), (8, 0), (None, 1), (3, None)], "doc_id long, toxic int")
     for table, n in ((docs, docs.count()), (nothing, 0)):
         model = toxicity.learn_toxicity(table, labels)
