@@ -27,6 +27,7 @@ from eventflow.plans import (
     metrics,
     pin_analytics,
     pin_series,
+    search,
     serving,
     streams,
     tracing,
@@ -34,7 +35,7 @@ from eventflow.plans import (
 )
 
 _MODULES = (
-    log_queries, pin_analytics, pin_series, ingest, tracing, landing, daily, metrics, serving, wide_store, streams,
+    log_queries, pin_analytics, pin_series, search, ingest, tracing, landing, daily, metrics, serving, wide_store, streams,
     graph_jobs, learning,
 )
 

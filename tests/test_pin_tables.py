@@ -97,3 +97,17 @@ def test_gaps_are_filled_over_years(spark):
     got = {(r["unique_id"], r["day"]): (r["follower_count"], r["observed"]) for r in fill_days(readings, day(1000)).collect()}
     want = {("a", day(n)): (1 if n < 900 else 2, n in (0, 900)) for n in range(1001)} | {("b", day(1000)): (3, True)}
     assert got == want
+
+
+def test_search_finds_the_best_pins(spark, scratch):
+    from eventflow.plans.search import search, search_index, write_index
+
+    rows = [("a", "Red bike", "a red, red bike", "Cycling"), ("b", "Blue bike", None, "No Tags Available"), ("c", "Café", "", None),
+            ("d", "No Title Data Available", None, "No Tags Available"), ("e", "", "bike " * 50 + "red", "")]
+    pins = spark.createDataFrame(rows, "unique_id string, title string, description string, tag_list string")
+    write_index(search_index(pins), f"{scratch}/index")
+    find = lambda *words: [r["unique_id"] for r in search(spark, f"{scratch}/index", list(words)).collect()]
+    assert find("RED") == ["a", "e"] and find("blue", "bike")[0] == "b" and find("café") == ["c"]
+    assert find("cafe") == find("title") == find("available") == []
+    weights = [r["weight"] for r in spark.read.parquet(f"{scratch}/index").collect()]
+    assert min(weights) > 0
