@@ -41,6 +41,7 @@ PEAK_BATCHES = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
+TAG_USE_BATCHES = "tag string, day long, uses long, daily double, weekly double, latest timestamp, batch_id long"
 ACCEPTED_SCHEMA = T.StructType(
     [T.StructField("post_id", T.LongType())]
     + [T.StructField(f, T.LongType() if f in ("index", "downloaded") else T.StringType()) for f in CONTRACT_FIELDS]
@@ -106,6 +107,14 @@ def pin_peak_followers_stream(spark: SparkSession, tables_dir: str) -> DataFrame
     return latest.select("unique_id", "peak_follower_count", F.col("rows").cast("bigint").alias("rows"))
 
 
+def trending_tags_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which tags are rising, after the stream caught up."""
+    out, ck = _stream_run(spark, "trending_tags")
+    jobs.run_to_end(jobs.tag_use(spark, common.log_topic(tables_dir), out, ck, ONCE))
+    use = jobs.latest_by_key(read_parquet_or_empty(spark, out, TAG_USE_BATCHES), ["tag", "day"])
+    return jobs.trending_tags(use)
+
+
 def ingest_posts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the ingest job on the bodies as a stream and return the accepted
     records."""
@@ -156,3 +165,14 @@ WHERE received_at + INTERVAL 24 HOURS < (SELECT max("timestamp") FROM pin_messag
   AND NOT EXISTS (FROM messages m WHERE {SAME_RECORD_SQL}
                   AND m.place."timestamp" BETWEEN p.received_at AND p.received_at + INTERVAL 24 HOURS)
 """
+
+TRENDING_TAGS_STREAM_SQL = LOG_RECORDS_SQL + """
+, ages AS (
+  SELECT (epoch_us(max("timestamp") OVER ()) - epoch_us("timestamp")) / 86400000000.0 AS d,
+         list_distinct(list_transform(string_split(coalesce(tag_list, ''), ','), lambda t: lower(trim(t)))) AS tags
+  FROM clean
+)
+SELECT tag, count(*) AS uses, sum(pow(0.5, d)) AS recent, sum(pow(0.5, d / 7)) AS usual,
+       7 * sum(pow(0.5, d)) / nullif(sum(pow(0.5, d / 7)), 0) AS trend
+FROM (SELECT d, unnest(tags) AS tag FROM ages) WHERE tag NOT IN ('', 'no tags available') GROUP BY tag
+"""

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from eventflow.functions.tags import normalized_tags
 from eventflow.operators.clean import clean_pins
 from eventflow.operators.decode import LANDED_KIND, decode_messages, explode_records, landing_lines
 from eventflow.operators.encode import encode_records
@@ -184,6 +185,43 @@ def peak_followers(
     return deliver(peaks, batch_folder_writer(folder, with_batch_id=True), checkpoint, trigger, "update")
 
 
+def tag_use(
+    spark: SparkSession, topic: Topic, folder: str, checkpoint: str, trigger: dict | None = None, max_per_trigger: int | None = None
+) -> StreamingQuery:
+    """The use of each tag per UTC day, updated every micro-batch from
+    checkpointed state; see :func:`trending_tags`.
+
+    ``daily`` and ``weekly`` add up the rows weighted by their time within the
+    day, doubling per day and per week.  Rows without tags count under a null
+    tag, for the latest time."""
+    rows = clean_stream(read_topic_stream(spark, topic, max_per_trigger), keep=("timestamp",))
+    days = F.unix_micros("timestamp") / F.lit(86_400_000_000)
+    used = rows.select("timestamp", F.explode_outer(normalized_tags("tag_list")).alias("tag"))
+    part = days - F.floor(days)
+    use = used.groupBy("tag", F.floor(days).alias("day")).agg(
+        F.count(F.lit(1)).alias("uses"), F.sum(F.pow(F.lit(2.0), part)).alias("daily"),
+        F.sum(F.pow(F.lit(2.0), part / 7)).alias("weekly"), F.max("timestamp").alias("latest"),
+    )
+    return deliver(use, batch_folder_writer(folder, with_batch_id=True), checkpoint, trigger, "update")
+
+
+def trending_tags(use: DataFrame) -> DataFrame:
+    """How often each tag is used, and whether it is rising, from the current
+    :func:`tag_use`.
+
+    ``recent`` counts every use by half for each day before the latest row,
+    ``usual`` for each week.  ``trend`` compares them: about 1 for steady use,
+    more for a tag that rises."""
+    latest = use.agg(F.max(F.unix_micros("latest")) / F.lit(86_400_000_000)).first()[0]
+    age = F.col("day") - F.lit(latest or 0.0)
+    sums = use.filter(F.col("tag").isNotNull()).groupBy("tag").agg(
+        F.sum("uses").alias("uses"),
+        F.sum(F.col("daily") * F.pow(F.lit(2.0), age)).alias("recent"),
+        F.sum(F.col("weekly") * F.pow(F.lit(2.0), age / 7)).alias("usual"),
+    )
+    return sums.withColumn("trend", F.when(F.col("usual") > 0, 7 * F.col("recent") / F.col("usual")))
+
+
 def read_posts_stream(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
     """Received request bodies as a stream of new files."""
     reader = spark.readStream.schema(POST_SCHEMA)
