@@ -32,6 +32,9 @@ BANDS = 2
 SIMILARITY = 0.8
 # A passage around an anchor goes on for so many words on one side at least.
 SIDE_WORDS = 12
+# Two documents that share MIN_WORDS words share a run of so many whose hash is the
+# smallest among its neighbours.
+SHARED_WORDS = 40
 # Words that may differ before the texts must agree again.
 GAP = 4
 AGREE = 3
@@ -79,18 +82,42 @@ def passage_anchors(docs: DataFrame) -> DataFrame:
     return map_batches(docs.select("doc_id", "text"), run, "anchor long, doc_id long, place long, before int, after int")
 
 
+def sampled_runs(places: DataFrame) -> DataFrame:
+    """Runs of ``SHARED_WORDS`` words near the ``places`` of a document's
+    ``text``: ``run`` (hash), doc_id and first word ``place``.
+
+    Of all neighbours that fit into ``MIN_WORDS`` words only the one with the
+    smallest hash is chosen, so what two documents share is chosen in both."""
+    slack = MIN_WORDS - SHARED_WORDS
+
+    def run(batch: pa.RecordBatch):
+        for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+            hashes = shingle_hashes(_words(text), SHARED_WORDS)
+            if len(hashes) <= slack:
+                continue
+            neighbours = np.lib.stride_tricks.sliding_window_view(hashes, slack + 1)
+            chosen = np.unique(neighbours.argmin(axis=1) + np.arange(len(neighbours)))
+            at = np.append(np.unique([p["place"] for p in places]), len(hashes) + 3 * MIN_WORDS)
+            chosen = chosen[at[np.searchsorted(at, chosen - slack)] < chosen + MIN_WORDS]
+            yield {"run": hashes[chosen].view(np.int64), "doc_id": pa.array([doc] * len(chosen), pa.int64()), "place": chosen}
+
+    return map_batches(places.select("doc_id", "text", "places"), run, "run long, doc_id long, place long")
+
+
 def windows_around(places: DataFrame) -> DataFrame:
     """Every run of ``MIN_WORDS`` words around the ``places`` (structs of place
-    and anchor) of a document's ``text``: ``window`` (hash), doc_id, its first
-    word ``place`` and an ``anchor`` in it."""
+    and anchor) of a document's ``text`` that covers one of the runs it has in
+    common with others, which start at ``shared``: ``window`` (hash), doc_id, its
+    first word ``place`` and an ``anchor`` in it."""
 
     def run(batch: pa.RecordBatch):
-        for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
+        for doc, text, places, shared in zip(*(c.to_pylist() for c in batch.columns)):
             hashes = shingle_hashes(_words(text), MIN_WORDS)
             at, first = np.unique([p["place"] for p in places], return_index=True)
             anchors = np.array([p["anchor"] for p in places], np.int64)[first]
+            starts = np.unique(np.array(shared, np.int64)[:, None] - np.arange(MIN_WORDS - SHARED_WORDS + 1))
+            starts = starts[(starts >= 0) & (starts < len(hashes))]
             # The next anchor at or after each word; it must end in the window.
-            starts = np.arange(len(hashes))
             following = np.searchsorted(at, starts)
             near = np.append(at, len(hashes) + 2 * MIN_WORDS)[following] + SHINGLE_WORDS <= starts + MIN_WORDS
             starts, following = starts[near], following[near]
@@ -101,7 +128,7 @@ def windows_around(places: DataFrame) -> DataFrame:
                 "anchor": anchors[following],
             }
 
-    return map_batches(places.select("doc_id", "text", "places"), run, "window long, doc_id long, place long, anchor long")
+    return map_batches(places.select("doc_id", "text", "places", "shared"), run, "window long, doc_id long, place long, anchor long")
 
 
 def _follow(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
@@ -179,11 +206,17 @@ def find_repeated_passages(docs: DataFrame, job: str = "passages") -> DataFrame:
 
     # The first holder of an anchor and its side need not hold the rest of the
     # passage.  Where the text around an anchor isn't all found, every run of
-    # words there is looked up as a whole, in all documents with that anchor.
+    # words there is looked up as a whole, in all documents with that anchor,
+    # if a sample of shorter runs shows that others may hold it.
     open_anchors = compared.filter("start is null").select(F.explode("anchors").alias("anchor")).distinct()
     around = anchors.join(keep_table(open_anchors, job, "open"), "anchor", "left_semi")
     around = around.groupBy("doc_id").agg(F.collect_list(F.struct("place", "anchor")).alias("places"))
-    windows = keep_table(windows_around(docs.join(around, "doc_id")), job, "windows")
+    around = keep_table(docs.join(around, "doc_id"), job, "around")
+    runs = keep_table(sampled_runs(around), job, "runs")
+    held = runs.groupBy("run").agg(F.min("doc_id").alias("_a"), F.max("doc_id").alias("_b")).filter("_a <> _b")
+    shared = runs.join(keep_table(held.select("run"), job, "shared"), "run", "left_semi")
+    shared = shared.groupBy("doc_id").agg(F.collect_set("place").alias("shared"))
+    windows = keep_table(windows_around(around.join(shared, "doc_id")), job, "windows")
     spans = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
     known = F.exists("_spans", lambda s: (s["start"] <= F.col("place")) & (F.col("place") + MIN_WORDS <= s["end"]))
     more = _met_earlier(windows, ["window"], job, "window").join(spans, "doc_id", "left").filter(~F.coalesce(known, F.lit(False)))
