@@ -15,6 +15,9 @@ confirmed together name the clusters of passages.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -37,16 +40,23 @@ GAP = 4
 AGREE = 3
 
 
-def anchor_positions(shingles: np.ndarray) -> np.ndarray:
-    """Positions of the smallest shingle of every window, in every band."""
-    if not len(shingles):
+def anchor_positions(shingles: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Positions of the smallest shingle of every window that begins at one of
+    the ``starts``, in every band; of equal ones, the first counts."""
+    if not len(starts):
         return np.zeros(0, np.int64)
-    width, found = min(WINDOW, len(shingles)), []
+    chosen = np.zeros(len(shingles), bool)
     for band in range(BANDS):
-        ranked = mix64(shingles + np.uint64(band + 1))
-        windows = np.lib.stride_tricks.sliding_window_view(ranked, width)
-        found.append(np.unique(windows.argmin(axis=1) + np.arange(len(windows))))
-    return np.unique(np.concatenate(found))
+        smallest = mix64(shingles + np.uint64(band + 1))
+        at, width = np.arange(len(shingles), dtype=np.int32), 1
+        while width < WINDOW:
+            step = min(width, WINDOW - width)
+            later = smallest[step:] < smallest[:-step]
+            at = np.where(later, at[step:], at[:-step])
+            smallest = np.minimum(smallest[step:], smallest[:-step])
+            width += step
+        chosen[at[starts]] = True
+    return np.flatnonzero(chosen)
 
 
 def passage_anchors(docs: DataFrame) -> DataFrame:
@@ -56,25 +66,19 @@ def passage_anchors(docs: DataFrame) -> DataFrame:
 
     def run(batch: pa.RecordBatch):
         for row, block in text_blocks(batch.column(1)):
-            words, anchors, places, rows, sides = block.word_hashes(), [], [], [], []
-            for i, (a, b) in enumerate(zip(block.word_bounds, block.word_bounds[1:])):
-                if b - a >= MIN_WORDS:
-                    shingles = shingle_hashes(words[a:b], SHINGLE_WORDS)
-                    at = anchor_positions(shingles)
-                    anchors.append(shingles[at])
-                    places.append(at)
-                    side = shingle_hashes(words[a:b], SIDE_WORDS)
-                    side = np.concatenate([(side >> np.uint64(33)).astype(np.int32) + 1, np.zeros(SIDE_WORDS + SHINGLE_WORDS, np.int32)])
-                    before = np.where(at >= SIDE_WORDS, side[np.maximum(at - SIDE_WORDS, 0)], 0)
-                    sides.append(np.stack([before, side[at + SHINGLE_WORDS]]))
-                    rows.append(np.full(len(at), row + i))
-            if rows:
-                yield {
-                    "anchor": np.concatenate(anchors).view(np.int64),
-                    "doc_id": batch.column(0).take(pa.array(np.concatenate(rows))),
-                    "place": np.concatenate(places).astype(np.int64),
-                    **dict(zip(("before", "after"), np.concatenate(sides, axis=1).astype(np.int32))),
-                }
+            words, text, begin, end = _word_texts(block)
+            shingles, side = shingle_hashes(words, SHINGLE_WORDS), shingle_hashes(words, SIDE_WORDS)
+            side = np.append((side >> np.uint64(33)).astype(np.int32) + 1, np.int32(0))
+            windows = np.arange(len(words)) + WINDOW + SHINGLE_WORDS - 1 <= end
+            at = anchor_positions(shingles, np.flatnonzero(windows & (end - begin >= MIN_WORDS)))
+            after = at + SHINGLE_WORDS
+            yield {
+                "anchor": shingles[at].view(np.int64),
+                "doc_id": batch.column(0).take(pa.array(row + text[at])),
+                "place": at - begin[at],
+                "before": side[np.where(at - SIDE_WORDS >= begin[at], at - SIDE_WORDS, -1)],
+                "after": side[np.where(after + SIDE_WORDS <= end[at], after, -1)],
+            }
 
     return map_batches(docs.select("doc_id", "text"), run, "anchor long, doc_id long, place long, before int, after int")
 
@@ -85,45 +89,86 @@ def windows_around(places: DataFrame) -> DataFrame:
     word ``place`` and an ``anchor`` in it."""
 
     def run(batch: pa.RecordBatch):
-        for doc, text, places in zip(*(c.to_pylist() for c in batch.columns)):
-            hashes = shingle_hashes(_words(text), MIN_WORDS)
-            at, first = np.unique([p["place"] for p in places], return_index=True)
-            anchors = np.array([p["anchor"] for p in places], np.int64)[first]
+        bounds, fields = _lists(batch.column(2))
+        for row, block in text_blocks(batch.column(1)):
+            words, text, begin, end = _word_texts(block)
+            hashes = shingle_hashes(words, MIN_WORDS)
+            of_block = bounds[row : row + len(block) + 1]
+            of_text = np.repeat(np.arange(len(block)), np.diff(of_block))
+            at, anchors = (field[of_block[0] : of_block[-1]] for field in fields)
+            at = at + block.word_bounds[of_text]
+            # Another text with the same id may be longer.
+            inside = at + SHINGLE_WORDS <= block.word_bounds[of_text + 1]
+            at, first = np.unique(at[inside], return_index=True)
+            anchors = anchors[inside][first]
             # The next anchor at or after each word; it must end in the window.
-            starts = np.arange(len(hashes))
+            starts = np.flatnonzero(np.arange(len(words)) + MIN_WORDS <= end)
             following = np.searchsorted(at, starts)
-            near = np.append(at, len(hashes) + 2 * MIN_WORDS)[following] + SHINGLE_WORDS <= starts + MIN_WORDS
+            near = np.append(at, len(words) + MIN_WORDS)[following] + SHINGLE_WORDS <= starts + MIN_WORDS
             starts, following = starts[near], following[near]
             yield {
                 "window": hashes[starts].view(np.int64),
-                "doc_id": pa.array([doc] * len(starts), pa.int64()),
-                "place": starts,
+                "doc_id": batch.column(0).take(pa.array(row + text[starts])),
+                "place": starts - begin[starts],
                 "anchor": anchors[following],
             }
 
     return map_batches(places.select("doc_id", "text", "places"), run, "window long, doc_id long, place long, anchor long")
 
 
-def _follow(a: np.ndarray, b: np.ndarray) -> tuple[int, int]:
-    """How far two word sequences agree from their start, over small edits."""
-    i = j = 0
-    while True:
-        n = min(len(a) - i, len(b) - j)
-        k, step = 0, 64
-        while k < n:
-            different = np.flatnonzero(a[i + k : i + min(k + step, n)] != b[j + k : j + min(k + step, n)])
-            if len(different):
-                k += int(different[0])
-                break
-            k, step = min(k + step, n), step * 4
-        i, j = i + k, j + k
-        x, y = a[i : i + GAP + AGREE].tolist(), b[j : j + GAP + AGREE].tolist()
-        for di, dj in _EDITS:
-            if di + AGREE <= len(x) and x[di : di + AGREE] == y[dj : dj + AGREE]:
-                i, j = i + di, j + dj
-                break
-        else:
-            return i, j
+def _word_texts(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of a block's words, and for each word its text's number, first
+    word and the one after the last."""
+    text = np.repeat(np.arange(len(block)), np.diff(block.word_bounds))
+    return block.word_hashes(), text, block.word_bounds[text], block.word_bounds[text + 1]
+
+
+def _lists(column: pa.ListArray) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The structs in a column of lists, as one array per field, and the bounds
+    of every row's list in them."""
+    bounds = column.offsets.to_numpy()
+    return bounds - bounds[0], [field.to_numpy() for field in column.flatten().flatten()]
+
+
+def _equal_words(a: np.ndarray, b: np.ndarray) -> int:
+    """How many words two sequences have in common from their start."""
+    n = min(len(a), len(b))
+    k, step = 0, 64
+    while k < n:
+        end = min(k + step, n)
+        different = a[k:end] != b[k:end]
+        first = int(different.argmax())
+        if different[first]:
+            return k + first
+        k, step = end, step * 4
+    return n
+
+
+def _follow(a: np.ndarray, b: np.ndarray, i: int, j: int, known: dict[tuple[int, int], tuple[int, int]]) -> tuple[int, int, int]:
+    """How far two word sequences agree from ``i`` and ``j`` on: the first edit
+    in ``a``, and the ends in both over small edits.  ``known`` keeps the ends
+    by edit, so that a passage with many places is followed once."""
+    equal = _equal_words(a[i:], b[j:])
+    i, j, passed = i + equal, j + equal, []
+    first = i
+    while (i, j) not in known:
+        passed.append((i, j))
+        x, y = _next_words(a, i), _next_words(b, j)
+        if set(x).isdisjoint(y):
+            known[i, j] = i, j
+            break
+        di, dj = next((di, dj) for di, dj in _EDITS if di < len(x) and dj < len(y) and x[di] == y[dj])
+        equal = _equal_words(a[i + di :], b[j + dj :])
+        i, j = i + di + equal, j + dj + equal
+    ends = known[i, j]
+    known.update(dict.fromkeys(passed, ends))
+    return first, *ends
+
+
+def _next_words(words: np.ndarray, i: int) -> list[tuple[int, ...]]:
+    """The next runs of ``AGREE`` words, as far as an edit may reach."""
+    following = words[i : i + GAP + AGREE].tolist()
+    return list(zip(*(following[k:] for k in range(AGREE))))
 
 
 _EDITS = sorted(((i, j) for i in range(GAP + 1) for j in range(GAP + 1) if i + j), key=lambda e: (max(e), sum(e)))
@@ -133,35 +178,55 @@ def common_stretches(a: np.ndarray, b: np.ndarray, places: list[tuple[int, int]]
     """Stretches of ``a`` (start, end) that ``b`` holds as well, from places
     where both have the same shingle, with the indexes of those places."""
     found: list[tuple[int, int, list[int]]] = []
+    # By distance between the places: the end of the last equal words that were
+    # too few. All places within them lead to the same stretch.
+    too_few: dict[int, int] = {}
+    differ: set[tuple[int, int, int, int]] = set()
+    rights, lefts = {}, {}
     for index, (i, j) in sorted(enumerate(places), key=lambda p: p[1]):
         if found and i + SHINGLE_WORDS <= found[-1][1]:
             found[-1][2].append(index)
             continue
-        right, left = _follow(a[i:], b[j:]), _follow(a[:i][::-1], b[:j][::-1])
-        start, end = i - left[0], i + right[0]
-        if end - start >= MIN_WORDS and _similar(a[start:end], b[j - left[1] : j + right[1]]):
-            found.append((start, end, [index]))
+        if i < too_few.get(j - i, 0):
             continue
+        equal_end, end, other_end = _follow(a, b, i, j, rights)
+        # Backwards; where texts share an id, a place may lie behind this one.
+        x, y = max(len(a) - i, 0), max(len(b) - j, 0)
+        equal_start, start, other_start = _follow(a[::-1], b[::-1], x, y, lefts)
+        equal_start, start, other_start = i + x - equal_start, i + x - start, j + y - other_start
+        stretch = start, end, other_start, other_end
+        if end - start >= MIN_WORDS and stretch not in differ:
+            if _similar(a[start:end], b[other_start:other_end]):
+                found.append((start, end, [index]))
+                continue
+            differ.add(stretch)
         # With too many edits, the part without any may still be long enough.
-        n = min(len(a) - i, len(b) - j)
-        after = np.flatnonzero(a[i : i + n] != b[j : j + n])
-        m = min(i, j)
-        before = np.flatnonzero((a[i - m : i] != b[j - m : j])[::-1])
-        start, end = i - int(before[0] if len(before) else m), i + int(after[0] if len(after) else n)
-        if end - start >= MIN_WORDS:
-            found.append((start, end, [index]))
+        if equal_end - equal_start >= MIN_WORDS:
+            found.append((equal_start, equal_end, [index]))
+        else:
+            too_few[j - i] = equal_end
     return found
 
 
 def _similar(a: np.ndarray, b: np.ndarray) -> bool:
-    x, y = np.unique(shingle_hashes(a, SHINGLE_WORDS)), np.unique(shingle_hashes(b, SHINGLE_WORDS))
-    shared = len(np.intersect1d(x, y, assume_unique=True))
+    if np.array_equal(a, b):
+        return True
+    x, y = _distinct(shingle_hashes(a, SHINGLE_WORDS)), _distinct(shingle_hashes(b, SHINGLE_WORDS))
+    shared = len(x) + len(y) - len(_distinct(np.concatenate([x, y])))
     return shared >= SIMILARITY * (len(x) + len(y) - shared)
 
 
-def _words(text: str) -> np.ndarray:
-    data = np.frombuffer(text.encode(), np.uint8)
-    return TextBlock(data, np.array([0, len(data)]), fold=True).word_hashes()
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values; for few of them, faster than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
+def _words(texts: pa.Array) -> Iterator[np.ndarray]:
+    """The word hashes of every text."""
+    for _, block in text_blocks(texts):
+        words = block.word_hashes()
+        yield from (words[a:b] for a, b in pairwise(block.word_bounds))
 
 
 def find_repeated_passages(docs: DataFrame, job: str = "passages") -> DataFrame:
@@ -217,13 +282,17 @@ def _compare(docs: DataFrame, met: DataFrame, job: str, name: str) -> DataFrame:
 
     def confirm(batch: pa.RecordBatch):
         out: dict[str, list] = {c: [] for c in ("doc_id", "first_doc_id", "start", "end", "anchors")}
-        for doc, first, places, text, other in zip(*(c.to_pylist() for c in batch.columns)):
-            words, left = _words(text), {p["place"]: p["anchor"] for p in places}
-            found = common_stretches(words, _words(other), [(p["place"], p["_at"]) for p in places])
+        bounds, fields = _lists(batch.column(2))
+        places_all, at_all, anchors_all = (f.tolist() for f in fields)
+        texts = zip(_words(batch.column(3)), _words(batch.column(4)))
+        for doc, first, (a, b), (words, other) in zip(*(batch.column(k).to_pylist() for k in (0, 1)), pairwise(bounds.tolist()), texts):
+            places, anchors = places_all[a:b], anchors_all[a:b]
+            left = dict(zip(places, anchors))
+            found = common_stretches(words, other, list(zip(places, at_all[a:b])))
             for start, end, used in found:
-                for column, value in zip(out, (doc, first, start, end, [places[k]["anchor"] for k in used])):
+                for column, value in zip(out, (doc, first, start, end, [anchors[k] for k in used])):
                     out[column].append(value)
-                for place in {places[k]["place"] for k in used}:
+                for place in {places[k] for k in used}:
                     if start <= max(place + SHINGLE_WORDS - MIN_WORDS, 0) and min(place + MIN_WORDS, len(words)) <= end:
                         left.pop(place, None)
             if left:

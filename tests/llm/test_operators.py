@@ -202,6 +202,33 @@ def test_every_copy_of_a_passage_in_a_text_is_found(spark):
     assert _covered(found, 2) >= {*range(60, 140), *range(200, 280)}
 
 
+def test_an_edited_copy_is_compared_once_for_all_its_places(monkeypatch):
+    # Made up: every eighth word differs, which is too much for a repeated passage.
+    a = np.arange(800, dtype=np.uint64)
+    b = np.where(a % 8 == 7, a + np.uint64(1000), a)
+    compared, similar = [], passages._similar
+    monkeypatch.setattr(passages, "_similar", lambda x, y: compared.append((len(x), len(y))) or similar(x, y))
+    places = [(i, i) for i in range(800) if i % 8 < 3]
+    assert passages.common_stretches(a, b, places) == []
+    assert compared == [(799, 799)]
+
+
+def test_anchors_are_the_smallest_shingles_of_each_text_alone(spark):
+    # Made up: texts around the shortest length, and one that repeats few words.
+    texts = [made_up_text(i, n) for i, n in enumerate((300, 49, 50, 0, 51, 3, 120))] + ["a b a c " * 40, None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    want = set()
+    for doc, text in enumerate(texts):
+        for _, block in text_blocks(pa.array([text])):
+            shingles = passages.shingle_hashes(block.word_hashes(), 5)
+            for band in range(passages.BANDS if len(block.starts) >= 50 else 0):
+                ranked = passages.mix64(shingles + np.uint64(band + 1)).tolist()
+                for i in range(len(ranked) - passages.WINDOW + 1):
+                    want.add((doc, min(range(i, i + passages.WINDOW), key=ranked.__getitem__)))
+    got = passages.passage_anchors(rows).collect()
+    assert len(got) == len(want) and {(r.doc_id, r.place) for r in got} == want
+
+
 def test_found_passages_are_removed_once(spark):
     # Made up: overlapping spans, a span at the end, and two texts with one id.
     rows = [(1, "Été b  c\nd e f"), (2, "a b c"), (3, "a b"), (3, "c d"), (4, None), (None, "a b")]
