@@ -255,7 +255,11 @@ def find_repeated_passages(docs: DataFrame, job: str = "passages") -> DataFrame:
     more = _compare(docs, more.drop("_spans"), job, "whole").filter("start is not null")
 
     found = keep_table(found.unionByName(more).withColumn("_name", F.array_min("anchors")), job, "found")
-    links = found.select(F.explode("anchors").alias("a"), F.col("_name").alias("b"))
+    # Passages are named by their smallest anchor, so links between the names
+    # that share an anchor give the same clusters as links between all anchors.
+    names = found.select(F.explode("anchors").alias("anchor"), "_name").distinct()
+    lowest = names.groupBy("anchor").agg(F.min("_name").alias("b"))
+    links = names.join(lowest, "anchor").select(F.col("_name").alias("a"), "b").filter("a <> b")
     clusters = connected_components(links).select(F.col("node").alias("_name"), F.col("component").alias("cluster"))
     return found.join(clusters, "_name", "left").select(
         "doc_id", "start", "end", "first_doc_id", F.coalesce("cluster", "_name").alias("cluster")

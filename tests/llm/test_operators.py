@@ -229,6 +229,17 @@ def test_anchors_are_the_smallest_shingles_of_each_text_alone(spark):
     assert len(got) == len(want) and {(r.doc_id, r.place) for r in got} == want
 
 
+def test_copies_are_one_cluster_without_links(spark, monkeypatch):
+    # Made up: two texts with several copies each.
+    rows = [(i, made_up_text(1 + i % 2, 120)) for i in range(8)]
+    links, components = [], passages.connected_components
+    monkeypatch.setattr(passages, "connected_components", lambda given: links.append(given.count()) or components(given))
+    found = passages.find_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    clusters = {(r.doc_id % 2, r.cluster) for r in found}
+    assert {r.doc_id for r in found} == set(range(2, 8)) and len(clusters) == len({c for _, c in clusters}) == 2
+    assert links == [0]
+
+
 def test_found_passages_are_removed_once(spark):
     # Made up: overlapping spans, a span at the end, and two texts with one id.
     rows = [(1, "Été b  c\nd e f"), (2, "a b c"), (3, "a b"), (3, "c d"), (4, None), (None, "a b")]
